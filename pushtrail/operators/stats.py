@@ -52,7 +52,7 @@ def commit_view(commits: DataFrame) -> DataFrame:
     )
 
 
-def _change_struct(f: Column) -> Column:
+def change_struct(f: Column) -> Column:
     """One file entry as an extension element with its line counts and flags."""
     return F.struct(
         file_extension(f["filename"]).alias("name"),
@@ -67,7 +67,7 @@ def _change_struct(f: Column) -> Column:
 def file_changes(view: DataFrame) -> DataFrame:
     """One row per file entry: seq, pos, extension, additions, deletions and 0/1 flags."""
     exploded = view.select("seq", F.posexplode("files").alias("pos", "f"))
-    c = _change_struct(F.col("f"))
+    c = change_struct(F.col("f"))
     return exploded.select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
@@ -115,7 +115,7 @@ def per_commit_stats(view: DataFrame) -> DataFrame:
         "seq",
         hour_key("committer_date").alias("date"),
         F.lit(1).cast("long").alias("totalCommits"),
-        _sum_elements(F.transform("files", _change_struct)).alias("filesEdited"),
+        _sum_elements(F.transform("files", change_struct)).alias("filesEdited"),
     )
 
 
@@ -142,7 +142,7 @@ def hourly_commit_stats(view: DataFrame) -> DataFrame:
     exploded = view.where(F.col("committer_date").isNotNull()).select(
         hour_key("committer_date").alias("date"), F.posexplode_outer("files").alias("pos", "f")
     )
-    c = _change_struct(F.col("f"))
+    c = change_struct(F.col("f"))
     flat = exploded.select(
         "date",
         F.col("pos").isNotNull().alias("is_elem"),
@@ -282,7 +282,7 @@ def _extension_deltas(view: DataFrame, at: Column) -> DataFrame:
     exploded = view.where(F.col("committer_date").isNotNull()).select(
         hour_key("committer_date").alias("date"), at.alias("at"), F.explode("files").alias("f")
     )
-    c = _change_struct(F.col("f"))
+    c = change_struct(F.col("f"))
     return exploded.groupBy("date", "at", c["name"].alias("name")).agg(*[F.sum(c[k]).alias(k) for k in COUNTERS])
 
 
