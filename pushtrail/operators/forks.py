@@ -45,18 +45,23 @@ def connected_families(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    labels = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
+    e = edges.select(F.col("a").alias("e_a"), F.col("b").alias("e_b"))
+    labels = edges.groupBy("a").agg(F.min("b").alias("m")).select(
+        F.col("a").alias("node"), F.least("a", "m").alias("label")
+    ).checkpoint()
     for _ in range(max_rounds):
-        via_edges = edges.join(labels, edges["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
+        via_edges = e.join(labels, e["e_b"] == labels["node"]).select(F.col("e_a").alias("node"), "label")
         merged = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.alias("m").join(merged.alias("l"), F.col("m.label") == F.col("l.node"), "left").select(
-            F.col("m.node").alias("node"), F.least(F.col("m.label"), F.coalesce(F.col("l.label"), F.col("m.label"))).alias("label")
+        parent = merged.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
+        hop = (
+            merged.join(parent, merged["label"] == parent["p_node"], "left")
+            .select("node", F.least("label", F.coalesce("p_label", "label")).alias("label"))
+            .checkpoint()
         )
-        hop = hop.checkpoint()
-        changed = hop.join(labels, "node").where(hop["label"] != labels["label"]).limit(1).count()
+        before = labels.select(F.col("node").alias("b_node"), F.col("label").alias("b_label"))
+        changed = hop.join(before, hop["node"] == before["b_node"]).where(F.col("label") != F.col("b_label"))
         labels = hop
-        if changed == 0:
+        if changed.limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"fork families did not converge in {max_rounds} rounds")
