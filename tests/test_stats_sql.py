@@ -29,3 +29,12 @@ def test_matches_sql(spark, data_root, name, folder):
 
     tables = os.path.join(data_root, folder)
     assert_same(getattr(jobs, name)(spark, tables), duck(tables), reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["running_commit_stats", "stats_snapshots", "merge_stats"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cumulative_matches_sql(spark, data_root, name, folder):
+    import os
+
+    tables = os.path.join(data_root, folder)
+    assert_same(getattr(jobs, name)(spark, tables), duck(tables), reference_sql(name))
