@@ -225,6 +225,16 @@ def commits_processed(view: DataFrame) -> DataFrame:
     return view.agg(F.count(F.lit(1)).alias("total_commits_processed"))
 
 
+def document(date: Column, total: Column, files: Column, extra: list[Column] | None = None) -> Column:
+    """One stats document as JSON text: {"date": "<hour>T..Z", "commitStats": {...}}."""
+    doc = F.struct(
+        *(extra or []),
+        F.date_format(hour_start(date), "yyyy-MM-dd'T'HH:00:00'Z'").alias("date"),
+        F.struct(total.alias("totalCommits"), files.alias("filesEdited")).alias("commitStats"),
+    )
+    return F.to_json(doc)
+
+
 def to_documents(stats: DataFrame) -> DataFrame:
     """Stats records as UTF-8 JSON documents: {"date": "<hour>T..Z", "commitStats": {...}}.
 
@@ -232,13 +242,10 @@ def to_documents(stats: DataFrame) -> DataFrame:
     """
     if "_id" in stats.columns:
         stats = stats.withColumnRenamed("_id", "idd")
-    extra = [c for c in stats.columns if c not in STATS_COLUMNS]
-    doc = F.struct(
-        *[F.col(c) for c in extra],
-        F.date_format(hour_start("date"), "yyyy-MM-dd'T'HH:00:00'Z'").alias("date"),
-        F.struct("totalCommits", "filesEdited").alias("commitStats"),
+    extra = [F.col(c) for c in stats.columns if c not in STATS_COLUMNS]
+    return stats.select(
+        "date", document(F.col("date"), F.col("totalCommits"), F.col("filesEdited"), extra).alias("doc")
     )
-    return stats.select("date", F.to_json(doc).alias("doc"))
 
 
 def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str) -> DataFrame:

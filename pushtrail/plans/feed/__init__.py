@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pushtrail.functions import repo_key
+from pushtrail.operators import attribution as A
 from pushtrail.operators import feed as FD
+from pushtrail.operators import stats as S
+from pushtrail.sinks import documents as D
 from pushtrail.session import fresh_dir, use_utc
 from pushtrail.sinks import topics as TP
 from pushtrail.sources.tables import ingest_records as read_feed
@@ -120,3 +124,49 @@ def feed_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("lag").alias("max_lag"),
         F.avg("lag").alias("avg_lag"),
     )
+
+
+def _decode_once(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Mirror the feed once under ``run_dir``; return the decoded commit and push views read from it."""
+    mirror = f"{run_dir}/mirror"
+    TP.write_mirror(classified(spark, tables_dir), mirror)
+    commits = TP.read_route(spark, mirror, FD.COMMIT_ROUTE).withColumn("repo", repo_key("url"))
+    pushes = TP.read_route(spark, mirror, FD.PUSH_ROUTE)
+    return commits, pushes
+
+
+def enrich_commits_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode commits and pushes from the feed, attribute commits, publish them with their counters."""
+    run = fresh_dir(spark, "enrich_from_feed")
+    commits, pushes = _decode_once(spark, tables_dir, run)
+    enriched = A.enrich_commits(commits, pushes)
+    enriched.write.parquet(f"{run}/topics/topic=cf_commit")
+    published = spark.read.parquet(f"{run}/topics/topic=cf_commit")
+    A.enrichment_counters(published).write.parquet(f"{run}/counters")
+    return published
+
+
+def hourly_stats_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode commits from the feed (rejects quarantined) and compute hourly commit stats."""
+    run = fresh_dir(spark, "stats_from_feed")
+    commits, _ = _decode_once(spark, tables_dir, run)
+    return S.hourly_commit_stats(commits)
+
+
+def enrich_and_stats_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One decode of the feed feeding both outputs: enriched commits, and stats snapshots in the index."""
+    run = fresh_dir(spark, "enrich_and_stats")
+    commits, pushes = _decode_once(spark, tables_dir, run)
+    enriched = A.enrich_commits(commits, pushes)
+    enriched.write.parquet(f"{run}/topics/topic=cf_commit")
+    snapshots = S.stats_snapshots(commits)
+    D.append_documents(
+        snapshot_documents(snapshots), f"{run}/index", batch_id=0, results_path=f"{run}/write_results"
+    )
+    return spark.read.parquet(f"{run}/topics/topic=cf_commit")
+
+
+def snapshot_documents(snapshots: DataFrame) -> DataFrame:
+    """Snapshots as index documents: the hour as its starting instant, serialised like the stats documents."""
+    doc = S.document(F.col("date"), F.col("totalCommits"), F.col("filesEdited"))
+    return snapshots.select("window_end", "date", "totalCommits", "filesEdited", doc.alias("doc"))

@@ -23,6 +23,9 @@ NAMES = [
     "feed_volume_hourly",
     "reject_summary",
     "feed_event_lag",
+    "enrich_commits_from_feed",
+    "hourly_stats_from_feed",
+    "enrich_and_stats_from_feed",
 ]
 
 # Event payloads are compared as JSON values, not as text.
@@ -39,3 +42,18 @@ def test_matches_sql(spark, data_root, name, folder):
         df = df.drop("payload")
         sql = f"SELECT * EXCLUDE (payload) FROM ({sql})"
     assert_same(df, duck(tables), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_jobs_equal_table_jobs_on_decoded_rows(spark, data_root, folder):
+    """From the feed: one row per decoded commit, stats over decoded commits."""
+    tables = os.path.join(data_root, folder)
+    decoded = jobs.decode_commits(spark, tables)
+    enriched = jobs.enrich_commits_from_feed(spark, tables)
+    assert enriched.count() == decoded.count()
+    assert sorted(r[0] for r in enriched.select("seq").collect()) == sorted(r[0] for r in decoded.select("seq").collect())
+    both = jobs.enrich_and_stats_from_feed(spark, tables)
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, enriched.collect()))
+    hourly = jobs.hourly_stats_from_feed(spark, tables)
+    total = hourly.agg({"totalCommits": "sum"}).first()[0]
+    assert total == decoded.where("committer_date IS NOT NULL").count()
