@@ -80,7 +80,7 @@ def append_documents(
     results_path: str | None = None,
     max_attempts: int = 3,
 ) -> str:
-    """Append ``(date, doc)`` documents to an index as batch ``batch_id``; returns the batch folder.
+    """Append documents (``date``, ``doc`` and any other columns) to an index as batch ``batch_id``.
 
     ``fmt`` and ``options`` (compression, for example) go to the writer as given.
     """
@@ -88,7 +88,7 @@ def append_documents(
     spark = docs.sparkSession
     for attempt in range(1, max_attempts + 1):
         try:
-            writer = docs.select("date", "doc").write.mode("overwrite").format(fmt)
+            writer = docs.write.mode("overwrite").format(fmt)
             for k, v in (options or {}).items():
                 writer = writer.option(k, v)
             writer.save(path)

@@ -63,6 +63,8 @@ def replace_by_key(
 ) -> int:
     """Write a new version: the current rows whose key is not in ``rows``, plus ``rows``.
 
+    Keys match null-safely, so a null key is a value of its own.
+
     ``version`` defaults to the next number; passing a micro-batch id makes a
     replayed batch rewrite its own version.  Returns the version written.
     """
@@ -74,7 +76,12 @@ def replace_by_key(
     if current is None:
         merged = rows
     else:
-        merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows, allowMissingColumns=True)
+        incoming = rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        same = None
+        for k in keys:
+            c = current[k].eqNullSafe(incoming[f"_k_{k}"])
+            same = c if same is None else same & c
+        merged = current.join(incoming, same, "left_anti").unionByName(rows, allowMissingColumns=True)
     # The new version reads the old one; materialise before writing so a
     # same-numbered replay never reads the folder it overwrites.
     merged = merged.checkpoint(eager=True)

@@ -23,16 +23,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, dict]:
+    """A stream source needs a folder: a single-file table is read from its folder, filtered to its name."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return os.path.dirname(path.rstrip("/")), {"pathGlobFilter": os.path.basename(path.rstrip("/"))}
+    return path, {}
+
+
 def read_table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """One table of the folder as a stream of its files, with the batch schema."""
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    location, options = _stream_location(spark, path)
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(location)
 
 
 def ingest_records(
@@ -44,8 +55,11 @@ def ingest_records(
     stored: nothing is dropped, deduplicated, trimmed or parsed.  ``fmt`` is any
     file format Spark reads with a schema (``parquet``, ``json``, ``orc``).
     """
-    reader = spark.readStream if stream else spark.read
-    reader = reader.format(fmt).schema(FEED_SCHEMA)
-    for key, value in (options or {}).items():
+    options = dict(options or {})
+    if stream:
+        path, located = _stream_location(spark, path)
+        options.update(located)
+    reader = (spark.readStream if stream else spark.read).format(fmt).schema(FEED_SCHEMA)
+    for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path).select(*FEED_SCHEMA.fieldNames())
