@@ -14,7 +14,13 @@ _GROUPS = ("stats", "attribution", "feed", "analytics", "documents", "streams")
 
 
 def reference_sql(name: str) -> str | None:
-    """The SQL statement of a job, or None when its result has no SQL form."""
+    """The SQL statement of a job, or None when its result has no SQL form.
+
+    A stream's statement is that of the batch job its final output equals.
+    """
+    from pushtrail.plans.streams import BATCH_EQUIVALENT
+
+    name = BATCH_EQUIVALENT.get(name, name)
     for group in _GROUPS:
         f = resources.files(f"pushtrail.plans.{group}").joinpath(f"{name}.sql")
         if f.is_file():
@@ -23,9 +29,14 @@ def reference_sql(name: str) -> str | None:
 
 
 def all_reference_sql() -> dict[str, str]:
+    from pushtrail.plans.streams import BATCH_EQUIVALENT
+
     out: dict[str, str] = {}
     for group in _GROUPS:
         for f in resources.files(f"pushtrail.plans.{group}").iterdir():
             if f.name.endswith(".sql"):
                 out[f.name[:-4]] = f.read_text()
+    for stream, batch in BATCH_EQUIVALENT.items():
+        if batch in out:
+            out[stream] = out[batch]
     return out

@@ -20,6 +20,18 @@ from pushtrail.streaming import feed_streams as FS
 from pushtrail.streaming import stats_streams as SS
 from pushtrail.streaming.runner import run
 
+# The batch job whose result each stream's final output equals.
+BATCH_EQUIVALENT = {
+    "stream_mirror_feed": "mirror_feed",
+    "stream_dead_letters": "dead_letters",
+    "stream_feed_volume": "feed_volume_hourly",
+    "stream_hourly_stats": "hourly_commit_stats",
+    "stream_running_commit_stats": "running_commit_stats",
+    "publish_stats_snapshots": "stats_snapshots",
+    "stream_enrich_commits": "enrich_commits",
+    "stream_enrichment_counters": "enrichment_counters",
+}
+
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)

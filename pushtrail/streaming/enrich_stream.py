@@ -27,10 +27,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pushtrail.functions import is_web_commit
 from pushtrail.operators.attribution import LARGE_PUSH_MIN, RETENTION_SECONDS
 
-TAGGED = (
-    "kind int, seq long, t long, repo string, sha string, date_us long, is_web boolean, "
-    "push_id long, created_us long, size int, shas array<string>"
-)
 STATE = (
     "seqs array<long>, ts array<long>, push_ids array<long>, created array<long>, sizes array<int>, "
     "shas array<array<string>>"
@@ -70,8 +66,9 @@ def tag_pushes(pushes: DataFrame) -> DataFrame:
     )
 
 
-def _none(x):
-    return None if x is None or (isinstance(x, float) and pd.isna(x)) or x is pd.NA else x
+def _int(x):
+    """A plain int, or None for SQL null (pandas gives nullable integers as floats or NA)."""
+    return None if x is None or x is pd.NA or (isinstance(x, float) and pd.isna(x)) else int(x)
 
 
 def make_attributor(retention_s: int = RETENTION_SECONDS, min_size: int = LARGE_PUSH_MIN):
@@ -83,7 +80,7 @@ def make_attributor(retention_s: int = RETENTION_SECONDS, min_size: int = LARGE_
         if state.exists:
             s = state.get
             for seq, t, pid, created, size, shas in zip(s[0], s[1], s[2], s[3], s[4], s[5]):
-                retained.append((seq, t, pid, created, size, list(shas) if shas is not None else []))
+                retained.append((int(seq), int(t), _int(pid), _int(created), _int(size), list(shas) if shas is not None else []))
         rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
         out = []
         for r in rows.itertuples(index=False):
@@ -91,9 +88,9 @@ def make_attributor(retention_s: int = RETENTION_SECONDS, min_size: int = LARGE_
                 retained.popleft()
             if r.kind == 0:
                 shas = [] if r.shas is None else [s for s in r.shas]
-                retained.append((r.seq, r.t, _none(r.push_id), _none(r.created_us), _none(r.size), shas))
+                retained.append((int(r.seq), int(r.t), _int(r.push_id), _int(r.created_us), _int(r.size), shas))
                 continue
-            date_us = _none(r.date_us)
+            date_us = _int(r.date_us)
             answer = None
             for p in retained:
                 if p[0] < r.seq and r.sha is not None and r.sha in p[5]:
