@@ -20,20 +20,25 @@ Scale: nothing is joined on the repository alone.  Time is cut into buckets as
 wide as the retention, so a commit only meets pushes of its own and the previous
 bucket; a hot repository is spread over its hours.  The SHA rule is an as-of
 lookup inside a sort (window) keyed by (repository, SHA, bucket), emitting no
-pairs at all.  The large-push rule is a band join on (repository, bucket) over
-large pushes only, and only for commits the first two rules left open.
+pairs at all.  The large-push rule numbers each repository's large pushes and
+finds the first qualifying one in a commit's index range by doubling over
+block maxima, again without pairing a commit with the pushes it skips; it runs
+only for commits the first two rules left open.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushtrail.functions import is_web_commit, repo_key
+from pushtrail.session import checkpoint_root
 
 RETENTION_SECONDS = 3600
 LARGE_PUSH_MIN = 20  # a push is large when it declares more than this many commits
 _US = 1_000_000
+_MAX_LONG = 2**63 - 1
 
 
 def minimize_pushes(pushes: DataFrame) -> DataFrame:
@@ -137,53 +142,113 @@ def match_by_sha(view: DataFrame, pushes: DataFrame, retention_s: int = RETENTIO
     return _sha_lookup(commit_probe(view), pushes, retention_s)
 
 
-def _large_candidates(pushes: DataFrame, width: int, min_size: int) -> DataFrame:
-    lp = pushes.where(
-        (F.col("commit_size") > min_size) & F.col("repo").isNotNull() & F.col("created_at").isNotNull()
-    ).select(
-        F.col("repo").alias("p_repo"),
-        F.col("seq").alias("p_seq"),
-        _micros("arrival_ts").alias("p_t"),
-        "push_id",
-        "created_at",
+def count_before(counted: DataFrame, probes: DataFrame, width_us: int) -> DataFrame:
+    """For each probe ``(repo, t, k, probe_id)``: how many counted rows ``(repo, t, k)`` of its repo sort before it.
+
+    Order is ``(t, k)``; a counted row equal to a probe counts as before it.  A
+    prefix sum split by (repo, time bucket): a running count inside each bucket
+    plus the totals of the repo's earlier buckets, so a hot repository is spread
+    over its buckets and nothing is paired.
+    """
+    u = counted.select("repo", "t", "k", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("probe_id")).unionByName(
+        probes.select("repo", "t", "k", F.lit(1).alias("kind"), F.col("probe_id").cast("string"))
+    ).withColumn("bucket", _bucket(F.col("t"), width_us))
+    w = (
+        Window.partitionBy("repo", "bucket")
+        .orderBy("t", "k", "kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    within = u.select("repo", "bucket", "kind", "probe_id", F.sum(1 - F.col("kind")).over(w).alias("n"))
+    per_bucket = u.groupBy("repo", "bucket").agg(F.sum(1 - F.col("kind")).alias("c"))
+    wb = Window.partitionBy("repo").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("repo", "bucket", F.coalesce(F.sum("c").over(wb), F.lit(0)).alias("before"))
+    return (
+        within.where(F.col("kind") == 1)
+        .join(offsets, ["repo", "bucket"])
+        .select("probe_id", (F.col("n") + F.col("before")).cast("long").alias("n"))
     )
-    b = _bucket(F.col("p_t"), width)
-    return lp.select("*", F.explode(F.array(b, b + 1)).alias("p_bucket"))
 
 
-def _large_join(commits: DataFrame, pushes: DataFrame, retention_s: int, min_size: int, how: str) -> DataFrame:
-    """Band join of commits with the large pushes of their repo visible to them."""
+def _large_lookup(commits: DataFrame, pushes: DataFrame, retention_s: int, min_size: int) -> DataFrame:
+    """For each commit ``(seq, repo, arrival_ts, committer_date)``: the first visible large push created after it.
+
+    The repository's large pushes are numbered 0, 1, ... in seq order.  A
+    commit's visible pushes are then one index range ``[lo, hi]``: ``hi`` counts
+    the large pushes with a smaller seq, ``lo`` those that arrived a retention
+    or more before it.  The answer is the first index in the range whose
+    ``created_at`` is after the committer date.  It is found by doubling: level
+    ``k`` holds the latest ``created_at`` of every block of ``2**k`` consecutive
+    pushes, and each commit walks down the levels, skipping every block whose
+    latest creation is not after its date.  Each level is one join with one row
+    per commit, levels grow with log2 of the largest range, and no commit is
+    ever paired with the pushes it skips.
+    """
+    checkpoint_root(commits.sparkSession)
     width = retention_s * _US
-    c = commits.select(
-        "*",
-        _micros("arrival_ts").alias("c_t"),
-        _bucket(_micros("arrival_ts"), width).alias("c_bucket"),
+    big = _MAX_LONG
+    lp = pushes.where(
+        (F.col("commit_size") > min_size) & F.col("repo").isNotNull() & F.col("created_at").isNotNull()
+    ).select("repo", F.col("seq").alias("k"), _micros("arrival_ts").alias("t"), "push_id", "created_at")
+    c = commits.where(F.col("repo").isNotNull() & F.col("committer_date").isNotNull()).select(
+        "seq", "repo", _micros("arrival_ts").alias("t"), _micros("committer_date").alias("d")
+    )
+    probes = (
+        lp.select("repo", "t", "k", F.concat(F.lit("p"), F.col("k").cast("string")).alias("probe_id"))
+        .unionByName(c.select("repo", "t", F.col("seq").alias("k"), F.concat(F.lit("h"), F.col("seq").cast("string")).alias("probe_id")))
+        .unionByName(
+            c.select(
+                "repo",
+                (F.col("t") - F.lit(width)).alias("t"),
+                F.lit(big).alias("k"),
+                F.concat(F.lit("l"), F.col("seq").cast("string")).alias("probe_id"),
+            )
+        )
+    )
+    counts = count_before(lp.select("repo", "t", "k"), probes, width).persist(StorageLevel.MEMORY_AND_DISK)
+    tag = F.substring("probe_id", 1, 1)
+    ident = F.substring("probe_id", 2, 40).cast("long")
+    ranked = (
+        counts.where(tag == "p")
+        .select(ident.alias("k"), (F.col("n") - 1).alias("i"))
+        .join(lp, "k")
+        .select("repo", "i", F.col("k").alias("p_seq"), "push_id", "created_at", _micros("created_at").alias("mx"))
     )
-    lp = _large_candidates(pushes, width, min_size)
-    cond = (
-        (F.col("repo") == F.col("p_repo"))
-        & (F.col("c_bucket") == F.col("p_bucket"))
-        & (F.col("p_seq") < F.col("seq"))
-        & (F.col("c_t") < F.col("p_t") + F.lit(width))
-        & (F.col("committer_date") < F.col("created_at"))
+    bounds = counts.where(tag != "p").groupBy(ident.alias("seq")).agg(
+        F.max(F.when(tag == "h", F.col("n") - 1)).alias("hi"), F.max(F.when(tag == "l", F.col("n"))).alias("lo")
     )
-    return c.join(lp, cond, how)
+    cur = c.join(bounds, "seq").where(F.col("lo") <= F.col("hi")).select("seq", "repo", "d", "hi", F.col("lo").alias("pos"))
+    cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
+    widest = cur.agg(F.max(F.col("hi") - F.col("pos") + 1)).first()[0]
+    if widest is None:
+        return c.select("seq", F.lit(None).cast("long").alias("p_seq"), F.lit(None).cast("long").alias("push_id"),
+                        F.lit(None).cast("timestamp").alias("created_at")).where(F.lit(False))
+    levels = [ranked.select("repo", "i", "mx")]
+    while (1 << len(levels)) <= widest:
+        half = 1 << (len(levels) - 1)
+        prev = levels[-1]
+        nxt = prev.select("repo", (F.col("i") - half).alias("i"), F.col("mx").alias("mx2"))
+        level = prev.join(nxt, ["repo", "i"]).select("repo", "i", F.greatest("mx", "mx2").alias("mx"))
+        levels.append(level.persist(StorageLevel.MEMORY_AND_DISK))
+    for k in range(len(levels) - 1, -1, -1):
+        step = 1 << k
+        block = levels[k].select("repo", F.col("i").alias("pos"), F.col("mx").alias("block_mx"))
+        skip = (F.col("pos") + (step - 1) <= F.col("hi")) & F.coalesce(F.col("block_mx") <= F.col("d"), F.lit(False))
+        cur = cur.join(block, ["repo", "pos"], "left").select(
+            "seq", "repo", "d", "hi", F.when(skip, F.col("pos") + step).otherwise(F.col("pos")).alias("pos")
+        )
+    hit = cur.join(ranked.withColumnRenamed("i", "pos"), ["repo", "pos"]).where(
+        (F.col("pos") <= F.col("hi")) & (F.col("mx") > F.col("d"))
+    )
+    return hit.select("seq", "p_seq", "push_id", "created_at")
 
 
 def match_large_push(
     view: DataFrame, pushes: DataFrame, retention_s: int = RETENTION_SECONDS, min_size: int = LARGE_PUSH_MIN
 ) -> DataFrame:
     """For every commit, the first-arrived visible large push created after its committer date."""
-    c = view.where(F.col("repo").isNotNull() & F.col("committer_date").isNotNull()).select(
-        "seq", "repo", "arrival_ts", "committer_date"
-    )
-    j = _large_join(c, pushes, retention_s, min_size, "inner")
-    best = j.groupBy("seq").agg(F.min_by(F.struct("p_seq", "push_id", "created_at"), F.col("p_seq")).alias("b"))
-    return best.select(
-        "seq",
-        F.col("b.p_seq").alias("push_seq"),
-        F.col("b.push_id").alias("push_id"),
-        F.col("b.created_at").alias("push_date"),
+    found = _large_lookup(view, pushes, retention_s, min_size)
+    return found.select(
+        "seq", F.col("p_seq").alias("push_seq"), "push_id", F.col("created_at").alias("push_date")
     )
 
 
@@ -202,55 +267,30 @@ def enrich_commits_dated(
 ) -> DataFrame:
     """``enrich_commits`` plus each commit's ``committer_date``, for reports that need it.
 
-    Commits answered by the SHA rule or the web rule never reach the large-push
-    join.  Each commit row leaves through exactly one of four disjoint branches.
+    The SHA rule tags every commit; only commits it leaves open that are not web
+    commits go to the large-push lookup; one left join brings those answers back
+    and a single projection applies the cascade, so each commit row leaves
+    exactly once.
     """
     probe = commit_probe(view)
-    sha = _sha_lookup(probe, pushes, retention_s)
-    tagged = probe.join(sha, "seq", "left")
-    by_sha = tagged.where(F.col("push_seq").isNotNull()).select(
-        "seq", "sha", "repo", F.lit("sha").alias("match_rule"), "push_id", "push_date",
-        F.lit(False).alias("pushed_from_web"), "committer_date",
-    )
-    open_ = tagged.where(F.col("push_seq").isNull())
-    by_web = open_.where("is_web").select(
-        "seq",
-        "sha",
-        "repo",
-        F.lit("web").alias("match_rule"),
-        F.lit(-1).cast("long").alias("push_id"),
-        F.col("committer_date").alias("push_date"),
-        F.lit(True).alias("pushed_from_web"),
-        "committer_date",
-    )
-    rest = open_.where(~F.col("is_web")).select("seq", "sha", "repo", "arrival_ts", "committer_date")
-    can_match = F.col("repo").isNotNull() & F.col("committer_date").isNotNull()
-    unmatched = rest.where(~can_match).select(
-        "seq",
-        "sha",
-        "repo",
-        F.lit("none").alias("match_rule"),
-        F.lit(None).cast("long").alias("push_id"),
-        F.lit(None).cast("timestamp").alias("push_date"),
-        F.lit(None).cast("boolean").alias("pushed_from_web"),
-        "committer_date",
-    )
-    j = _large_join(rest.where(can_match), pushes, retention_s, min_size, "left")
-    best = j.groupBy("seq", "sha", "repo", "committer_date").agg(
-        F.min_by(F.struct("p_seq", "push_id", "created_at"), F.col("p_seq")).alias("b")
+    tagged = probe.join(_sha_lookup(probe, pushes, retention_s), "seq", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    open_ = tagged.where(F.col("push_seq").isNull() & ~F.col("is_web"))
+    large = _large_lookup(open_, pushes, retention_s, min_size).select(
+        "seq", F.col("p_seq").alias("l_seq"), F.col("push_id").alias("l_id"), F.col("created_at").alias("l_date")
     )
-    hit = F.col("b.p_seq").isNotNull()
-    by_large = best.select(
+    t = tagged.join(large, "seq", "left")
+    by_sha, by_large = F.col("push_seq").isNotNull(), F.col("l_seq").isNotNull()
+    web = F.col("is_web")
+    return t.select(
         "seq",
         "sha",
         "repo",
-        F.when(hit, "large_push").otherwise("none").alias("match_rule"),
-        F.col("b.push_id").alias("push_id"),
-        F.col("b.created_at").alias("push_date"),
-        F.when(hit, F.lit(False)).alias("pushed_from_web"),
+        F.when(by_sha, "sha").when(web, "web").when(by_large, "large_push").otherwise("none").alias("match_rule"),
+        F.when(by_sha, F.col("push_id")).when(web, F.lit(-1).cast("long")).when(by_large, F.col("l_id")).alias("push_id"),
+        F.when(by_sha, F.col("push_date")).when(web, F.col("committer_date")).when(by_large, F.col("l_date")).alias("push_date"),
+        F.when(by_sha | by_large, F.lit(False)).when(web, F.lit(True)).alias("pushed_from_web"),
         "committer_date",
     )
-    return by_sha.unionByName(by_web).unionByName(by_large).unionByName(unmatched)
 
 
 def attribute_web_commits(view: DataFrame, pushes: DataFrame, retention_s: int = RETENTION_SECONDS) -> DataFrame:
@@ -276,54 +316,33 @@ def enrichment_counters(enriched: DataFrame) -> DataFrame:
 def push_retention(view: DataFrame, pushes: DataFrame, retention_s: int = RETENTION_SECONDS) -> DataFrame:
     """For each push, its retention span and how many commits of its repo arrive within it.
 
-    A range count, computed as the difference of two ranks in the repo's
-    arrival order.  Ranks are a prefix sum split by (repo, bucket): a running
-    count inside each bucket plus the totals of the repo's earlier buckets, so a
-    hot repository is spread over its hours and no pair is emitted.
+    A range count: the commits of the repo that sort before the span's end
+    (``arrival + retention``, exclusive) minus those that sort before the push
+    itself, both from ``count_before`` in the repo's (arrival, seq) order.
     """
     width = retention_s * _US
-    min_long = -(2**63)
-    commits = view.where(F.col("repo").isNotNull()).select(
-        "repo", _micros("arrival_ts").alias("t"), F.col("seq").alias("k"), F.lit(0).alias("kind"),
-        F.lit(None).cast("long").alias("push_seq"),
-    )
-    p = pushes.select("seq", "repo", _micros("arrival_ts").alias("t"))
-    lo = p.where(F.col("repo").isNotNull()).select(
-        "repo", "t", F.col("seq").alias("k"), F.lit(1).alias("kind"), F.col("seq").alias("push_seq")
-    )
-    hi = p.where(F.col("repo").isNotNull()).select(
-        "repo", (F.col("t") + F.lit(width)).alias("t"), F.lit(min_long).alias("k"), F.lit(2).alias("kind"),
-        F.col("seq").alias("push_seq"),
-    )
-    u = commits.unionByName(lo).unionByName(hi).withColumn("bucket", _bucket(F.col("t"), width))
-    w = (
-        Window.partitionBy("repo", "bucket")
-        .orderBy("t", "k", "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = u.select(
-        "repo", "bucket", "kind", "push_seq", F.sum((F.col("kind") == 0).cast("long")).over(w).alias("n")
-    )
-    per_bucket = u.groupBy("repo", "bucket").agg(F.sum((F.col("kind") == 0).cast("long")).alias("c"))
-    wb = Window.partitionBy("repo").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("repo", "bucket", F.coalesce(F.sum("c").over(wb), F.lit(0)).alias("before"))
-    ranks = (
-        within.where(F.col("kind") > 0)
-        .join(offsets, ["repo", "bucket"], "left")
-        .select("push_seq", "kind", (F.col("n") + F.coalesce(F.col("before"), F.lit(0))).alias("rank"))
-    )
-    pivot = ranks.groupBy("push_seq").agg(
-        (F.max(F.when(F.col("kind") == 2, F.col("rank"))) - F.max(F.when(F.col("kind") == 1, F.col("rank")))).alias(
-            "seen"
+    commits = view.where(F.col("repo").isNotNull()).select("repo", _micros("arrival_ts").alias("t"), F.col("seq").alias("k"))
+    p = pushes.where(F.col("repo").isNotNull()).select("seq", "repo", _micros("arrival_ts").alias("t"))
+    probes = p.select("repo", "t", F.col("seq").alias("k"), F.concat(F.lit("l"), F.col("seq").cast("string")).alias("probe_id")).unionByName(
+        p.select(
+            "repo",
+            (F.col("t") + F.lit(width)).alias("t"),
+            F.lit(-_MAX_LONG - 1).alias("k"),
+            F.concat(F.lit("h"), F.col("seq").cast("string")).alias("probe_id"),
         )
     )
+    counts = count_before(commits, probes, width)
+    tag = F.substring("probe_id", 1, 1)
+    seen = counts.groupBy(F.substring("probe_id", 2, 40).cast("long").alias("push_seq")).agg(
+        (F.max(F.when(tag == "h", F.col("n"))) - F.max(F.when(tag == "l", F.col("n")))).alias("seen")
+    )
     out = pushes.select(
         "seq",
         "push_id",
         "repo",
         (F.col("arrival_ts") + F.make_dt_interval(secs=F.lit(retention_s))).alias("retained_until"),
     )
-    return out.join(pivot, out["seq"] == pivot["push_seq"], "left").select(
+    return out.join(seen, out["seq"] == seen["push_seq"], "left").select(
         "seq", "push_id", "repo", "retained_until", F.coalesce(F.col("seen"), F.lit(0)).cast("long").alias("commits_seen")
     )
 
