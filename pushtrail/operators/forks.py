@@ -10,6 +10,7 @@ shared checkpoint folder, so the lineage stays one round deep.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,32 +40,39 @@ def star_edges(view: DataFrame) -> DataFrame:
 def connected_families(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, family) for every node of an undirected edge list; family is the smallest node reachable.
 
-    Each round takes the smallest label among a node's neighbours, then jumps to
-    the label of its label.  Rounds stop when no label changes; each round's
-    labels are checkpointed so the plan never grows.
+    Each round takes the smallest label among a node's neighbours (checkpointed,
+    so every round plans from a flat input), then jumps each node to the label
+    of its label and counts the nodes whose label changed; rounds stop when none
+    did.  Pointer jumping makes long chains converge in logarithmically many
+    rounds.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = edges.select(F.col("a").alias("e_a"), F.col("b").alias("e_b"))
+    e = edges.select(F.col("a").alias("e_a"), F.col("b").alias("e_b")).persist(StorageLevel.MEMORY_AND_DISK)
     labels = edges.groupBy("a").agg(F.min("b").alias("m")).select(
         F.col("a").alias("node"), F.least("a", "m").alias("label")
     ).checkpoint()
     for _ in range(max_rounds):
-        via_edges = e.join(labels, e["e_b"] == labels["node"]).select(F.col("e_a").alias("node"), "label")
-        merged = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        hop = (
-            merged.join(parent, merged["label"] == parent["p_node"], "left")
-            .select("node", F.least("label", F.coalesce("p_label", "label")).alias("label"))
+        via_edges = e.join(labels, e["e_b"] == labels["node"]).select(
+            F.col("e_a").alias("node"), "label", F.lit(None).cast("string").alias("old")
+        )
+        merged = (
+            labels.select("node", "label", F.col("label").alias("old"))
+            .unionByName(via_edges)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
             .checkpoint()
         )
-        before = labels.select(F.col("node").alias("b_node"), F.col("label").alias("b_label"))
-        changed = hop.join(before, hop["node"] == before["b_node"]).where(F.col("label") != F.col("b_label"))
-        labels = hop
-        if changed.limit(1).count() == 0:
+        parent = merged.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
+        hop = merged.join(parent, merged["label"] == parent["p_node"], "left").select(
+            "node", F.least("label", F.coalesce("p_label", "label")).alias("label"), "old"
+        ).checkpoint()
+        labels = hop.select("node", "label")
+        if hop.where(F.col("label") != F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError(f"fork families did not converge in {max_rounds} rounds")
+    e.unpersist()
     return labels.select(F.col("node").alias("repo"), F.col("label").alias("family"))
 
 
