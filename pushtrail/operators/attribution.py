@@ -16,29 +16,30 @@ Inputs are a commit view (``seq``, ``arrival_ts``, ``sha``, ``repo``,
 ``created_at``).  ``seq`` grows with ``arrival_ts`` and commits and pushes share
 one clock, so "first to arrive" is "smallest seq".
 
-Scale: nothing is joined on the repository alone.  Time is cut into buckets as
-wide as the retention, so a commit only meets pushes of its own and the previous
-bucket; a hot repository is spread over its hours.  The SHA rule is an as-of
-lookup inside a sort (window) keyed by (repository, SHA, bucket), emitting no
-pairs at all.  The large-push rule numbers each repository's large pushes and
-finds the first qualifying one in a commit's index range by doubling over
-block maxima, again without pairing a commit with the pushes it skips; it runs
-only for commits the first two rules left open.
+Scale: nothing is joined on the repository alone and no commit is paired with
+pushes it does not take.  The SHA rule is an as-of lookup: a carried-forward
+scan over (repository, SHA) rows in arrival order.  The large-push rule numbers
+each repository's large pushes, turns a commit's visibility into an index range
+and finds the first qualifying push in it by doubling over block maxima; it
+runs only for commits the first two rules left open.  Ordered scans use
+``prefix_scan``, which cuts a hot key into many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtrail.functions import is_web_commit, repo_key
+from pushtrail.operators.scan import prefix_scan
 from pushtrail.session import checkpoint_root
 
 RETENTION_SECONDS = 3600
 LARGE_PUSH_MIN = 20  # a push is large when it declares more than this many commits
 _US = 1_000_000
 _MAX_LONG = 2**63 - 1
+CHUNK_US = 60 * _US  # ordered scans are cut into one-minute arrival chunks
 
 
 def minimize_pushes(pushes: DataFrame) -> DataFrame:
@@ -85,55 +86,44 @@ def _micros(ts) -> Column:
     return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def _bucket(micros: Column, width_us: int) -> Column:
-    return F.floor(micros / F.lit(width_us)).cast("long")
-
-
 def _sha_lookup(probe: DataFrame, pushes: DataFrame, retention_s: int) -> DataFrame:
     """For each probe commit with repo and SHA, the sha match columns (null when none).
 
-    Push SHA rows and commit rows are sorted together per (repo, sha, bucket).
-    Each commit looks for the first push that arrived after ``arrival - retention``;
-    if that push also arrived before the commit, it is the match.  A running
-    ``last`` over a descending sort finds it in one pass.
+    Push SHA rows and commit rows are scanned together per (repo, sha) in
+    descending arrival order.  Each commit looks for the nearest push that
+    arrived after ``arrival - retention``; if that push also arrived before the
+    commit, it is the match.  A carried-forward scan finds it in one pass, and a
+    (repo, sha) with many copies is split over many tasks.
     """
     width = retention_s * _US
     c = probe.where(F.col("repo").isNotNull() & F.col("sha").isNotNull()).select(
         "repo",
         "sha",
-        _bucket(_micros("arrival_ts"), width).alias("bucket"),
         (_micros("arrival_ts") - F.lit(width)).alias("t"),
         F.lit(1).alias("kind"),
         F.col("seq").alias("k"),
         F.lit(None).cast("struct<seq:bigint,push_id:bigint,created_at:timestamp>").alias("push"),
     )
-    p0 = pushes.where(F.col("repo").isNotNull()).select(
+    p = pushes.where(F.col("repo").isNotNull()).select(
         "repo",
         F.explode(F.array_distinct("shas")).alias("sha"),
         _micros("arrival_ts").alias("t"),
+        F.lit(0).alias("kind"),
         F.col("seq").alias("k"),
         F.struct("seq", "push_id", "created_at").alias("push"),
+    ).where(F.col("sha").isNotNull())
+    found = prefix_scan(
+        c.unionByName(p),
+        ["repo", "sha"],
+        [("t", False), ("kind", False), ("k", False)],
+        lasts={"nearest": "push"},
+        chunk=-F.floor(F.col("t") / F.lit(CHUNK_US)),
     )
-    p = p0.where(F.col("sha").isNotNull()).select(
-        "repo",
-        "sha",
-        F.explode(F.array(_bucket(F.col("t"), width), _bucket(F.col("t"), width) + 1)).alias("bucket"),
-        "t",
-        F.lit(0).alias("kind"),
-        "k",
-        "push",
-    )
-    w = (
-        Window.partitionBy("repo", "sha", "bucket")
-        .orderBy(F.col("t").desc(), F.col("kind").desc(), F.col("k").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    found = c.unionByName(p).select("kind", "k", F.last("push", ignorenulls=True).over(w).alias("push"))
-    return found.where((F.col("kind") == 1) & (F.col("push.seq") < F.col("k"))).select(
+    return found.where((F.col("kind") == 1) & (F.col("nearest.seq") < F.col("k"))).select(
         F.col("k").alias("seq"),
-        F.col("push.seq").alias("push_seq"),
-        F.col("push.push_id").alias("push_id"),
-        F.col("push.created_at").alias("push_date"),
+        F.col("nearest.seq").alias("push_seq"),
+        F.col("nearest.push_id").alias("push_id"),
+        F.col("nearest.created_at").alias("push_date"),
     )
 
 
@@ -142,31 +132,20 @@ def match_by_sha(view: DataFrame, pushes: DataFrame, retention_s: int = RETENTIO
     return _sha_lookup(commit_probe(view), pushes, retention_s)
 
 
-def count_before(counted: DataFrame, probes: DataFrame, width_us: int) -> DataFrame:
+def count_before(counted: DataFrame, probes: DataFrame) -> DataFrame:
     """For each probe ``(repo, t, k, probe_id)``: how many counted rows ``(repo, t, k)`` of its repo sort before it.
 
     Order is ``(t, k)``; a counted row equal to a probe counts as before it.  A
-    prefix sum split by (repo, time bucket): a running count inside each bucket
-    plus the totals of the repo's earlier buckets, so a hot repository is spread
-    over its buckets and nothing is paired.
+    running count over the repo's rows, computed by ``prefix_scan`` so a hot
+    repository is cut into many chunks and nothing is paired.
     """
     u = counted.select("repo", "t", "k", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("probe_id")).unionByName(
         probes.select("repo", "t", "k", F.lit(1).alias("kind"), F.col("probe_id").cast("string"))
-    ).withColumn("bucket", _bucket(F.col("t"), width_us))
-    w = (
-        Window.partitionBy("repo", "bucket")
-        .orderBy("t", "k", "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = u.select("repo", "bucket", "kind", "probe_id", F.sum(1 - F.col("kind")).over(w).alias("n"))
-    per_bucket = u.groupBy("repo", "bucket").agg(F.sum(1 - F.col("kind")).alias("c"))
-    wb = Window.partitionBy("repo").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("repo", "bucket", F.coalesce(F.sum("c").over(wb), F.lit(0)).alias("before"))
-    return (
-        within.where(F.col("kind") == 1)
-        .join(offsets, ["repo", "bucket"])
-        .select("probe_id", (F.col("n") + F.col("before")).cast("long").alias("n"))
+    ).withColumn("one", 1 - F.col("kind"))
+    scanned = prefix_scan(
+        u, ["repo"], [("t", True), ("k", True), ("kind", True)], sums={"n": "one"}, chunk=F.floor(F.col("t") / F.lit(CHUNK_US))
     )
+    return scanned.where(F.col("kind") == 1).select("probe_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def _large_lookup(commits: DataFrame, pushes: DataFrame, retention_s: int, min_size: int) -> DataFrame:
@@ -204,7 +183,7 @@ def _large_lookup(commits: DataFrame, pushes: DataFrame, retention_s: int, min_s
             )
         )
     )
-    counts = count_before(lp.select("repo", "t", "k"), probes, width).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = count_before(lp.select("repo", "t", "k"), probes).persist(StorageLevel.MEMORY_AND_DISK)
     tag = F.substring("probe_id", 1, 1)
     ident = F.substring("probe_id", 2, 40).cast("long")
     ranked = (
@@ -331,7 +310,7 @@ def push_retention(view: DataFrame, pushes: DataFrame, retention_s: int = RETENT
             F.concat(F.lit("h"), F.col("seq").cast("string")).alias("probe_id"),
         )
     )
-    counts = count_before(commits, probes, width)
+    counts = count_before(commits, probes)
     tag = F.substring("probe_id", 1, 1)
     seen = counts.groupBy(F.substring("probe_id", 2, 40).cast("long").alias("push_seq")).agg(
         (F.max(F.when(tag == "h", F.col("n"))) - F.max(F.when(tag == "l", F.col("n")))).alias("seen")

@@ -17,11 +17,12 @@ the row, with no shuffle at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtrail.functions import change_flag, file_extension, hour_key, hour_start, is_web_commit, repo_key
-from pushtrail.schemas import COUNTERS
+from pushtrail.operators.scan import prefix_scan
+from pushtrail.schemas import COUNTERS, EXTENSION_STATS
 
 STATS_COLUMNS = ["date", "totalCommits", "filesEdited"]
 
@@ -248,39 +249,41 @@ def to_documents(stats: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str) -> DataFrame:
+def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str, chunk_us: int = 60_000_000) -> DataFrame:
     """Cumulative stats of each hour at chosen points of an order column ``at``.
 
-    ``points``: ``(date, at, commits)``, one row per snapshot point with the
-    number of commits that arrive at that point.  ``deltas``: ``(date, at, name,
+    ``points``: ``(date, at, commits, arrival)``, one row per snapshot point with
+    the number of commits that arrive at that point and its arrival time in
+    microseconds (never decreasing with ``at``; it cuts the scans into chunks).  ``deltas``: ``(date, at, name,
     counters)``, the per-extension change at each point.  Every snapshot holds the
     running totals of all extensions seen up to its point, carrying unchanged
     ones forward; extensions first seen later are absent.
 
     The grid of points by extensions of the hour is the output itself, so the
-    work is proportional to the result.
+    work is proportional to the result.  Running totals use ``prefix_scan``, so
+    a hot hour (or a hot extension within it) is spread over many tasks.
     """
-    w_hour = Window.partitionBy("date").orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = points.select("date", at, F.sum("commits").over(w_hour).alias("totalCommits"))
-
-    w_ext = Window.partitionBy("date", "name").orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = deltas.select("date", at, "name", *[F.sum(k).over(w_ext).alias(k) for k in COUNTERS])
+    chunk = F.floor(F.col("arrival") / F.lit(chunk_us))
+    totals = prefix_scan(points, ["date"], [(at, True)], sums={"totalCommits": "commits"}, chunk=chunk).select(
+        "date", at, "totalCommits"
+    )
     first_seen = deltas.groupBy("date", "name").agg(F.min(at).alias("first_at"))
     grid = (
-        points.select("date", at)
+        points.select("date", at, "arrival")
         .join(first_seen, "date")
         .where(F.col("first_at") <= F.col(at))
-        .select("date", at, "name")
+        .select("date", at, "arrival", "name")
+        .join(deltas, ["date", at, "name"], "left")
     )
-    filled = grid.join(running, ["date", at, "name"], "left").select(
-        "date",
-        at,
-        "name",
-        *[F.last(k, ignorenulls=True).over(w_ext).alias(k) for k in COUNTERS],
+    running = prefix_scan(
+        grid, ["date", "name"], [(at, True)], sums={f"r_{k}": k for k in COUNTERS}, chunk=chunk
+    ).select(
+        "date", at, "name", *[F.col(f"r_{k}").alias(k) for k in COUNTERS]
     )
-    arrays = filled.groupBy("date", at).agg(F.sort_array(F.collect_list(_element())).alias("filesEdited"))
+    arrays = running.groupBy("date", at).agg(F.sort_array(F.collect_list(_element())).alias("filesEdited"))
+    empty = F.array().cast(f"array<{EXTENSION_STATS.simpleString()}>")
     return totals.join(arrays, ["date", at], "left").select(
-        at, "date", "totalCommits", F.coalesce("filesEdited", F.array().cast("array<struct<name:string,additions:bigint,deletions:bigint,added:bigint,removed:bigint,modified:bigint>>")).alias("filesEdited")
+        at, "date", F.col("totalCommits").cast("long").alias("totalCommits"), F.coalesce("filesEdited", empty).alias("filesEdited")
     )
 
 
@@ -296,7 +299,12 @@ def _extension_deltas(view: DataFrame, at: Column) -> DataFrame:
 def running_commit_stats(view: DataFrame) -> DataFrame:
     """After each commit row, in seq order, the cumulative stats of its hour so far."""
     dated = view.where(F.col("committer_date").isNotNull())
-    points = dated.select(hour_key("committer_date").alias("date"), F.col("seq").alias("at"), F.lit(1).alias("commits"))
+    points = dated.select(
+        hour_key("committer_date").alias("date"),
+        F.col("seq").alias("at"),
+        F.lit(1).alias("commits"),
+        F.unix_micros("arrival_ts").alias("arrival"),
+    )
     snaps = cumulative_snapshots(points, _extension_deltas(view, F.col("seq")), "at")
     return snaps.select(F.col("at").alias("seq"), *STATS_COLUMNS)
 
@@ -314,7 +322,9 @@ def stats_snapshots(view: DataFrame, minutes: int = 5) -> DataFrame:
     """
     dated = view.where(F.col("committer_date").isNotNull())
     end = window_end(F.col("arrival_ts"), minutes)
-    points = dated.groupBy(hour_key("committer_date").alias("date"), end.alias("at")).agg(F.count(F.lit(1)).alias("commits"))
+    points = dated.groupBy(hour_key("committer_date").alias("date"), end.alias("at")).agg(
+        F.count(F.lit(1)).alias("commits"), F.unix_micros(F.max(end)).alias("arrival")
+    )
     snaps = cumulative_snapshots(points, _extension_deltas(view, end), "at")
     return snaps.select(F.col("at").alias("window_end"), *STATS_COLUMNS)
 
