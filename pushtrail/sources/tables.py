@@ -18,6 +18,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Split a batch scan that yields fewer partitions than the cluster runs tasks at once.
+
+    A feed stored as one large row group is read by one task; parsing every
+    body after it would then use one core.  A large feed already has many
+    splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder as a batch DataFrame."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -62,4 +75,5 @@ def ingest_records(
     reader = (spark.readStream if stream else spark.read).format(fmt).schema(FEED_SCHEMA)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load(path).select(*FEED_SCHEMA.fieldNames())
+    feed = reader.load(path).select(*FEED_SCHEMA.fieldNames())
+    return feed if stream else spread(feed)
