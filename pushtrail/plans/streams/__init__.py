@@ -117,10 +117,10 @@ def stream_running_commit_stats(spark: SparkSession, tables_dir: str, trigger: d
 
 
 def run_snapshots(view: DataFrame, out: str, trigger: dict | None = None):
-    sink = SS.snapshot_sink(f"{out}/deltas", f"{out}/index")
+    sink = SS.snapshot_sink(f"{out}/state", f"{out}/index")
     query = run(SS.snapshot_aggregate(view).writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint", trigger)
     if not trigger:
-        SS.flush_snapshots(view.sparkSession, f"{out}/deltas", f"{out}/index")
+        SS.flush_snapshots(view.sparkSession, f"{out}/state", f"{out}/index")
     return query
 
 

@@ -42,6 +42,14 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     return v[-1] if v else None
 
 
+def read_before(spark: SparkSession, path: str, version: int, schema=None) -> DataFrame | None:
+    """The newest finished version older than ``version``: the state a replayed version started from."""
+    older = [v for v in versions(spark, path) if v < version]
+    if not older:
+        return spark.createDataFrame([], schema) if schema is not None else None
+    return spark.read.parquet(version_path(path, older[-1]))
+
+
 def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/v={version:012d}"
 

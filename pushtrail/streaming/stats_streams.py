@@ -31,6 +31,7 @@ from pushtrail.functions import hour_key
 from pushtrail.operators import stats as S
 from pushtrail.schemas import COUNTERS
 from pushtrail.sinks import documents as D
+from pushtrail.session import checkpoint_root
 from pushtrail.sinks import versioned as V
 
 FLAT_KEYS = ["date", "is_elem", "name"]
@@ -130,58 +131,92 @@ def running_stats_stream(view: DataFrame) -> DataFrame:
 
 
 SNAPSHOT_KEYS = ["window_end", "date", "is_elem", "name"]
+TOTAL_KEYS = ["date", "is_elem", "name"]
+SNAPSHOT_STATE = (
+    "window_end timestamp, date string, is_elem boolean, name string, commits bigint, additions bigint, "
+    "deletions bigint, added bigint, removed bigint, modified bigint, seen timestamp"
+)
+TOTALS_STATE = (
+    "date string, is_elem boolean, name string, commits bigint, additions bigint, deletions bigint, "
+    "added bigint, removed bigint, modified bigint"
+)
 
 
 def snapshot_aggregate(view: DataFrame, minutes: int = 5) -> DataFrame:
-    """Streaming per-(window, hour, extension) deltas with the latest arrival seen in each."""
-    dated = view.where(F.col("committer_date").isNotNull())
-    flat = flat_changes(
-        dated, {"window_end": S.window_end(F.col("arrival_ts"), minutes), "arrival_ts": F.col("arrival_ts")}
-    )
-    return flat.groupBy(*SNAPSHOT_KEYS).agg(
+    """Streaming per-(window, hour, extension) sums with the latest arrival seen in each.
+
+    Windows are event-time windows of arrival; the watermark lets Spark drop
+    the state of windows long closed (arrivals come in order, so no row is late).
+    """
+    dated = view.where(F.col("committer_date").isNotNull()).withWatermark("arrival_ts", f"{minutes} minutes")
+    flat = flat_changes(dated, {"w": F.window("arrival_ts", f"{minutes} minutes"), "arrival_ts": F.col("arrival_ts")})
+    return flat.groupBy("w", "date", "is_elem", "name").agg(
         F.sum("one").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS], F.max("arrival_ts").alias("seen")
-    )
+    ).select(F.col("w.end").alias("window_end"), "date", "is_elem", "name", "commits", *COUNTERS, "seen")
 
 
-def _publish(spark: SparkSession, deltas_path: str, index_root: str, batch_id: int, flush: bool) -> None:
-    deltas = V.read_latest(spark, deltas_path)
-    if deltas is None:
-        return
-    high = deltas.agg(F.max("seen")).first()[0]
-    points = deltas.select("window_end", "date").distinct()
-    if not flush:
-        points = points.where(F.col("window_end") <= F.lit(high))
-    try:
-        published = D.read_index(spark, index_root).where(F.col("batch") != batch_id).select("window_end", "date")
-        points = points.join(published, ["window_end", "date"], "left_anti")
-    except Exception as missing:  # no index yet: nothing published so far
-        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-            raise
-    upto = deltas.alias("d").join(points.alias("p"), (F.col("d.date") == F.col("p.date")) & (F.col("d.window_end") <= F.col("p.window_end")))
-    summed = upto.groupBy(F.col("p.window_end").alias("window_end"), F.col("p.date").alias("date"), "is_elem", "name").agg(
-        F.sum("commits").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS]
+def _publish(
+    spark: SparkSession, batch: DataFrame | None, state_dir: str, index_root: str, batch_id: int, flush: bool
+) -> None:
+    """One step of snapshot publishing, a pure function of the state before ``batch_id`` and the batch.
+
+    Pending windows are those not yet closed; a window closes once a record
+    arriving at or after its end has been seen.  Closed windows become
+    cumulative snapshots: a running sum, per (hour, extension), seeded with the
+    totals already published.  The new pending windows and published totals
+    are written as version ``batch_id``, the documents as index batch
+    ``batch_id``; a replay rewrites all three the same way.
+    """
+    checkpoint_root(spark)
+    pending_path, totals_path = f"{state_dir}/pending", f"{state_dir}/totals"
+    pending = V.read_before(spark, pending_path, batch_id, SNAPSHOT_STATE)
+    totals = V.read_before(spark, totals_path, batch_id, TOTALS_STATE)
+    if batch is not None:
+        incoming = batch.select(*pending.columns)
+        cond = None
+        for k in SNAPSHOT_KEYS:
+            c = pending[k].eqNullSafe(incoming[k])
+            cond = c if cond is None else cond & c
+        keep = pending.join(incoming, cond, "left_anti")
+        pending = keep.unionByName(incoming)
+    pending = pending.checkpoint()
+    high = pending.agg(F.max("seen")).first()[0]
+    closed = pending if flush else pending.where(F.col("window_end") <= F.lit(high))
+    still_open = pending.join(closed.select("window_end").distinct(), "window_end", "left_anti")
+    start = F.lit(0).cast("timestamp")
+    seeded = totals.select(start.alias("window_end"), *TOTALS_STATE_COLS).unionByName(closed.drop("seen"))
+    points = seeded.groupBy("date", F.col("window_end").alias("at")).agg(
+        F.sum("commits").alias("commits"), F.unix_micros(F.max("window_end")).alias("arrival")
     )
-    snaps = S._nest(summed, ["window_end", "date"])
+    deltas = seeded.where("is_elem").select("date", F.col("window_end").alias("at"), "name", *COUNTERS)
+    snaps = S.cumulative_snapshots(points, deltas, "at").where(F.col("at") > start)
     docs = snaps.select(
-        "window_end", "date", "totalCommits", "filesEdited",
+        F.col("at").alias("window_end"),
+        "date",
+        "totalCommits",
+        "filesEdited",
         S.document(F.col("date"), F.col("totalCommits"), F.col("filesEdited")).alias("doc"),
     )
     D.append_documents(docs, index_root, batch_id, results_path=f"{index_root}/_write_results")
+    new_totals = seeded.groupBy(*TOTAL_KEYS).agg(F.sum("commits").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS])
+    V.write_version(new_totals.select(*TOTALS_STATE_COLS), totals_path, batch_id)
+    V.write_version(still_open, pending_path, batch_id)
 
 
-def snapshot_sink(deltas_path: str, index_root: str):
-    """foreachBatch sink: keep window deltas, append documents for every window that has closed."""
+TOTALS_STATE_COLS = ["date", "is_elem", "name", "commits", *COUNTERS]
+
+
+def snapshot_sink(state_dir: str, index_root: str):
+    """foreachBatch sink: keep pending windows, append documents for every window that has closed."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        V.replace_by_key(spark, deltas_path, batch, SNAPSHOT_KEYS, version=batch_id)
-        _publish(spark, deltas_path, index_root, batch_id, flush=False)
+        _publish(batch.sparkSession, batch, state_dir, index_root, batch_id, flush=False)
 
     return sink
 
 
-def flush_snapshots(spark: SparkSession, deltas_path: str, index_root: str) -> None:
+def flush_snapshots(spark: SparkSession, state_dir: str, index_root: str) -> None:
     """At the end of a bounded run, publish the windows still open (no later arrival will close them)."""
-    last = V.latest_version(spark, deltas_path)
+    last = V.latest_version(spark, f"{state_dir}/pending")
     if last is not None:
-        _publish(spark, deltas_path, index_root, last + 1, flush=True)
+        _publish(spark, None, state_dir, index_root, last + 1, flush=True)

@@ -118,7 +118,7 @@ def test_snapshots_resume(spark, source):
     out = tempfile.mkdtemp(prefix="snapshots-")
     view = lambda: commit_view(read_table_stream(spark, target, "commits", max_files_per_trigger=1))
     run(SS.snapshot_aggregate(view()).writeStream.outputMode("update").foreachBatch(
-        SS.snapshot_sink(f"{out}/deltas", f"{out}/index")), f"{out}/_checkpoint")
+        SS.snapshot_sink(f"{out}/state", f"{out}/index")), f"{out}/_checkpoint")
     add_chunks(spark, source, target, ["commits"], rest)
     run_snapshots(view(), out)
     got = D.read_index(spark, f"{out}/index").select("window_end", "date", "totalCommits", "filesEdited")
@@ -141,3 +141,22 @@ def test_mirror_resumes(spark, source):
     got = TP.read_mirror(spark, f"{out}/mirror").select("seq", "route", "status", "reason")
     want = FD.mirror_status(FD.classify(ingest_records(spark, table_path(source, "feed_records"))))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_replayed_batches_change_nothing(spark, source):
+    view = commit_view(read_table(spark, source, "commits"))
+    out = tempfile.mkdtemp(prefix="replay-")
+    snapshot = SS.snapshot_sink(f"{out}/state", f"{out}/index")
+    batch = SS.snapshot_aggregate(view)
+    snapshot(batch, 0)
+    first = spark_rows(D.read_index(spark, f"{out}/index"))
+    snapshot(batch, 0)
+    assert spark_rows(D.read_index(spark, f"{out}/index")) == first
+
+    store = SS.store_sink(f"{out}/flat", f"{out}/store")
+    rows = SS.stats_aggregate(view)
+    store(rows, 0)
+    once = spark_rows(D.read_store(spark, f"{out}/store").drop("updated_at"))
+    store(rows, 0)
+    assert spark_rows(D.read_store(spark, f"{out}/store").drop("updated_at")) == once
+    assert SS.processed_total(spark, f"{out}/flat").first()[0] == read_table(spark, source, "commits").count()
