@@ -135,8 +135,8 @@ def _enrich(spark: SparkSession, tables_dir: str, out: str, trigger: dict | None
     use_utc(spark)
     view = commit_view(read_table_stream(spark, tables_dir, "commits"))
     pushes = minimize_pushes(read_table_stream(spark, tables_dir, "pushes"))
-    enriched = ES.enrich_stream(view, pushes)
-    return run(enriched.writeStream.outputMode("append").foreachBatch(ES.write_batch(out)), f"{out}/_checkpoint", trigger)
+    stream = ES.tagged_stream(view, pushes)
+    return run(stream.writeStream.foreachBatch(ES.enrich_sink(f"{out}/state", out)), f"{out}/_checkpoint", trigger)
 
 
 def stream_enrich_commits(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:

@@ -1,170 +1,68 @@
-"""Attribution as a stream: each commit is answered the moment it arrives.
-
-Pushes and commits are tagged, unioned and grouped by repository; a
-``applyInPandasWithState`` function keeps each repository's retained pushes as
-state and answers its commits in seq order.  Pushes produce no output; commits
-are never stored.  A push stays usable for ``retention`` of arrival time: state
-is pruned from the front (pushes arrive in order) whenever a newer record of the
-repository is seen, and a repository whose pushes have all expired drops its
-state.  Commits without a repository cannot see any push and take a stateless
-path, so they never pile up on one key.
-
-The sink writes each micro-batch's enriched commits under its batch id and the
-batch's attribution counters beside them; a replayed batch overwrites its own
-folders, so the totals survive restarts without double counting.
+"""Attribution as a stream: each commit is answered in the micro-batch it arrives in.
+
+Commits and pushes are read as two streams and unioned into one.  Every
+micro-batch runs the batch attribution (``operators.attribution``) on its
+commits against the pushes still retained from earlier batches plus its own:
+the same rank-and-scan plan, spread over the cluster, with no per-repository
+state held by one task.  Afterwards only the pushes a later commit could still
+see are kept: later commits arrive no earlier than this batch's last record,
+and a push is visible for ``retention`` after its arrival.
+
+The retained pushes are a table versioned by batch id; a batch reads the
+version before its own id and writes its own, so a replayed batch recomputes
+the same rows.  Enriched commits and the batch's counters are written under the
+batch id and overwritten on a replay, so totals survive restarts without double
+counting.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pushtrail.functions import is_web_commit
-from pushtrail.operators.attribution import LARGE_PUSH_MIN, RETENTION_SECONDS
+from pushtrail.operators import attribution as A
+from pushtrail.session import checkpoint_root
+from pushtrail.sinks import versioned as V
 
-STATE = (
-    "seqs array<long>, ts array<long>, push_ids array<long>, created array<long>, sizes array<int>, "
-    "shas array<array<string>>"
+COMMIT_COLUMNS = ["seq", "arrival_ts", "sha", "repo", "committer_name", "committer_email", "committer_date"]
+PUSH_COLUMNS = ["seq", "arrival_ts", "repo", "push_id", "shas", "commit_size", "created_at"]
+RETAINED = (
+    "seq bigint, arrival_ts timestamp, repo string, push_id bigint, shas array<string>, commit_size int, "
+    "created_at timestamp"
 )
-ANSWER = "seq long, sha string, repo string, match_rule string, push_id long, push_date_us long, pushed_from_web boolean"
-
-
-def tag_commits(view: DataFrame) -> DataFrame:
-    return view.select(
-        F.lit(1).alias("kind"),
-        "seq",
-        F.unix_micros("arrival_ts").alias("t"),
-        "repo",
-        "sha",
-        F.unix_micros("committer_date").alias("date_us"),
-        is_web_commit("committer_name", "committer_email").alias("is_web"),
-        F.lit(None).cast("long").alias("push_id"),
-        F.lit(None).cast("long").alias("created_us"),
-        F.lit(None).cast("int").alias("size"),
-        F.lit(None).cast("array<string>").alias("shas"),
-    )
-
-
-def tag_pushes(pushes: DataFrame) -> DataFrame:
-    return pushes.where(F.col("repo").isNotNull()).select(
-        F.lit(0).alias("kind"),
-        "seq",
-        F.unix_micros("arrival_ts").alias("t"),
-        "repo",
-        F.lit(None).cast("string").alias("sha"),
-        F.lit(None).cast("long").alias("date_us"),
-        F.lit(None).cast("boolean").alias("is_web"),
-        "push_id",
-        F.unix_micros("created_at").alias("created_us"),
-        F.col("commit_size").alias("size"),
-        "shas",
-    )
-
 
-def _int(x):
-    """A plain int, or None for SQL null (pandas gives nullable integers as floats or NA)."""
-    return None if x is None or x is pd.NA or (isinstance(x, float) and pd.isna(x)) else int(x)
 
+def tagged_stream(commit_view: DataFrame, pushes: DataFrame) -> DataFrame:
+    """Commits and pushes as one stream of rows tagged ``is_push``."""
+    c = commit_view.select(*COMMIT_COLUMNS, F.lit(False).alias("is_push"))
+    p = pushes.select(*PUSH_COLUMNS, F.lit(True).alias("is_push"))
+    return c.unionByName(p, allowMissingColumns=True)
 
-def make_attributor(retention_s: int = RETENTION_SECONDS, min_size: int = LARGE_PUSH_MIN):
-    width = retention_s * 1_000_000
-
-    def attribute(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        repo = key[0]
-        retained: deque = deque()
-        if state.exists:
-            s = state.get
-            for seq, t, pid, created, size, shas in zip(s[0], s[1], s[2], s[3], s[4], s[5]):
-                retained.append((int(seq), int(t), _int(pid), _int(created), _int(size), list(shas) if shas is not None else []))
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        out = []
-        for r in rows.itertuples(index=False):
-            while retained and retained[0][1] + width <= r.t:
-                retained.popleft()
-            if r.kind == 0:
-                shas = [] if r.shas is None else [s for s in r.shas]
-                retained.append((int(r.seq), int(r.t), _int(r.push_id), _int(r.created_us), _int(r.size), shas))
-                continue
-            date_us = _int(r.date_us)
-            answer = None
-            for p in retained:
-                if p[0] < r.seq and r.sha is not None and r.sha in p[5]:
-                    answer = ("sha", p[2], p[3], False)
-                    break
-            if answer is None and bool(r.is_web):
-                answer = ("web", -1, date_us, True)
-            if answer is None and date_us is not None:
-                for p in retained:
-                    if p[0] < r.seq and p[4] is not None and p[4] > min_size and p[3] is not None and date_us < p[3]:
-                        answer = ("large_push", p[2], p[3], False)
-                        break
-            if answer is None:
-                answer = ("none", None, None, None)
-            out.append((r.seq, r.sha, repo) + answer)
-        if retained:
-            cols = list(zip(*retained))
-            state.update((list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]), list(cols[4]), list(cols[5])))
-        elif state.exists:
-            state.remove()
-        frame = pd.DataFrame(
-            out, columns=["seq", "sha", "repo", "match_rule", "push_id", "push_date_us", "pushed_from_web"]
-        )
-        frame = frame.astype(
-            {"seq": "int64", "push_id": "Int64", "push_date_us": "Int64", "pushed_from_web": "boolean"}
-        )
-        yield frame
-
-    return attribute
 
-
-def enrich_stream(
-    commit_view: DataFrame,
-    pushes: DataFrame,
-    retention_s: int = RETENTION_SECONDS,
-    min_size: int = LARGE_PUSH_MIN,
-) -> DataFrame:
-    """A streaming DataFrame of attribution rows, one per commit row, emitted on arrival."""
-    keyed = tag_commits(commit_view.where(F.col("repo").isNotNull())).unionByName(tag_pushes(pushes))
-    answered = keyed.groupBy("repo").applyInPandasWithState(
-        make_attributor(retention_s, min_size), ANSWER, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    stateful = answered.select(
-        "seq",
-        "sha",
-        "repo",
-        "match_rule",
-        "push_id",
-        F.timestamp_micros("push_date_us").alias("push_date"),
-        "pushed_from_web",
-    )
-    web = is_web_commit("committer_name", "committer_email")
-    stateless = commit_view.where(F.col("repo").isNull()).select(
-        "seq",
-        "sha",
-        "repo",
-        F.when(web, "web").otherwise("none").alias("match_rule"),
-        F.when(web, F.lit(-1).cast("long")).alias("push_id"),
-        F.when(web, F.col("committer_date")).alias("push_date"),
-        F.when(web, F.lit(True)).alias("pushed_from_web"),
-    )
-    return stateful.unionByName(stateless)
-
-
-def write_batch(out_dir: str):
-    """foreachBatch sink: enriched rows and their counters, one overwritable folder per batch id."""
+def enrich_sink(state_dir: str, out_dir: str, retention_s: int = A.RETENTION_SECONDS, min_size: int = A.LARGE_PUSH_MIN):
+    """foreachBatch sink: attribute the batch's commits, publish them and their counters, keep live pushes."""
+    pushes_path = f"{state_dir}/retained_pushes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/topic=cf_commit/batch={batch_id}")
-        batch.agg(
+        spark = batch.sparkSession
+        checkpoint_root(spark)
+        batch = batch.checkpoint()
+        retained = V.read_before(spark, pushes_path, batch_id, RETAINED)
+        fresh = batch.where("is_push").select(*PUSH_COLUMNS).where(F.col("repo").isNotNull())
+        pushes = retained.select(*PUSH_COLUMNS).unionByName(fresh).checkpoint()
+        commits = batch.where(~F.col("is_push")).select(*COMMIT_COLUMNS)
+        enriched = A.enrich_commits(commits, pushes, retention_s, min_size)
+        topic = f"{out_dir}/topic=cf_commit/batch={batch_id}"
+        enriched.write.mode("overwrite").parquet(topic)
+        published = spark.read.parquet(topic)
+        published.agg(
             F.count_if(F.col("match_rule") != "none").cast("long").alias("commits_with_push"),
             F.count_if(F.col("match_rule") == "none").cast("long").alias("commits_without_push"),
         ).write.mode("overwrite").parquet(f"{out_dir}/counters/batch={batch_id}")
-        batch.unpersist()
+        last = batch.agg(F.max("arrival_ts")).first()[0]
+        live = pushes if last is None else pushes.where(
+            F.col("arrival_ts") + F.make_dt_interval(secs=F.lit(retention_s)) > F.lit(last)
+        )
+        V.write_version(live, pushes_path, batch_id)
 
     return sink

@@ -63,7 +63,8 @@ def test_enrichment_resumes(spark, source):
     def once():
         view = commit_view(read_table_stream(spark, target, "commits", max_files_per_trigger=1))
         pushes = A.minimize_pushes(read_table_stream(spark, target, "pushes", max_files_per_trigger=1))
-        run(ES.enrich_stream(view, pushes).writeStream.foreachBatch(ES.write_batch(out)), f"{out}/_checkpoint")
+        stream = ES.tagged_stream(view, pushes)
+        run(stream.writeStream.foreachBatch(ES.enrich_sink(f"{out}/state", out)), f"{out}/_checkpoint")
 
     once()
     add_chunks(spark, source, target, ["commits", "pushes"], rest)
@@ -160,3 +161,16 @@ def test_replayed_batches_change_nothing(spark, source):
     store(rows, 0)
     assert spark_rows(D.read_store(spark, f"{out}/store").drop("updated_at")) == once
     assert SS.processed_total(spark, f"{out}/flat").first()[0] == read_table(spark, source, "commits").count()
+
+
+def test_replayed_enrichment_batch_changes_nothing(spark, source):
+    view = commit_view(read_table(spark, source, "commits"))
+    pushes = A.minimize_pushes(read_table(spark, source, "pushes"))
+    batch = ES.tagged_stream(view, pushes)
+    out = tempfile.mkdtemp(prefix="replay-enrich-")
+    sink = ES.enrich_sink(f"{out}/state", out)
+    sink(batch, 0)
+    first = spark_rows(spark.read.parquet(f"{out}/topic=cf_commit")), spark_rows(spark.read.parquet(f"{out}/counters"))
+    sink(batch, 0)
+    again = spark_rows(spark.read.parquet(f"{out}/topic=cf_commit")), spark_rows(spark.read.parquet(f"{out}/counters"))
+    assert first == again
