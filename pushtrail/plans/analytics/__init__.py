@@ -128,3 +128,8 @@ def unwritten_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily document writes per index and outcome."""
     return WR.write_failure_summary(_table(spark, tables_dir, "write_results"))
+
+
+def write_retry_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed document writes with the next action; a write retried too often is logged, so retries end."""
+    return WR.next_action(_table(spark, tables_dir, "write_results"))

@@ -20,6 +20,8 @@ from pushtrail.streaming import feed_streams as FS
 from pushtrail.streaming import stats_streams as SS
 from pushtrail.streaming.runner import run
 
+S_COLUMNS = ["date", "totalCommits", "filesEdited"]
+
 # The batch job whose result each stream's final output equals.
 BATCH_EQUIVALENT = {
     "stream_mirror_feed": "mirror_feed",
@@ -107,13 +109,9 @@ def stream_upsert_stats(spark: SparkSession, tables_dir: str, trigger: dict | No
 def stream_running_commit_stats(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
     """Each hour's cumulative stats emitted after every arriving commit."""
     out = fresh_dir(spark, "stream_running_stats")
-    run(
-        SS.running_stats_stream(_commit_stream(spark, tables_dir)).writeStream.format("parquet").outputMode("append"),
-        f"{out}/_checkpoint",
-        trigger,
-        path=f"{out}/running",
-    )
-    return spark.read.parquet(f"{out}/running")
+    sink = SS.running_sink(f"{out}/state", f"{out}/running")
+    run(_commit_stream(spark, tables_dir).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    return spark.read.parquet(f"{out}/running").select("seq", *S_COLUMNS)
 
 
 def run_snapshots(view: DataFrame, out: str, trigger: dict | None = None):

@@ -8,9 +8,10 @@ from it before upserting the hour's document; unchanged extensions of earlier
 batches are kept.  Every write is versioned by batch id, so a replayed batch
 rewrites the same versions.
 
-``running_stats_stream``: after every commit, its hour's cumulative stats.  State
-per hour (its extension totals) lives in ``applyInPandasWithState``; the output
-per commit is the whole cumulative record, which is the result itself.
+``running_sink``: after every commit, its hour's cumulative stats.  Each
+micro-batch runs the batch scan over its commits, seeded with the hour totals
+of earlier batches; the output per commit is the whole cumulative record,
+which is the result itself.
 
 ``snapshot_stream``: every five minutes of arrival time, each touched hour's
 cumulative stats appended as a document.  A window is published once a record
@@ -20,12 +21,8 @@ window is published exactly once and complete.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pushtrail.functions import hour_key
 from pushtrail.operators import stats as S
@@ -90,44 +87,37 @@ def processed_total(spark: SparkSession, flat_path: str) -> DataFrame:
     return flat.agg(F.coalesce(F.sum("commits"), F.lit(0)).cast("long").alias("total_commits_processed"))
 
 
-RUNNING_STATE = "total long, names array<string>, vals array<array<long>>"
-RUNNING_OUT = (
-    "seq long, date string, totalCommits long, filesEdited array<struct<name:string,additions:bigint,"
-    "deletions:bigint,added:bigint,removed:bigint,modified:bigint>>"
-)
+def running_sink(state_dir: str, out_dir: str):
+    """foreachBatch sink: after each commit of the batch, its hour's cumulative stats.
 
+    The batch's commits are scanned in seq order with ``cumulative_snapshots``,
+    seeded per hour with the totals of all earlier batches (a starting point
+    before every seq).  The new totals are written as version ``batch_id`` and
+    the rows under the batch id; a replay reads the totals before its id and
+    rewrites both the same way.
+    """
+    totals_path = f"{state_dir}/totals"
 
-def _add(a, b):
-    return b if a is None else a if b is None else a + b
-
-
-def running_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    date = key[0]
-    total, acc = 0, {}
-    if state.exists:
-        total, names, vals = state.get
-        acc = {n: list(v) for n, v in zip(names, vals)}
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out = []
-    for seq, files in zip(rows["seq"], rows["filesEdited"]):
-        total += 1
-        for e in files if files is not None else []:
-            cur = acc.get(e["name"])
-            new = [e[k] for k in COUNTERS]
-            acc[e["name"]] = new if cur is None else [_add(x, y) for x, y in zip(cur, new)]
-        snapshot = [dict(name=n, **dict(zip(COUNTERS, acc[n]))) for n in sorted(acc)]
-        out.append((int(seq), date, total, snapshot))
-    names = sorted(acc)
-    state.update((total, names, [acc[n] for n in names]))
-    yield pd.DataFrame(out, columns=["seq", "date", "totalCommits", "filesEdited"])
-
-
-def running_stats_stream(view: DataFrame) -> DataFrame:
-    """After each commit row with a committer date, its hour's cumulative stats (streaming, append)."""
-    partial = S.per_commit_stats(view)
-    return partial.groupBy("date").applyInPandasWithState(
-        running_hour, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_root(spark)
+        totals = V.read_before(spark, totals_path, batch_id, TOTALS_STATE)
+        dated = batch.where(F.col("committer_date").isNotNull())
+        fresh = flat_changes(dated, {"at": F.col("seq"), "arrival": F.unix_micros("arrival_ts")})
+        start = F.lit(-(2**63)).cast("long")
+        seeded = totals.select(start.alias("at"), start.alias("arrival"), *TOTALS_STATE_COLS).unionByName(
+            fresh.select("at", "arrival", "date", "is_elem", "name", F.col("one").alias("commits"), *COUNTERS)
+        ).checkpoint()
+        points = seeded.groupBy("date", "at").agg(F.sum("commits").alias("commits"), F.max("arrival").alias("arrival"))
+        deltas = seeded.where("is_elem").groupBy("date", "at", "name").agg(*[F.sum(k).alias(k) for k in COUNTERS])
+        snaps = S.cumulative_snapshots(points, deltas, "at").where(F.col("at") > start)
+        snaps.select(F.col("at").alias("seq"), *S.STATS_COLUMNS).write.mode("overwrite").parquet(
+            f"{out_dir}/batch={batch_id}"
+        )
+        new_totals = seeded.groupBy(*TOTAL_KEYS).agg(F.sum("commits").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS])
+        V.write_version(new_totals.select(*TOTALS_STATE_COLS), totals_path, batch_id)
+
+    return sink
 
 
 SNAPSHOT_KEYS = ["window_end", "date", "is_elem", "name"]

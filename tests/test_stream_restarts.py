@@ -105,13 +105,13 @@ def test_running_stats_resume(spark, source):
 
     def once():
         view = commit_view(read_table_stream(spark, target, "commits", max_files_per_trigger=1))
-        run(SS.running_stats_stream(view).writeStream.format("parquet"), f"{out}/_checkpoint", path=f"{out}/running")
+        run(view.writeStream.foreachBatch(SS.running_sink(f"{out}/state", f"{out}/running")), f"{out}/_checkpoint")
 
     once()
     add_chunks(spark, source, target, ["commits"], rest)
     once()
     want = S.running_commit_stats(commit_view(read_table(spark, source, "commits")))
-    assert spark_rows(spark.read.parquet(f"{out}/running")) == spark_rows(want)
+    assert spark_rows(spark.read.parquet(f"{out}/running").drop("batch")) == spark_rows(want)
 
 
 def test_snapshots_resume(spark, source):
