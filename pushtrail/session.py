@@ -17,11 +17,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "pushtrail", master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, AQE, Arrow, no UI."""
+def build_session(
+    app_name: str = "pushtrail", master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with the settings the jobs expect: UTC, AQE, Arrow, no UI.
+
+    In local mode the driver heap is the whole cluster's memory, so it is set
+    here; a long-lived session also keeps fewer finished jobs in memory.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.ui.retainedJobs", "200")
+        .config("spark.ui.retainedStages", "200")
+        .config("spark.sql.ui.retainedExecutions", "50")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
