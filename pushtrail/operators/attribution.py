@@ -183,7 +183,7 @@ def _large_lookup(commits: DataFrame, pushes: DataFrame, retention_s: int, min_s
             )
         )
     )
-    counts = count_before(lp.select("repo", "t", "k"), probes).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = count_before(lp.select("repo", "t", "k"), probes).persist(StorageLevel.DISK_ONLY)
     tag = F.substring("probe_id", 1, 1)
     ident = F.substring("probe_id", 2, 40).cast("long")
     ranked = (
@@ -196,7 +196,7 @@ def _large_lookup(commits: DataFrame, pushes: DataFrame, retention_s: int, min_s
         F.max(F.when(tag == "h", F.col("n") - 1)).alias("hi"), F.max(F.when(tag == "l", F.col("n"))).alias("lo")
     )
     cur = c.join(bounds, "seq").where(F.col("lo") <= F.col("hi")).select("seq", "repo", "d", "hi", F.col("lo").alias("pos"))
-    cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
+    cur = cur.persist(StorageLevel.DISK_ONLY)
     widest = cur.agg(F.max(F.col("hi") - F.col("pos") + 1)).first()[0]
     if widest is None:
         return c.select("seq", F.lit(None).cast("long").alias("p_seq"), F.lit(None).cast("long").alias("push_id"),
@@ -207,7 +207,7 @@ def _large_lookup(commits: DataFrame, pushes: DataFrame, retention_s: int, min_s
         prev = levels[-1]
         nxt = prev.select("repo", (F.col("i") - half).alias("i"), F.col("mx").alias("mx2"))
         level = prev.join(nxt, ["repo", "i"]).select("repo", "i", F.greatest("mx", "mx2").alias("mx"))
-        levels.append(level.persist(StorageLevel.MEMORY_AND_DISK))
+        levels.append(level.persist(StorageLevel.DISK_ONLY))
     for k in range(len(levels) - 1, -1, -1):
         step = 1 << k
         block = levels[k].select("repo", F.col("i").alias("pos"), F.col("mx").alias("block_mx"))
@@ -252,7 +252,7 @@ def enrich_commits_dated(
     exactly once.
     """
     probe = commit_probe(view)
-    tagged = probe.join(_sha_lookup(probe, pushes, retention_s), "seq", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = probe.join(_sha_lookup(probe, pushes, retention_s), "seq", "left").persist(StorageLevel.DISK_ONLY)
     open_ = tagged.where(F.col("push_seq").isNull() & ~F.col("is_web"))
     large = _large_lookup(open_, pushes, retention_s, min_size).select(
         "seq", F.col("p_seq").alias("l_seq"), F.col("push_id").alias("l_id"), F.col("created_at").alias("l_date")
