@@ -154,7 +154,9 @@ def hourly_stats_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_and_stats_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One decode of the feed feeding both outputs: enriched commits, and stats snapshots in the index."""
+    """Backfill form of the end-to-end job: one decode of the feed feeding both outputs,
+    enriched commits and stats snapshots in the index.  The streaming form, with
+    checkpointed restarts, is ``plans.streams.enrich_and_stats_from_feed``."""
     run = fresh_dir(spark, "enrich_and_stats")
     commits, pushes = _decode_once(spark, tables_dir, run)
     enriched = A.enrich_commits(commits, pushes)

@@ -154,3 +154,21 @@ def stream_enrichment_counters(spark: SparkSession, tables_dir: str, trigger: di
         F.coalesce(F.sum("commits_with_push"), F.lit(0)).cast("long").alias("commits_with_push"),
         F.coalesce(F.sum("commits_without_push"), F.lit(0)).cast("long").alias("commits_without_push"),
     )
+
+
+def run_feed_outputs(feed: DataFrame, out: str, trigger: dict | None = None):
+    query = run(feed.writeStream.foreachBatch(FS.feed_outputs_sink(out)), f"{out}/_checkpoint", trigger)
+    if not trigger:
+        SS.flush_snapshots(feed.sparkSession, f"{out}/state/snapshots", f"{out}/index")
+    return query
+
+
+def enrich_and_stats_from_feed(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+    """The attribution entry point end to end: the feed decoded once per micro-batch feeds the
+    mirror, the enriched-commit topic with its counters, and the stats-snapshot index.
+    Returns the enriched commits."""
+    out = fresh_dir(spark, "enrich_and_stats")
+    run_feed_outputs(_feed_stream(spark, tables_dir), out, trigger)
+    return spark.read.parquet(f"{out}/topics/topic=cf_commit").select(
+        "seq", "sha", "repo", "match_rule", "push_id", "push_date", "pushed_from_web"
+    )

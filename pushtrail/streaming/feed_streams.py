@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pushtrail.functions import repo_key
 from pushtrail.operators import feed as FD
+from pushtrail.operators.attribution import minimize_pushes
+from pushtrail.session import checkpoint_root
 from pushtrail.sinks import topics as TP
 from pushtrail.sinks import versioned as V
+from pushtrail.streaming import enrich_stream as ES
+from pushtrail.streaming import stats_streams as SS
 
 
 def mirror_stream(feed: DataFrame) -> DataFrame:
@@ -40,3 +45,28 @@ def volume_sink(table_path: str):
         V.replace_by_key(batch.sparkSession, table_path, batch, ["hour", "route"], version=batch_id)
 
     return sink
+
+
+def feed_outputs_sink(out_dir: str):
+    """foreachBatch sink: decode a feed micro-batch once and feed every output from it.
+
+    The batch is classified and written to the mirror (typed routes, rejects,
+    unrouted) under its batch id; its decoded commits and pushes go to the
+    attribution step (enriched commits and counters) and its decoded commits to
+    the five-minute snapshot step.  Every write is keyed by the batch id, so a
+    replayed batch rewrites the same rows.
+    """
+    enrich = ES.enrich_sink(f"{out_dir}/state/enrich", f"{out_dir}/topics")
+    snapshots = SS.snapshot_batch_sink(f"{out_dir}/state/snapshots", f"{out_dir}/index")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_root(batch.sparkSession)
+        classified = FD.classify(batch).checkpoint()
+        mirror = f"{out_dir}/mirror/batch={batch_id}"
+        TP.mirror_rows(classified).write.mode("overwrite").partitionBy("status", "route").parquet(mirror)
+        commits = FD.decoded_commits(classified).withColumn("repo", repo_key("url"))
+        pushes = FD.decoded_pushes(classified)
+        enrich(ES.tagged_stream(commits, pushes), batch_id)
+        snapshots(commits, batch_id)
+
+    return sink

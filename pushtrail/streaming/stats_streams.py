@@ -146,7 +146,13 @@ def snapshot_aggregate(view: DataFrame, minutes: int = 5) -> DataFrame:
 
 
 def _publish(
-    spark: SparkSession, batch: DataFrame | None, state_dir: str, index_root: str, batch_id: int, flush: bool
+    spark: SparkSession,
+    batch: DataFrame | None,
+    state_dir: str,
+    index_root: str,
+    batch_id: int,
+    flush: bool,
+    additive: bool = False,
 ) -> None:
     """One step of snapshot publishing, a pure function of the state before ``batch_id`` and the batch.
 
@@ -155,13 +161,20 @@ def _publish(
     cumulative snapshots: a running sum, per (hour, extension), seeded with the
     totals already published.  The new pending windows and published totals
     are written as version ``batch_id``, the documents as index batch
-    ``batch_id``; a replay rewrites all three the same way.
+    ``batch_id``; a replay rewrites all three the same way.  Incoming rows
+    replace pending ones with the same key (a running aggregate's full values),
+    or with ``additive`` are added to them (one batch's sums).
     """
     checkpoint_root(spark)
     pending_path, totals_path = f"{state_dir}/pending", f"{state_dir}/totals"
     pending = V.read_before(spark, pending_path, batch_id, SNAPSHOT_STATE)
     totals = V.read_before(spark, totals_path, batch_id, TOTALS_STATE)
-    if batch is not None:
+    if batch is not None and additive:
+        both = pending.unionByName(batch.select(*pending.columns))
+        pending = both.groupBy(*SNAPSHOT_KEYS).agg(
+            F.sum("commits").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS], F.max("seen").alias("seen")
+        ).select(*pending.columns)
+    elif batch is not None:
         incoming = batch.select(*pending.columns)
         cond = None
         for k in SNAPSHOT_KEYS:
@@ -205,6 +218,16 @@ def snapshot_sink(state_dir: str, index_root: str):
     return sink
 
 
+def snapshot_batch_sink(state_dir: str, index_root: str, minutes: int = 5):
+    """A sink step for plain micro-batches of commits (no streaming aggregate in front)."""
+
+    def step(commits: DataFrame, batch_id: int) -> None:
+        sums = snapshot_aggregate(commits, minutes)
+        _publish(commits.sparkSession, sums, state_dir, index_root, batch_id, flush=False, additive=True)
+
+    return step
+
+
 def flush_snapshots(spark: SparkSession, state_dir: str, index_root: str) -> None:
     """At the end of a bounded run, publish the windows still open (no later arrival will close them)."""
     last = V.latest_version(spark, f"{state_dir}/pending")

@@ -17,11 +17,13 @@ from pushtrail.operators import attribution as A
 from pushtrail.operators import feed as FD
 from pushtrail.operators import stats as S
 from pushtrail.operators.stats import commit_view
-from pushtrail.plans.streams import run_mirror, run_snapshots, run_store_stream
+from pushtrail.functions import repo_key
+from pushtrail.plans.streams import run_feed_outputs, run_mirror, run_snapshots, run_store_stream
 from pushtrail.sinks import documents as D
 from pushtrail.sinks import topics as TP
 from pushtrail.sources.tables import ingest_records, read_table, read_table_stream, table_path
 from pushtrail.streaming import enrich_stream as ES
+from pushtrail.streaming import feed_streams as FSS
 from pushtrail.streaming import stats_streams as SS
 from pushtrail.streaming.runner import run
 from tests.oracle import spark_rows
@@ -174,3 +176,27 @@ def test_replayed_enrichment_batch_changes_nothing(spark, source):
     sink(batch, 0)
     again = spark_rows(spark.read.parquet(f"{out}/topic=cf_commit")), spark_rows(spark.read.parquet(f"{out}/counters"))
     assert first == again
+
+
+def test_feed_outputs_resume(spark, source):
+    target = tempfile.mkdtemp(prefix="feed-outputs-")
+    feed = read_table(spark, source, "feed_records")
+    lo, hi = feed.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // CHUNKS + 1
+    parts = [(lo + i * step, lo + (i + 1) * step) for i in range(CHUNKS)]
+    add_chunks(spark, source, target, ["feed_records"], parts[:2])
+    out = tempfile.mkdtemp(prefix="outputs-")
+    stream = lambda: ingest_records(spark, table_path(target, "feed_records"), stream=True, options={"maxFilesPerTrigger": 1})
+    run(stream().writeStream.foreachBatch(FSS.feed_outputs_sink(out)), f"{out}/_checkpoint")
+    add_chunks(spark, source, target, ["feed_records"], parts[2:])
+    run_feed_outputs(stream(), out)
+
+    classified = FD.classify(ingest_records(spark, table_path(source, "feed_records")))
+    commits = FD.decoded_commits(classified).withColumn("repo", repo_key("url"))
+    pushes = FD.decoded_pushes(classified)
+    enriched = spark.read.parquet(f"{out}/topics/topic=cf_commit").drop("batch")
+    assert spark_rows(enriched) == spark_rows(A.enrich_commits(commits, pushes))
+    index = D.read_index(spark, f"{out}/index").select("window_end", "date", "totalCommits", "filesEdited")
+    assert spark_rows(index) == spark_rows(S.stats_snapshots(commits))
+    mirror = spark.read.parquet(f"{out}/mirror").select("seq", "route", "status", "reason")
+    assert spark_rows(mirror) == spark_rows(FD.mirror_status(classified))

@@ -36,3 +36,11 @@ def test_stream_upsert_equals_batch(spark, data_root, folder):
     got = streams.stream_upsert_stats(spark, tables).drop("updated_at")
     want = documents.upsert_stats(spark, tables).drop("updated_at")
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feed_outputs_stream_equals_batch(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    got = streams.enrich_and_stats_from_feed(spark, tables)
+    want = feed.enrich_commits_from_feed(spark, tables)
+    assert spark_rows(got) == spark_rows(want)
