@@ -6,9 +6,9 @@ buckets, or ranges from range partitioning), so a key holding a third of the
 data is spread over many tasks.  Each chunk runs
 the window on its own rows; a small table of what each chunk carries out (its
 total, its last value) gives every chunk what the key's earlier chunks carry
-in, and one join adds it.  Arrival-time chunks are a pure function of the row,
-so both branches agree on them; range-partitioned chunks are kept on disk once
-assigned.
+in, and one join adds it.  The chunk-local result is kept (memory, spilling to
+disk) because both branches read it; range-partitioned chunks are kept on disk
+once assigned, so every evaluation sees the same chunks.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def prefix_scan(
         F.row_number().over(w).alias("_rn"),
         *[F.sum(src).over(running).alias(f"_s_{name}") for name, src in sums.items()],
         *[F.last(src, ignorenulls=True).over(running).alias(f"_l_{name}") for name, src in lasts.items()],
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     carried_out = local.groupBy("_chunk", *keys).agg(
         *[F.max_by(f"_s_{name}", "_rn").alias(f"_t_{name}") for name in sums],
         *[F.max_by(f"_l_{name}", "_rn").alias(f"_z_{name}") for name in lasts],
