@@ -13,7 +13,7 @@ from importlib import resources
 _GROUPS = ("stats", "attribution", "feed", "analytics", "documents", "streams")
 
 
-def reference_sql(name: str) -> str | None:
+def job_sql(name: str) -> str | None:
     """The SQL statement of a job, or None when its result has no SQL form.
 
     A stream's statement is that of the batch job its final output equals.
@@ -28,7 +28,7 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_job_sql() -> dict[str, str]:
     from pushtrail.plans.streams import BATCH_EQUIVALENT
 
     out: dict[str, str] = {}

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pushtrail.plans import documents as docs
-from pushtrail.plans import reference_sql
+from pushtrail.plans import job_sql
 from pushtrail.plans import stats
 from tests.oracle import assert_same, duck
 
@@ -16,17 +16,17 @@ from tests.oracle import assert_same, duck
 def test_upsert_matches_sql(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     df = docs.upsert_stats(spark, tables).drop("updated_at")
-    assert_same(df, duck(tables), reference_sql("upserted_store_documents"))
+    assert_same(df, duck(tables), job_sql("upserted_store_documents"))
 
 
 @pytest.mark.parametrize("name", ["rebuild_store_from_index", "reconcile_index_and_store"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_index_jobs_match_sql(spark, data_root, name, folder):
     tables = os.path.join(data_root, folder)
-    assert_same(getattr(docs, name)(spark, tables), duck(tables), reference_sql(name))
+    assert_same(getattr(docs, name)(spark, tables), duck(tables), job_sql(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_merge_matches_sql(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
-    assert_same(stats.merge_stats(spark, tables), duck(tables), reference_sql("merge_stats"))
+    assert_same(stats.merge_stats(spark, tables), duck(tables), job_sql("merge_stats"))

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from pushtrail.plans import analytics, attribution, documents, reference_sql, stats
+from pushtrail.plans import analytics, attribution, documents, job_sql, stats
 from tests.oracle import duck, norm
 
 
@@ -27,7 +27,7 @@ def test_distinct_committer_estimates(spark, tables):
 
 def test_heavy_repositories(spark, tables):
     con = duck(tables)
-    counts = dict(con.sql(reference_sql("commit_repo_key")).aggregate("repo, count(*)").filter("repo IS NOT NULL").fetchall())
+    counts = dict(con.sql(job_sql("commit_repo_key")).aggregate("repo, count(*)").filter("repo IS NOT NULL").fetchall())
     n = sum(counts.values())
     got = {r["repo"]: r["est_commits"] for r in analytics.approx_top_repositories(spark, tables).collect()}
     for repo, c in counts.items():
@@ -41,7 +41,7 @@ def test_heavy_repositories(spark, tables):
 
 def test_lag_quantiles(spark, tables):
     con = duck(tables)
-    sql = reference_sql("enrich_commits").replace(
+    sql = job_sql("enrich_commits").replace(
         "SELECT seq, sha, repo, match_rule, push_id, push_date, pushed_from_web FROM enriched",
         "SELECT repo, (epoch(push_date) - epoch(cdate))::BIGINT AS lag FROM enriched WHERE match_rule = 'sha'",
     )
@@ -63,7 +63,7 @@ def test_lag_quantiles(spark, tables):
 
 def test_fork_families_brute_force(spark, tables):
     con = duck(tables)
-    pairs = con.sql(reference_sql("commit_repo_key")).set_alias("k").join(
+    pairs = con.sql(job_sql("commit_repo_key")).set_alias("k").join(
         con.sql("SELECT seq, sha FROM commits").set_alias("c"), "k.seq = c.seq"
     ).filter("repo IS NOT NULL").select("sha, repo").distinct().fetchall()
     parent: dict[str, str] = {}

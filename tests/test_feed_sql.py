@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pushtrail.plans import feed as jobs
-from pushtrail.plans import reference_sql
+from pushtrail.plans import job_sql
 from tests.oracle import assert_same, duck
 
 NAMES = [
@@ -37,7 +37,7 @@ JSON_TEXT = {"decode_events"}
 def test_matches_sql(spark, data_root, name, folder):
     tables = os.path.join(data_root, folder)
     df = getattr(jobs, name)(spark, tables)
-    sql = reference_sql(name)
+    sql = job_sql(name)
     if name in JSON_TEXT:
         df = df.drop("payload")
         sql = f"SELECT * EXCLUDE (payload) FROM ({sql})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pushtrail.plans import reference_sql
+from pushtrail.plans import job_sql
 from pushtrail.plans import stats as jobs
 from tests.oracle import assert_same, duck
 
@@ -28,7 +28,7 @@ def test_matches_sql(spark, data_root, name, folder):
     import os
 
     tables = os.path.join(data_root, folder)
-    assert_same(getattr(jobs, name)(spark, tables), duck(tables), reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, tables), duck(tables), job_sql(name))
 
 
 @pytest.mark.parametrize("name", ["running_commit_stats", "stats_snapshots", "merge_stats"])
@@ -37,4 +37,4 @@ def test_cumulative_matches_sql(spark, data_root, name, folder):
     import os
 
     tables = os.path.join(data_root, folder)
-    assert_same(getattr(jobs, name)(spark, tables), duck(tables), reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, tables), duck(tables), job_sql(name))
