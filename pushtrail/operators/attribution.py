@@ -171,33 +171,44 @@ def _large_lookup(commits: DataFrame, pushes: DataFrame, retention_s: int, min_s
     c = commits.where(F.col("repo").isNotNull() & F.col("committer_date").isNotNull()).select(
         "seq", "repo", _micros("arrival_ts").alias("t"), _micros("committer_date").alias("d")
     )
-    probes = (
-        lp.select("repo", "t", "k", F.concat(F.lit("p"), F.col("k").cast("string")).alias("probe_id"))
-        .unionByName(c.select("repo", "t", F.col("seq").alias("k"), F.concat(F.lit("h"), F.col("seq").cast("string")).alias("probe_id")))
-        .unionByName(
-            c.select(
-                "repo",
-                (F.col("t") - F.lit(width)).alias("t"),
-                F.lit(big).alias("k"),
-                F.concat(F.lit("l"), F.col("seq").cast("string")).alias("probe_id"),
-            )
-        )
-    )
-    counts = count_before(lp.select("repo", "t", "k"), probes).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = lp.select("repo", "t", "k")
     tag = F.substring("probe_id", 1, 1)
     ident = F.substring("probe_id", 2, 40).cast("long")
+    # Pushes only: each large push's index, and the index of the first push of its
+    # repository that arrived less than a retention before it.  A commit's range
+    # ends at some push and spans at most one retention, so the widest trailing
+    # window bounds every commit's range; the level count needs no commit.
+    push_probes = lp.select("repo", "t", "k", F.concat(F.lit("p"), F.col("k").cast("string")).alias("probe_id")).unionByName(
+        lp.select(
+            "repo", (F.col("t") - F.lit(width)).alias("t"), F.lit(big).alias("k"),
+            F.concat(F.lit("w"), F.col("k").cast("string")).alias("probe_id"),
+        )
+    )
+    pcounts = count_before(counted, push_probes).persist(StorageLevel.MEMORY_AND_DISK)
     ranked = (
-        counts.where(tag == "p")
+        pcounts.where(tag == "p")
         .select(ident.alias("k"), (F.col("n") - 1).alias("i"))
         .join(lp, "k")
         .select("repo", "i", F.col("k").alias("p_seq"), "push_id", "created_at", _micros("created_at").alias("mx"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    trailing = pcounts.where(tag == "w").select(ident.alias("p_seq"), F.col("n").alias("lo"))
+    widest = ranked.join(trailing, "p_seq").agg(F.max(F.col("i") - F.col("lo") + 1)).first()[0]
+    commit_probes = c.select(
+        "repo", "t", F.col("seq").alias("k"), F.concat(F.lit("h"), F.col("seq").cast("string")).alias("probe_id")
+    ).unionByName(
+        c.select(
+            "repo",
+            (F.col("t") - F.lit(width)).alias("t"),
+            F.lit(big).alias("k"),
+            F.concat(F.lit("l"), F.col("seq").cast("string")).alias("probe_id"),
+        )
     )
-    bounds = counts.where(tag != "p").groupBy(ident.alias("seq")).agg(
+    counts = count_before(counted, commit_probes)
+    bounds = counts.groupBy(ident.alias("seq")).agg(
         F.max(F.when(tag == "h", F.col("n") - 1)).alias("hi"), F.max(F.when(tag == "l", F.col("n"))).alias("lo")
     )
     cur = c.join(bounds, "seq").where(F.col("lo") <= F.col("hi")).select("seq", "repo", "d", "hi", F.col("lo").alias("pos"))
-    cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
-    widest = cur.agg(F.max(F.col("hi") - F.col("pos") + 1)).first()[0]
     if widest is None:
         return c.select("seq", F.lit(None).cast("long").alias("p_seq"), F.lit(None).cast("long").alias("push_id"),
                         F.lit(None).cast("timestamp").alias("created_at")).where(F.lit(False))
