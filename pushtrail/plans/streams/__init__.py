@@ -1,6 +1,7 @@
 """Streaming jobs: each reads its tables as streams, runs until the available input is processed,
 and returns what it wrote.  Output, state and checkpoints live in a fresh folder below the
-shared checkpoint folder; ``trigger`` turns any of them into a continuous query.
+shared checkpoint folder.  The ``run_*`` helpers start the same queries with any trigger and
+return the running query, for continuous use.
 """
 
 from __future__ import annotations
@@ -54,30 +55,29 @@ def run_mirror(feed: DataFrame, out: str, trigger: dict | None = None):
     )
 
 
-def stream_mirror_feed(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_mirror_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mirror the feed continuously into typed tables, rejects and unrouted records."""
     out = fresh_dir(spark, "stream_mirror")
-    run_mirror(_feed_stream(spark, tables_dir), out, trigger)
+    run_mirror(_feed_stream(spark, tables_dir), out)
     return TP.read_mirror(spark, f"{out}/mirror").select("seq", "route", "status", "reason")
 
 
-def stream_dead_letters(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine rejected feed records as they arrive, once each."""
     out = fresh_dir(spark, "stream_dead_letters")
     run(
         FS.dead_letter_stream(_feed_stream(spark, tables_dir)).writeStream.format("parquet").outputMode("append"),
         f"{out}/_checkpoint",
-        trigger,
         path=f"{out}/dead_letters",
     )
     return spark.read.parquet(f"{out}/dead_letters")
 
 
-def stream_feed_volume(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_feed_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed volume per arrival hour and route, updated with each micro-batch."""
     out = fresh_dir(spark, "stream_feed_volume")
     agg = FS.volume_stream(_feed_stream(spark, tables_dir))
-    run(agg.writeStream.outputMode("update").foreachBatch(FS.volume_sink(f"{out}/volume")), f"{out}/_checkpoint", trigger)
+    run(agg.writeStream.outputMode("update").foreachBatch(FS.volume_sink(f"{out}/volume")), f"{out}/_checkpoint")
     return V.read_latest(spark, f"{out}/volume").select("hour", "route", "records", "decoded", "rejected")
 
 
@@ -87,10 +87,10 @@ def run_store_stream(view: DataFrame, out: str, trigger: dict | None = None):
     return run(agg.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint", trigger)
 
 
-def stream_hourly_stats(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly stats kept current from the commit stream; touched hours republished whole."""
     out = fresh_dir(spark, "stream_hourly_stats")
-    run_store_stream(_commit_stream(spark, tables_dir), out, trigger)
+    run_store_stream(_commit_stream(spark, tables_dir), out)
     store = D.read_store(spark, f"{out}/store")
     SS.processed_total(spark, f"{out}/flat").write.mode("overwrite").parquet(f"{out}/counters")
     return store.select(
@@ -98,19 +98,19 @@ def stream_hourly_stats(spark: SparkSession, tables_dir: str, trigger: dict | No
     )
 
 
-def stream_upsert_stats(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stats store, starting from the stored documents, upserted after every micro-batch."""
     out = fresh_dir(spark, "stream_upsert_stats")
     D.init_store(read_table(spark, tables_dir, "stats_store"), f"{out}/store")
-    run_store_stream(_commit_stream(spark, tables_dir), out, trigger)
+    run_store_stream(_commit_stream(spark, tables_dir), out)
     return D.read_store(spark, f"{out}/store")
 
 
-def stream_running_commit_stats(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_running_commit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hour's cumulative stats emitted after every arriving commit."""
     out = fresh_dir(spark, "stream_running_stats")
     sink = SS.running_sink(f"{out}/state", f"{out}/running")
-    run(_commit_stream(spark, tables_dir).writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    run(_commit_stream(spark, tables_dir).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/running").select("seq", *S_COLUMNS)
 
 
@@ -122,10 +122,10 @@ def run_snapshots(view: DataFrame, out: str, trigger: dict | None = None):
     return query
 
 
-def publish_stats_snapshots(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def publish_stats_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every five minutes of arrival time, each touched hour's cumulative stats appended to the index."""
     out = fresh_dir(spark, "publish_snapshots")
-    run_snapshots(_commit_stream(spark, tables_dir), out, trigger)
+    run_snapshots(_commit_stream(spark, tables_dir), out)
     return D.read_index(spark, f"{out}/index").select("window_end", "date", "totalCommits", "filesEdited")
 
 
@@ -137,19 +137,19 @@ def _enrich(spark: SparkSession, tables_dir: str, out: str, trigger: dict | None
     return run(stream.writeStream.foreachBatch(ES.enrich_sink(f"{out}/state", out)), f"{out}/_checkpoint", trigger)
 
 
-def stream_enrich_commits(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_enrich_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits attributed to pushes from two streams, each commit answered once on arrival."""
     out = fresh_dir(spark, "stream_enrich")
-    _enrich(spark, tables_dir, out, trigger)
+    _enrich(spark, tables_dir, out)
     return spark.read.parquet(f"{out}/topic=cf_commit").select(
         "seq", "sha", "repo", "match_rule", "push_id", "push_date", "pushed_from_web"
     )
 
 
-def stream_enrichment_counters(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_enrichment_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribution counters summed over all micro-batches of the enrichment stream."""
     out = fresh_dir(spark, "stream_enrich")
-    _enrich(spark, tables_dir, out, trigger)
+    _enrich(spark, tables_dir, out)
     return spark.read.parquet(f"{out}/counters").agg(
         F.coalesce(F.sum("commits_with_push"), F.lit(0)).cast("long").alias("commits_with_push"),
         F.coalesce(F.sum("commits_without_push"), F.lit(0)).cast("long").alias("commits_without_push"),
@@ -163,12 +163,12 @@ def run_feed_outputs(feed: DataFrame, out: str, trigger: dict | None = None):
     return query
 
 
-def enrich_and_stats_from_feed(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def enrich_and_stats_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The attribution entry point end to end: the feed decoded once per micro-batch feeds the
     mirror, the enriched-commit topic with its counters, and the stats-snapshot index.
     Returns the enriched commits."""
     out = fresh_dir(spark, "enrich_and_stats")
-    run_feed_outputs(_feed_stream(spark, tables_dir), out, trigger)
+    run_feed_outputs(_feed_stream(spark, tables_dir), out)
     return spark.read.parquet(f"{out}/topics/topic=cf_commit").select(
         "seq", "sha", "repo", "match_rule", "push_id", "push_date", "pushed_from_web"
     )
