@@ -39,7 +39,7 @@ RETENTION_SECONDS = 3600
 LARGE_PUSH_MIN = 20  # a push is large when it declares more than this many commits
 _US = 1_000_000
 _MAX_LONG = 2**63 - 1
-CHUNK_US = 60 * _US  # ordered scans are cut into one-minute arrival chunks
+CHUNK_US = _US  # ordered scans are cut into one-second arrival chunks
 
 
 def minimize_pushes(pushes: DataFrame) -> DataFrame:

@@ -249,7 +249,7 @@ def to_documents(stats: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str, chunk_us: int = 60_000_000) -> DataFrame:
+def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str, chunk_us: int = 1_000_000) -> DataFrame:
     """Cumulative stats of each hour at chosen points of an order column ``at``.
 
     ``points``: ``(date, at, commits, arrival)``, one row per snapshot point with
