@@ -47,3 +47,18 @@ def test_index_honours_caller_options(spark, data_root):
         assert json.loads(row["doc"])["date"].endswith(":00:00Z")
     D.append_documents(docs, root, batch_id=7, index_name="stats_archive", fmt="json", options={"compression": "gzip"})
     assert D.read_index(spark, root, "stats_archive", fmt="json").count() == docs.count()
+
+
+def test_failed_index_write_is_recorded(spark, data_root):
+    import pytest
+
+    tables = os.path.join(data_root, "sf0.001")
+    docs = S.to_documents(S.hourly_commit_stats(commit_view(read_table(spark, tables, "commits"))))
+    root = tempfile.mkdtemp(prefix="index-fail-")
+    # An unknown writer format makes every attempt fail; its cause is not worth a retry.
+    with pytest.raises(Exception):
+        D.append_documents(docs, root, batch_id=3, fmt="no_such_format", results_path=f"{root}/_write_results")
+    failures = spark.read.parquet(f"{root}/_write_results")
+    assert failures.count() == docs.count()
+    assert failures.select("attempt").distinct().collect()[0][0] == 1
+    assert all(len(r["causes"]) > 0 for r in failures.select("causes").collect())
