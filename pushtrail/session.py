@@ -52,20 +52,18 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    It is read from the session.  A session without one gets a fresh local folder
-    only when Spark runs in local mode; on a cluster that would be machine-local,
-    so the setting is required there.
+    It is the session's ``spark.checkpoint.dir``, else the folder given to
+    ``setCheckpointDir``.  Without either, a session in local mode gets a fresh local
+    folder; on a cluster that would be machine-local, so the setting is required there.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-        return root.removeprefix("file:")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="pushtrail-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="pushtrail-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
