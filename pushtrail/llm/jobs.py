@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtrail.llm import mixing, sharding, token_packing
+from pushtrail.llm import mixing, secrets, sharding, token_packing, toxicity
 from pushtrail.session import fresh_dir
 from pushtrail.sources.tables import read_table
 
@@ -34,3 +34,40 @@ def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-ids")
     token_packing.write_packed(read_table(spark, tables_dir, "documents"), path, tokenizer_json, end_id=0)
     return token_packing.read_packed(spark, path, with_ids=False)
+
+
+def secret_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in all documents, and which of them look live rather than copied from an example.
+
+    The source of a document stands for the owner, its source and language for the repository.
+    """
+    found = secrets.find_secrets(
+        read_table(spark, tables_dir, "documents"), owner="source", repository="concat_ws('/', source, lang)"
+    )
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    live = F.transform(
+        F.filter("spans", lambda s: s["live"]),
+        lambda s: F.struct(s["start"].alias("start"), F.lit(9).alias("kind_no"), F.lit(secrets.LIVE).alias("kind"), s["end"].alias("end")),
+    )
+    base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["kind"].alias("kind"), s["end"].alias("end")))
+    return found.select(
+        "doc_id", of_kind("assign").alias("n_assign"), of_kind("access").alias("n_access"), of_kind("hex").alias("n_hex"),
+        F.sha2(listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.array_sort(F.array_union(base, live))).alias("spans"),
+        F.size(live).cast("long").alias("n_live"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents; the fifth whose id's checksum is divisible by 5 is held out from training."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score()(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
