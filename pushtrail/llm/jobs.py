@@ -7,11 +7,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtrail.llm import mixing, secrets, sharding, token_packing, toxicity
+from pushtrail.llm import mixing, outliers, secrets, sharding, token_packing, toxicity
 from pushtrail.session import fresh_dir
 from pushtrail.sources.tables import read_table
 
 
+#: Documents below so many words, or with more than this share of repeated words, fail before any comparison.
+LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
+
+
+def judged_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The quality rules: fixed limits on length and repetition, then distance from what is usual."""
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    judged = outliers.judge_documents(docs, carry).withColumn("base_failed", failed)
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("outlier"))
+
+
+def quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of all documents and whether each is kept, rejected by a limit or an outlier of its kind."""
+    judged = judged_documents(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
+    return judged.select(
+        "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a curriculum over all documents takes of each, and at which points of the run."""
     plan = mixing.plan_curriculum(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
