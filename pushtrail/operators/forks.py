@@ -3,18 +3,15 @@
 Two repositories are linked when both hold a commit with the same SHA.  Links
 are built as stars (every repository of a SHA to the smallest one), never as
 all pairs, so a SHA shared by many forks costs one edge per fork.  Families are
-the connected components of that graph, found by iterated minimum-label
-propagation with pointer jumping; each round's labels are checkpointed to the
-shared checkpoint folder, so the lineage stays one round deep.
+the connected components of that graph.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.session import checkpoint_root
+from pushtrail.operators.components import connected_components
 
 
 def repos_by_sha(view: DataFrame) -> DataFrame:
@@ -29,53 +26,14 @@ def fork_shared_commits(view: DataFrame) -> DataFrame:
 
 
 def star_edges(view: DataFrame) -> DataFrame:
-    """Undirected links as (a, b): each repository of a shared SHA to the SHA's smallest repository."""
+    """Links as (a, b): each repository of a shared SHA to the SHA's smallest repository."""
     pairs = repos_by_sha(view)
     hub = pairs.groupBy("sha").agg(F.min("repo").alias("hub"))
-    e = pairs.join(hub, "sha").where(F.col("repo") != F.col("hub")).select(F.col("repo").alias("a"), F.col("hub").alias("b"))
-    e = e.distinct()
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
-def connected_families(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, family) for every node of an undirected edge list; family is the smallest node reachable.
-
-    Each round takes the smallest label among a node's neighbours (checkpointed,
-    so every round plans from a flat input), then jumps each node to the label
-    of its label and counts the nodes whose label changed; rounds stop when none
-    did.  Pointer jumping makes long chains converge in logarithmically many
-    rounds.
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col("a").alias("e_a"), F.col("b").alias("e_b")).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = edges.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("node"), F.least("a", "m").alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        via_edges = e.join(labels, e["e_b"] == labels["node"]).select(
-            F.col("e_a").alias("node"), "label", F.lit(None).cast("string").alias("old")
-        )
-        merged = (
-            labels.select("node", "label", F.col("label").alias("old"))
-            .unionByName(via_edges)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
-            .checkpoint()
-        )
-        parent = merged.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        hop = merged.join(parent, merged["label"] == parent["p_node"], "left").select(
-            "node", F.least("label", F.coalesce("p_label", "label")).alias("label"), "old"
-        ).checkpoint()
-        labels = hop.select("node", "label")
-        if hop.where(F.col("label") != F.col("old")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"fork families did not converge in {max_rounds} rounds")
-    e.unpersist()
-    return labels.select(F.col("node").alias("repo"), F.col("label").alias("family"))
+    return pairs.join(hub, "sha").where("repo <> hub").select(F.col("repo").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 def fork_families(view: DataFrame) -> DataFrame:
     """Repositories in a fork family of at least two, with the family's smallest repository."""
-    return connected_families(star_edges(view))
+    return connected_components(star_edges(view)).select(
+        F.col("node").alias("repo"), F.col("component").alias("family")
+    )
