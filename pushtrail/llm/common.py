@@ -1,4 +1,4 @@
-"""What the operators share: written intermediates, running totals and joins that a hot key cannot overload."""
+"""What the operators share: written intermediates and running totals that a hot key cannot overload."""
 
 from __future__ import annotations
 
@@ -13,9 +13,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one task numbers or sums at a time.
 CHUNK_ROWS = 5_000
 
-#: A table of so many groups, each a small row, may be broadcast.
-BROADCAST_GROUPS = 50_000
-
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
@@ -65,24 +62,3 @@ def running_total(df: DataFrame, groups: list[str], order: list[str], value: Col
         .withColumn(name, F.col("_before") + F.col("_inside"))
         .select(*df.columns, name)
     )
-
-
-def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, size: str, total: int, few: bool = False
-) -> DataFrame:
-    """Join rows with one row per group, however many rows a group has.
-
-    ``few`` says that the groups were counted and number BROADCAST_GROUPS at most: then
-    all are broadcast.  Otherwise only large ones are.
-
-    ``size`` is the column of ``groups`` that counts a group's rows among ``total``.
-    Fewer than 1,000 groups can hold over a thousandth of all rows each, so these
-    are broadcast and their rows are not shuffled; all other groups are too small to
-    overload a task of the shuffled join.  ``key`` must not be null.
-    """
-    if few:
-        return rows.join(F.broadcast(groups), key)
-    hot = F.col(size) > F.lit(total / 1000)
-    large = F.broadcast(groups.where(hot))
-    small = rows.join(F.broadcast(groups.where(hot).select(key)), key, "left_anti").join(groups.where(~hot), key)
-    return rows.join(large, key).unionByName(small)

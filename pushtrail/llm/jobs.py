@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtrail.llm import mixing, outliers, secrets, sharding, token_packing, toxicity
+from pushtrail.llm import mixing, near_duplicates, outliers, secrets, sharding, token_packing, toxicity
 from pushtrail.session import fresh_dir
 from pushtrail.sources.tables import read_table
 
@@ -90,3 +90,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score()(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents with nearly the same text, over all documents."""
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")

@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import BROADCAST_GROUPS, join_groups, written
+from pushtrail.llm.common import written
 from pushtrail.llm.text_statistics import COUNTS, text_counts
+from pushtrail.operators.joins import BROADCAST_GROUPS, join_groups
 
 #: A statistic: log of the mean word length; symbols, repeated words and duplicate lines as shares.
 DIMENSIONS = 4

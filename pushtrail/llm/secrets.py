@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import join_groups, written
+from pushtrail.llm.common import written
+from pushtrail.operators.joins import join_groups
 
 #: Kinds of candidates in the order of their listing: pattern, group of the secret, its least length.
 KINDS = {

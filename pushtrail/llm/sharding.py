@@ -14,7 +14,8 @@ from bisect import bisect_left, insort
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import join_groups, running_total, written
+from pushtrail.llm.common import running_total, written
+from pushtrail.operators.joins import join_groups
 
 #: Sizes are rounded up to so many significant bits: a class is exact or within 1 / 2048.
 SIZE_BITS = 11
