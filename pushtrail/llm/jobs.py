@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtrail.llm import mixing, near_duplicates, outliers, secrets, sharding, token_packing, toxicity
+from pushtrail.llm import decontamination, mixing, near_duplicates, outliers, secrets, sharding, token_packing, toxicity
 from pushtrail.session import fresh_dir
 from pushtrail.sources.tables import read_table
 
@@ -96,3 +96,11 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     """Classes of documents with nearly the same text, over all documents."""
     classes = near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
     return classes.select("doc_id", "class_id", "class_size")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark questions in any document, with their values kept or replaced throughout."""
+    found = decontamination.find_contamination(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+    return found.where("consistent").select("doc_id", "item_id", "share", "changed")
