@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtrail.llm import decontamination, mixing, near_duplicates, outliers, secrets, sharding, token_packing, toxicity
+from pushtrail.llm import decontamination, mixing, near_duplicates, outliers, secrets, sharding, surrogates, token_packing, toxicity
 from pushtrail.session import fresh_dir
 from pushtrail.sources.tables import read_table
 
@@ -104,3 +104,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     )
     return found.where("consistent").select("doc_id", "item_id", "share", "changed")
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
+    """All documents with surrogates in place of personal data.
+
+    Whoever knows the key can undo the replacement, so data to be published needs a secret one.
+    """
+    replaced = surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key)
+    return replaced.select("doc_id", "text", "entities")
