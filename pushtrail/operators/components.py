@@ -5,24 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.operators.joins import BROADCAST_GROUPS, join_groups
+from pushtrail.operators.joins import join_groups
 from pushtrail.session import fresh_dir
 
+#: With so few links, the least neighbour of every node is broadcast.
+BROADCAST_LINKS = 500_000
 
-def _stored(df: DataFrame) -> tuple[DataFrame, int]:
-    path = fresh_dir(df.sparkSession, "components")
-    df.write.parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored, stored.count()
 
-
-def _to_least(links: DataFrame) -> DataFrame:
-    """Link each node's neighbours in ``links`` (node, other) to the least of them and the node."""
-    least, nodes = _stored(
-        links.groupBy("node").agg(F.min("other").alias("least"), F.count(F.lit(1)).alias("degree"))
-    )
+def _to_least(links: DataFrame, count: int) -> DataFrame:
+    """Add to each of the ``count`` links (node, other) the least of the node and its others."""
+    least = links.groupBy("node").agg(F.min("other").alias("least"), F.count(F.lit(1)).alias("degree"))
     least = least.withColumn("least", F.least("node", "least"))
-    return join_groups(links, least, "node", "degree", links.count(), nodes <= BROADCAST_GROUPS)
+    return join_groups(links, least, "node", "degree", count, count <= BROADCAST_LINKS)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,34 +25,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node links its greater
     neighbours to the least node it knows, then every node links its smaller ones to
     it.  Both keep components whole, and a chain shrinks by a constant factor each
-    time, so the number of steps grows with the logarithm of the longest chain.  Nodes
-    whose only link is to themselves are components of one.
+    time, so the number of steps grows with the logarithm of the longest chain.  A link
+    from a node to itself, as every node without others needs, makes a component of one.
     """
-    alone = links.where("a = b").select(F.col("a").alias("node")).distinct()
-    edges, count = _stored(
-        links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
-    )
-    before = None
-    while count:
-        both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        large = _to_least(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        edges, _ = _stored(large.distinct())
-        small = _to_least(edges)
-        edges, count = _stored(
-            small.where("other <> least").select(F.col("other").alias("node"), F.col("least").alias("other"))
-            .unionByName(small.select("node", F.col("least").alias("other")))
-            .distinct()
-        )
-        # A forest of stars has as many links as nodes with a smaller neighbour, and no centre among those.
-        state = edges.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))
-        ).first()
+    spark, before = links.sparkSession, None
+    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
+    while True:
+        path = fresh_dir(spark, "components")
+        edges.write.parquet(path)
+        edges = spark.read.schema(edges.schema).parquet(path)
+        count, state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-    stars = edges.select("node", F.col("other").alias("component"))
-    centres = stars.select(F.col("component").alias("node"), "component").distinct()
-    found = stars.unionByName(centres)
-    return found.unionByName(
-        alone.join(found, "node", "left_anti").select("node", F.col("node").alias("component"))
+        both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        large = _to_least(both, 2 * count).where("other >= node").select(
+            F.col("other").alias("node"), F.col("least").alias("other")
+        )
+        small = _to_least(large, 2 * count)
+        edges = (
+            small.select(F.explode(F.array("node", "other")).alias("node"), F.col("least").alias("other")).distinct()
+        )
+    return edges.where("node > other").select("node", F.col("other").alias("component")).unionByName(
+        edges.groupBy(F.col("other").alias("node")).agg(F.first("other").alias("component"))
     )
