@@ -9,7 +9,7 @@ Jaccard similarity.  Since few darts are thrown per coordinate, however long the
 signing costs little more than reading the shingles.
 
 Coordinates are joined into bands.  Texts that share a band are compared exactly, but
-never all with all: each is compared with one leader of its band, texts that match
+never all with all: each is compared with a few leaders of its band, texts that match
 become one class, and only bands that still hold several classes elect new leaders.
 """
 
@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Texts of similarity 0.8 share a band with probability 0.999, texts of similarity 0.3 with 0.02.
 BANDS, ROWS = 24, 6
+#: Texts of a band with which all others of it are compared in one turn.
+LEADERS = 4
 #: Shingles signed in one numpy step, over as many documents as that takes.
 STEP_SHINGLES = 200_000
 #: Height of the first layer of ranks; each further layer doubles the height so far.
@@ -171,7 +173,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         .join(leaders, ["b", "share"])
         .withColumn("both", F.size(F.array_intersect("a_set", "b_set")))
         .where(F.col("both") >= similarity * (F.size("a_set") + F.size("b_set") - F.col("both")) - 1e-9)
-        .select("a", "b")
+        .select(pairs.columns)
     )
 
 
@@ -187,32 +189,29 @@ def _classes(signed: DataFrame, similarity: float) -> DataFrame:
     total = crowded.count()
     # Copies of a text in several files were signed once in each.
     sets = written(signed.join(keys, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles")), "shingle-sets")
-    classes, compared, turn = keys.withColumn("class", F.col("key")), None, 0
+    classes, turn = keys.withColumn("class", F.col("key")), 0
     while True:
-        placed = crowded.join(classes, "key")
-        order = F.xxhash64("key", F.lit(turn)) if turn else F.col("key")
+        placed = crowded.join(classes, "key") if turn else crowded.withColumn("class", F.col("key"))
+        # The least text leads at first, so that copies meet in many bands; later leaders are drawn anew.
+        orders = [F.xxhash64("key", F.lit(turn * LEADERS + k)) for k in range(LEADERS)] if turn else [F.col("key")]
+        leaders = [F.min(F.struct(order.alias("order"), F.col("key"), F.col("class"))) for order in orders]
         bands = placed.groupBy("band").agg(
             F.min("class").alias("first"), F.max("class").alias("last"), F.count(F.lit(1)).alias("size"),
-            F.min(F.struct(order.alias("order"), F.col("key"), F.col("class"))).alias("leader"),
+            F.array_distinct(F.transform(F.array(*leaders), lambda x: F.struct(x["key"].alias("b"), x["class"].alias("class_b")))).alias("leaders"),
         )
         pairs = (
             join_groups(placed, bands.where("first <> last"), "band", "size", total)
-            .where(F.col("class") != F.col("leader.class"))
-            .select(F.col("key").alias("a"), F.col("leader.key").alias("b"))
+            .select(F.col("key").alias("a"), F.col("class").alias("class_a"), F.inline("leaders"))
+            .where("class_a <> class_b")
         )
-        if turn:
-            pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti")
-        else:  # Most copies meet their class at the least leader; the others follow in the next turns.
-            pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
-        pairs = written(pairs, "compared-pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
+        # One leader each at first: most copies find their class there, and the rest follow in the next turns.
+        least = pairs.groupBy("a", "class_a").agg(F.min(F.struct("b", "class_b")).alias("least"))
+        pairs = written(pairs.distinct() if turn else least.select("a", "class_a", "least.*"), "compared-pairs")
         links = written(_similar(pairs, sets, similarity), "similar-pairs")
         if turn and links.isEmpty():
             return classes
-        of_a, of_b = (classes.select(F.col("key").alias(k), F.col("class").alias(f"class_{k}")) for k in "ab")
-        merged = connected_components(
-            links.join(of_a, "a").join(of_b, "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
-        ).select(F.col("node").alias("class"), "component")
+        merged = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
+        merged = merged.withColumnsRenamed({"node": "class"})
         classes = written(
             classes.join(merged, "class", "left").select("key", F.coalesce("component", "class").alias("class")), "text-classes"
         )
