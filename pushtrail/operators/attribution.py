@@ -27,7 +27,6 @@ runs only for commits the first two rules left open.  Ordered scans use
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,13 +183,13 @@ def _large_lookup(commits: DataFrame, pushes: DataFrame, retention_s: int, min_s
             F.concat(F.lit("w"), F.col("k").cast("string")).alias("probe_id"),
         )
     )
-    pcounts = count_before(counted, push_probes).persist(StorageLevel.MEMORY_AND_DISK)
+    pcounts = count_before(counted, push_probes).checkpoint()
     ranked = (
         pcounts.where(tag == "p")
         .select(ident.alias("k"), (F.col("n") - 1).alias("i"))
         .join(lp, "k")
         .select("repo", "i", F.col("k").alias("p_seq"), "push_id", "created_at", _micros("created_at").alias("mx"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     trailing = pcounts.where(tag == "w").select(ident.alias("p_seq"), F.col("n").alias("lo"))
     widest = ranked.join(trailing, "p_seq").agg(F.max(F.col("i") - F.col("lo") + 1)).first()[0]
@@ -218,7 +217,7 @@ def _large_lookup(commits: DataFrame, pushes: DataFrame, retention_s: int, min_s
         prev = levels[-1]
         nxt = prev.select("repo", (F.col("i") - half).alias("i"), F.col("mx").alias("mx2"))
         level = prev.join(nxt, ["repo", "i"]).select("repo", "i", F.greatest("mx", "mx2").alias("mx"))
-        levels.append(level.persist(StorageLevel.MEMORY_AND_DISK))
+        levels.append(level.checkpoint())
     for k in range(len(levels) - 1, -1, -1):
         step = 1 << k
         block = levels[k].select("repo", F.col("i").alias("pos"), F.col("mx").alias("block_mx"))
@@ -262,8 +261,9 @@ def enrich_commits_dated(
     and a single projection applies the cascade, so each commit row leaves
     exactly once.
     """
+    checkpoint_root(view.sparkSession)
     probe = commit_probe(view)
-    tagged = probe.join(_sha_lookup(probe, pushes, retention_s), "seq", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = probe.join(_sha_lookup(probe, pushes, retention_s), "seq", "left").checkpoint()
     open_ = tagged.where(F.col("push_seq").isNull() & ~F.col("is_web"))
     large = _large_lookup(open_, pushes, retention_s, min_size).select(
         "seq", F.col("p_seq").alias("l_seq"), F.col("push_id").alias("l_id"), F.col("created_at").alias("l_date")

@@ -138,13 +138,17 @@ def classify(feed: DataFrame) -> DataFrame:
     """Every record with its route, status ('decoded', 'rejected', 'unrouted') and reject reason.
 
     Keeps the parsed body (``v``) for the decoders.  ``reason`` is 'empty' for a
-    null or blank body, 'malformed' when the body is not a JSON object, and
-    'invalid' when a required member of the route is missing or mistyped.
+    null or blank body, 'malformed' when the body is not one JSON object with
+    different member names and nothing after it, and 'invalid' when a required member of the route is missing or mistyped.
     """
     route = route_column(F.col("routing_key"))
     body = F.col("body")
-    v = F.try_parse_json(body)
-    staged = feed.select("seq", "arrival_ts", "routing_key", "body", route.alias("route"), v.alias("v"))
+    # The parser ignores what follows a value, but not within brackets.
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    staged = feed.select("seq", "arrival_ts", "routing_key", "body", route.alias("route"), whole.alias("whole")).select(
+        "seq", "arrival_ts", "routing_key", "body", "route",
+        F.when(_get(F.col("whole"), "$[1]").isNull(), _get(F.col("whole"), "$[0]")).alias("v"),
+    )
     r, v = F.col("route"), F.col("v")
     blank = body.isNull() | F.regexp_like(body, F.lit(r"(?U)^\s*\z"))
     is_object = v.isNotNull() & F.regexp_like(body, F.lit(r"^\s*\{"))

@@ -6,17 +6,18 @@ buckets, or ranges from range partitioning), so a key holding a third of the
 data is spread over many tasks.  Each chunk runs
 the window on its own rows; a small table of what each chunk carries out (its
 total, its last value) gives every chunk what the key's earlier chunks carry
-in, and one join adds it.  The chunk-local result is kept (memory, spilling to
-disk) because both branches read it; range-partitioned chunks are kept on disk
-once assigned, so every evaluation sees the same chunks.
+in, and one join adds it.  The chunk-local result is checkpointed, because both
+branches read it, and so are range-partitioned chunks, so that every evaluation sees
+the same ones.  Nothing is cached: a later run over a table that has grown reads it anew.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pushtrail.session import checkpoint_root
+
 
 def _sort(name: str, ascending: bool) -> Column:
     return F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last()
@@ -43,6 +44,7 @@ def prefix_scan(
     hash shuffle and no sampling pass.  Without it, chunks come from range
     partitioning by (key, order), which splits any distribution of rows.
     """
+    checkpoint_root(df.sparkSession)
     sums, lasts = sums or {}, lasts or {}
     sort = [_sort(c, asc) for c, asc in order]
     if chunk is not None:
@@ -53,7 +55,7 @@ def prefix_scan(
         rows = (
             df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *sort)
             .withColumn("_chunk", F.spark_partition_id().cast("long"))
-            .persist(StorageLevel.DISK_ONLY)
+            .checkpoint()
         )
     w = Window.partitionBy("_chunk", *keys).orderBy(*sort)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -62,7 +64,7 @@ def prefix_scan(
         F.row_number().over(w).alias("_rn"),
         *[F.sum(src).over(running).alias(f"_s_{name}") for name, src in sums.items()],
         *[F.last(src, ignorenulls=True).over(running).alias(f"_l_{name}") for name, src in lasts.items()],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint()
     carried_out = local.groupBy("_chunk", *keys).agg(
         *[F.max_by(f"_s_{name}", "_rn").alias(f"_t_{name}") for name in sums],
         *[F.max_by(f"_l_{name}", "_rn").alias(f"_z_{name}") for name in lasts],

@@ -140,8 +140,8 @@ def enrich_commits_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = fresh_dir(spark, "enrich_from_feed")
     commits, pushes = _decode_once(spark, tables_dir, run)
     enriched = A.enrich_commits(commits, pushes)
-    enriched.write.parquet(f"{run}/topics/topic=cf_commit")
-    published = spark.read.parquet(f"{run}/topics/topic=cf_commit")
+    enriched.write.parquet(f"{run}/topics/topic=enriched_commit")
+    published = spark.read.parquet(f"{run}/topics/topic=enriched_commit")
     A.enrichment_counters(published).write.parquet(f"{run}/counters")
     return published
 
@@ -160,12 +160,12 @@ def enrich_and_stats_from_feed(spark: SparkSession, tables_dir: str) -> DataFram
     run = fresh_dir(spark, "enrich_and_stats")
     commits, pushes = _decode_once(spark, tables_dir, run)
     enriched = A.enrich_commits(commits, pushes)
-    enriched.write.parquet(f"{run}/topics/topic=cf_commit")
+    enriched.write.parquet(f"{run}/topics/topic=enriched_commit")
     snapshots = S.stats_snapshots(commits)
     D.append_documents(
         snapshot_documents(snapshots), f"{run}/index", batch_id=0, results_path=f"{run}/write_results"
     )
-    return spark.read.parquet(f"{run}/topics/topic=cf_commit")
+    return spark.read.parquet(f"{run}/topics/topic=enriched_commit")
 
 
 def snapshot_documents(snapshots: DataFrame) -> DataFrame:

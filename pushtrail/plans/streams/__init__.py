@@ -141,7 +141,7 @@ def stream_enrich_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits attributed to pushes from two streams, each commit answered once on arrival."""
     out = fresh_dir(spark, "stream_enrich")
     _enrich(spark, tables_dir, out)
-    return spark.read.parquet(f"{out}/topic=cf_commit").select(
+    return spark.read.parquet(f"{out}/topic=enriched_commit").select(
         "seq", "sha", "repo", "match_rule", "push_id", "push_date", "pushed_from_web"
     )
 
@@ -169,6 +169,6 @@ def enrich_and_stats_from_feed(spark: SparkSession, tables_dir: str) -> DataFram
     Returns the enriched commits."""
     out = fresh_dir(spark, "enrich_and_stats")
     run_feed_outputs(_feed_stream(spark, tables_dir), out)
-    return spark.read.parquet(f"{out}/topics/topic=cf_commit").select(
+    return spark.read.parquet(f"{out}/topics/topic=enriched_commit").select(
         "seq", "sha", "repo", "match_rule", "push_id", "push_date", "pushed_from_web"
     )

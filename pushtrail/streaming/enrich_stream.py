@@ -52,14 +52,15 @@ def enrich_sink(state_dir: str, out_dir: str, retention_s: int = A.RETENTION_SEC
         pushes = retained.select(*PUSH_COLUMNS).unionByName(fresh).checkpoint()
         commits = batch.where(~F.col("is_push")).select(*COMMIT_COLUMNS)
         enriched = A.enrich_commits(commits, pushes, retention_s, min_size)
-        topic = f"{out_dir}/topic=cf_commit/batch={batch_id}"
+        topic = f"{out_dir}/topic=enriched_commit/batch={batch_id}"
         enriched.write.mode("overwrite").parquet(topic)
         published = spark.read.parquet(topic)
         published.agg(
             F.count_if(F.col("match_rule") != "none").cast("long").alias("commits_with_push"),
             F.count_if(F.col("match_rule") == "none").cast("long").alias("commits_without_push"),
         ).write.mode("overwrite").parquet(f"{out_dir}/counters/batch={batch_id}")
-        last = batch.agg(F.max("arrival_ts")).first()[0]
+        # Commits may be read long after the pushes of their time, so only commits say how far time has come.
+        last = commits.agg(F.max("arrival_ts")).first()[0]
         live = pushes if last is None else pushes.where(
             F.col("arrival_ts") + F.make_dt_interval(secs=F.lit(retention_s)) > F.lit(last)
         )

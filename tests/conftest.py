@@ -6,7 +6,6 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -16,8 +15,6 @@ from pushtrail.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("pushtrail-tests", master="local[8]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pushtrail-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from pushtrail.functions import file_extension, is_web_commit, repo_key
 from pushtrail.operators import attribution as A
 from pushtrail.operators import stats as S
+from pushtrail.operators.components import connected_components
+from pushtrail.operators.feed import classify
+from pushtrail.operators.scan import prefix_scan
 from pushtrail.schemas import DECODED_FILE, EXTENSION_STATS
 
 DAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -207,3 +210,27 @@ def test_push_retention_half_open(spark):
     )
     (row,) = A.push_retention(commits, pushes).collect()
     assert row["commits_seen"] == 2
+
+
+def test_a_body_is_one_object_with_nothing_after_it(spark):
+    # Bodies made up for the test.
+    bodies = ['{"id": "1", "type": "T", "created_at": "2026-03-02T00:00:00Z"}', '{"a": 1} xyz', '{"a": 1}, {"a": 2}', '{"a": 1, "a": 2}', "[1]"]
+    rows = [(i, None, "evt.watch.insert", body) for i, body in enumerate(bodies)]
+    feed = spark.createDataFrame(rows, "seq long, arrival_ts timestamp, routing_key string, body string")
+    reasons = {r["seq"]: r["reason"] for r in classify(feed).collect()}
+    assert reasons == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed"}
+
+
+def test_a_later_run_sees_new_rows(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    for n in (1, 2):
+        spark.createDataFrame([(1, n, n)], "k int, t long, v long").coalesce(1).write.mode("append").parquet(path)
+        summed = prefix_scan(spark.read.parquet(path), ["k"], [("t", True)], sums={"total": "v"}, chunk=F.col("t"))
+        assert summed.count() == n
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_a_long_chain_of_forks_is_one_family(spark):
+    links = spark.createDataFrame([(f"r{i:03}", f"r{i + 1:03}") for i in range(200)], "a string, b string")
+    found = connected_components(links).collect()
+    assert len(found) == 201 and {r["component"] for r in found} == {"r000"}

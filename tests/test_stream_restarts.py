@@ -71,8 +71,8 @@ def test_enrichment_resumes(spark, source):
     once()
     add_chunks(spark, source, target, ["commits", "pushes"], rest)
     once()
-    got = spark.read.parquet(f"{out}/topic=cf_commit").drop("batch")
-    assert spark.read.parquet(f"{out}/topic=cf_commit").select("batch").distinct().count() >= CHUNKS
+    got = spark.read.parquet(f"{out}/topic=enriched_commit").drop("batch")
+    assert spark.read.parquet(f"{out}/topic=enriched_commit").select("batch").distinct().count() >= CHUNKS
     want = A.enrich_commits(commit_view(read_table(spark, source, "commits")), A.minimize_pushes(read_table(spark, source, "pushes")))
     assert spark_rows(got) == spark_rows(want)
     totals = spark.read.parquet(f"{out}/counters").agg(F.sum("commits_with_push"), F.sum("commits_without_push")).first()
@@ -172,9 +172,9 @@ def test_replayed_enrichment_batch_changes_nothing(spark, source):
     out = tempfile.mkdtemp(prefix="replay-enrich-")
     sink = ES.enrich_sink(f"{out}/state", out)
     sink(batch, 0)
-    first = spark_rows(spark.read.parquet(f"{out}/topic=cf_commit")), spark_rows(spark.read.parquet(f"{out}/counters"))
+    first = spark_rows(spark.read.parquet(f"{out}/topic=enriched_commit")), spark_rows(spark.read.parquet(f"{out}/counters"))
     sink(batch, 0)
-    again = spark_rows(spark.read.parquet(f"{out}/topic=cf_commit")), spark_rows(spark.read.parquet(f"{out}/counters"))
+    again = spark_rows(spark.read.parquet(f"{out}/topic=enriched_commit")), spark_rows(spark.read.parquet(f"{out}/counters"))
     assert first == again
 
 
@@ -194,7 +194,7 @@ def test_feed_outputs_resume(spark, source):
     classified = FD.classify(ingest_records(spark, table_path(source, "feed_records")))
     commits = FD.decoded_commits(classified).withColumn("repo", repo_key("url"))
     pushes = FD.decoded_pushes(classified)
-    enriched = spark.read.parquet(f"{out}/topics/topic=cf_commit").drop("batch")
+    enriched = spark.read.parquet(f"{out}/topics/topic=enriched_commit").drop("batch")
     assert spark_rows(enriched) == spark_rows(A.enrich_commits(commits, pushes))
     index = D.read_index(spark, f"{out}/index").select("window_end", "date", "totalCommits", "filesEdited")
     assert spark_rows(index) == spark_rows(S.stats_snapshots(commits))
