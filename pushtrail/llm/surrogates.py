@@ -164,7 +164,9 @@ def _taken(docs: DataFrame, key: str) -> DataFrame | None:
     if clash.isEmpty():
         return None
     while not clash.isEmpty():
-        further = written(clash.withColumn("new", surrogate(F.col("new"), key)), "enciphered-again")
+        further = clash.withColumn("new", surrogate(F.col("new"), key))
+        # Back at the entity itself: all of this circle are real, and the first surrogate has to do.
+        further = written(further.where(_plain(F.col("new")) != _plain(F.col("entity"))), "enciphered-again")
         clash = written(further.join(real, _plain(F.col("new")) == F.col("plain"), "left_semi"), "clashes")
         free = further.join(clash, "entity", "left_anti")
         done = free if done is None else done.unionByName(free)
@@ -177,7 +179,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in their text, and ``entities``, the number of replacements.
 
     E-mail and network addresses, phone and card numbers, and names with a title or a known
-    given name are replaced.  Null texts stay null; repeated rows are treated alike.
+    given name are replaced.  A surrogate is real data only where every value of its
+    format is; it still is another entity's alone.  Null texts stay null; repeated rows are treated alike.
     """
     keyed = docs.withColumn("text_key", F.xxhash64(F.col("text").cast("string")))
     taken = _taken(keyed.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "text_key"), key)
