@@ -5,7 +5,8 @@ alphabet by an amount that the key and the other characters decide.  The same pe
 thus gets the same surrogate everywhere, in any spelling or format, and different ones
 never share a surrogate, without any table of them.  What a cipher cannot rule out is a
 surrogate that is somebody else's real data.  All surrogates are therefore checked
-against all real entities of the corpus, and enciphered again until they are nobody's.
+against all real entities of the corpus, and those that clash are made anew, until none
+is anybody's and no two entities share one.
 Everything is done in column expressions.
 """
 
@@ -48,6 +49,8 @@ ENTITY = rf"(?<![\p{{L}}\p{{N}}._%+-])(?:{EMAIL}|{ADDRESS}|{CARD}|{PHONE}|(?=\p{
 #: Text without any of this holds no entity.
 HINT = rf"[@\d]|(?=\p{{Lu}}|г-)(?:{'|'.join((*TITLES, *[n for names in GIVEN_NAMES for n in names]))})\.? \p{{Lu}}"
 ROUNDS = 6
+#: So many surrogates of an entity's own length are tried before longer ones.
+SAME_LENGTH = 4
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -154,22 +157,33 @@ def _entities(text: Column) -> Column:
 
 
 def _taken(docs: DataFrame, key: str) -> DataFrame | None:
-    """(doc_id, text_key, again): for each entity whose surrogate is real data, one that is not; None without such."""
+    """(doc_id, text_key, again): new surrogates of entities whose first one is real data; None without such."""
     each = docs.select("doc_id", "text_key", F.explode(F.array_distinct(_entities(F.col("text")))).alias("entity"))
     # Names are shared by many people, and every one of them is somebody's.
     each = written(each.where(F.col("entity").rlike(r"[@\d]")), "entities")
-    real = each.select(_plain(F.col("entity")).alias("plain")).distinct()
-    made = each.select("entity").distinct().withColumn("new", surrogate(F.col("entity"), key))
-    clash, done = written(made.join(real, _plain(F.col("new")) == F.col("plain"), "left_semi"), "clashes"), None
+    plain = _plain(F.col("entity")).alias("plain")
+    used = each.select(plain).distinct()
+    made = written(each.select("entity").distinct().withColumn("new", surrogate(F.col("entity"), key)), "first-surrogates")
+    new_plain = _plain(F.col("new"))
+    clash = written(made.join(used, new_plain == F.col("plain"), "left_semi"), "clashes")
     if clash.isEmpty():
         return None
+    used = used.unionByName(made.join(clash, "entity", "left_anti").select(new_plain.alias("plain")))
+    done, attempt = None, 1
     while not clash.isEmpty():
-        further = clash.withColumn("new", surrogate(F.col("new"), key))
-        # Back at the entity itself: all of this circle are real, and the first surrogate has to do.
-        further = written(further.where(_plain(F.col("new")) != _plain(F.col("entity"))), "enciphered-again")
-        clash = written(further.join(real, _plain(F.col("new")) == F.col("plain"), "left_semi"), "clashes")
-        free = further.join(clash, "entity", "left_anti")
+        # Another key each time; where a format has hardly a free value left, the surrogate grows longer.
+        more = "x" * max(0, attempt - SAME_LENGTH), "0" * max(0, attempt - SAME_LENGTH)
+        longer = (
+            F.when(F.col("entity").contains("@"), F.concat(F.lit(more[0]), "entity"))
+            .when(F.col("entity").rlike(rf"^{ADDRESS}$"), F.col("entity"))
+            .otherwise(F.concat("entity", F.lit(more[1])))
+        )
+        tried = written(clash.select("entity", surrogate(longer, f"{key}|{attempt}").alias("new")), "further-surrogates")
+        clash = written(tried.join(used, new_plain == F.col("plain"), "left_semi"), "clashes")
+        free = written(tried.join(clash, "entity", "left_anti"), "free-surrogates")
+        used = used.unionByName(free.select(new_plain.alias("plain")))
         done = free if done is None else done.unionByName(free)
+        attempt += 1
     return each.join(done, "entity").groupBy("doc_id", "text_key").agg(
         F.map_from_entries(F.collect_set(F.struct("entity", "new"))).alias("again")
     )
@@ -179,8 +193,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in their text, and ``entities``, the number of replacements.
 
     E-mail and network addresses, phone and card numbers, and names with a title or a known
-    given name are replaced.  A surrogate is real data only where every value of its
-    format is; it still is another entity's alone.  Null texts stay null; repeated rows are treated alike.
+    given name are replaced.  Null texts stay null; repeated rows are treated alike.
     """
     keyed = docs.withColumn("text_key", F.xxhash64(F.col("text").cast("string")))
     taken = _taken(keyed.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "text_key"), key)
