@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushtrail.functions import committer_email_key, hour_key, is_web_commit
+from pushtrail.operators.joins import join_groups
 from pushtrail.operators.stats import change_struct
+from pushtrail.session import checkpoint_root
 
 
 def _dated(view: DataFrame) -> DataFrame:
@@ -84,6 +86,31 @@ def heavy_repositories(view: DataFrame, share: float = 0.0075) -> DataFrame:
     )
 
 
+def web_editor_repositories(view: DataFrame) -> DataFrame:
+    """Every repository with its web-editor commits, ranked by their share; equal shares have equal rank.
+
+    Ranks are counted over the distinct shares, in a thousand ranges of share at once, so
+    that no task sorts all repositories.
+    """
+    checkpoint_root(view.sparkSession)
+    web = is_web_commit("committer_name", "committer_email")
+    repos = view.where(F.col("repo").isNotNull()).groupBy("repo").agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.count_if(web).cast("long").alias("web"),
+        F.min(F.when(web, F.col("committer_date"))).alias("first_web"),
+        F.max(F.when(web, F.col("committer_date"))).alias("last_web"),
+    ).withColumn("share", F.col("web") / F.col("commits")).checkpoint()
+    shares = repos.groupBy("share").agg(F.count(F.lit(1)).alias("equal")).withColumn("range", F.floor(F.col("share") * 1000))
+    above = Window.orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = shares.groupBy("range").agg(F.sum("equal").alias("n")).select("range", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("above"))
+    within = Window.partitionBy("range").orderBy(F.col("share").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = shares.withColumn("within", F.coalesce(F.sum("equal").over(within), F.lit(0))).join(F.broadcast(ranges), "range")
+    ranks = ranked.select("share", "equal", (1 + F.col("above") + F.col("within")).alias("rank"))
+    return join_groups(repos, ranks, "share", "equal", repos.count()).select(
+        "rank", "repo", "commits", "web", "share", "first_web", "last_web"
+    )
+
+
 def committer_activity(view: DataFrame) -> DataFrame:
     """Per normalised committer email: commits, distinct SHAs, repositories, web commits, active period."""
     v = view.select(

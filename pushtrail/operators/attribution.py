@@ -254,7 +254,7 @@ def enrich_commits(
 def enrich_commits_dated(
     view: DataFrame, pushes: DataFrame, retention_s: int = RETENTION_SECONDS, min_size: int = LARGE_PUSH_MIN
 ) -> DataFrame:
-    """``enrich_commits`` plus each commit's ``committer_date``, for reports that need it.
+    """``enrich_commits`` plus each commit's ``committer_date`` and ``arrival_ts``, for reports that need them.
 
     The SHA rule tags every commit; only commits it leaves open that are not web
     commits go to the large-push lookup; one left join brings those answers back
@@ -280,6 +280,7 @@ def enrich_commits_dated(
         F.when(by_sha, F.col("push_date")).when(web, F.col("committer_date")).when(by_large, F.col("l_date")).alias("push_date"),
         F.when(by_sha | by_large, F.lit(False)).when(web, F.lit(True)).alias("pushed_from_web"),
         "committer_date",
+        "arrival_ts",
     )
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.functions import change_flag, file_extension, hour_key, hour_start, is_web_commit, repo_key
+from pushtrail.functions import change_flag, file_extension, hour_key, hour_start, repo_key
 from pushtrail.operators.scan import prefix_scan
 from pushtrail.schemas import COUNTERS, EXTENSION_STATS
 
@@ -249,6 +249,10 @@ def to_documents(stats: DataFrame) -> DataFrame:
     )
 
 
+#: Snapshots are minutes apart, so their running sums are cut into days of arrival.
+SNAPSHOT_CHUNK_US = 86_400_000_000
+
+
 def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str, chunk_us: int = 1_000_000) -> DataFrame:
     """Cumulative stats of each hour at chosen points of an order column ``at``.
 
@@ -325,9 +329,5 @@ def stats_snapshots(view: DataFrame, minutes: int = 5) -> DataFrame:
     points = dated.groupBy(hour_key("committer_date").alias("date"), end.alias("at")).agg(
         F.count(F.lit(1)).alias("commits"), F.unix_micros(F.max(end)).alias("arrival")
     )
-    snaps = cumulative_snapshots(points, _extension_deltas(view, end), "at")
+    snaps = cumulative_snapshots(points, _extension_deltas(view, end), "at", SNAPSHOT_CHUNK_US)
     return snaps.select(F.col("at").alias("window_end"), *STATS_COLUMNS)
-
-
-def with_web_flag(view: DataFrame) -> DataFrame:
-    return view.withColumn("is_web", is_web_commit("committer_name", "committer_email"))

@@ -38,6 +38,11 @@ def top_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AC.top_repositories(_view(spark, tables_dir))
 
 
+def web_editor_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories ranked by the share of their commits made in the web editor."""
+    return AC.web_editor_repositories(_view(spark, tables_dir))
+
+
 def approx_top_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter repositories by commit records."""
     return AC.heavy_repositories(_view(spark, tables_dir))
@@ -115,9 +120,14 @@ def fork_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FK.fork_families(_view(spark, tables_dir))
 
 
-def triage_write_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document write result classified as ok, retry, drop or log."""
-    return WR.triage_write_failures(_table(spark, tables_dir, "write_results"))
+def triage_write_failures(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Each document write result classified as ok, retry, drop or log.
+
+    Failed writes are kept in the table ``rejects`` (by default a new one), with their causes and next action.
+    """
+    results = _table(spark, tables_dir, "write_results")
+    WR.next_action(results).write.mode("append").parquet(rejects or f"{fresh_dir(spark, 'rejected-writes')}/rejects")
+    return WR.triage_write_failures(results)
 
 
 def unwritten_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

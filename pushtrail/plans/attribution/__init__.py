@@ -115,6 +115,19 @@ def enrichment_by_repository(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repository_attribution_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository and day of arrival, the share of commits attributed by each rule.
+
+    A falling ``sha_share`` shows a repository whose pushes stop listing their commits.
+    """
+    e = A.enrich_commits_dated(*_inputs(spark, tables_dir))
+    rules = ["sha", "web", "large_push", "none"]
+    return e.groupBy("repo", F.to_date("arrival_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("commits"),
+        *[(F.count_if(F.col("match_rule") == rule) / F.count(F.lit(1))).alias(f"{rule}_share") for rule in rules],
+    )
+
+
 def _first_delivery(pushes: DataFrame) -> DataFrame:
     """One row per push id, from the delivery with the smallest seq."""
     return (

@@ -12,11 +12,18 @@ from pushtrail.sinks import documents as D
 from pushtrail.sources.tables import read_table
 
 
-def append_stats_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append one JSON document per hour to the stats index; returns this run's documents."""
+def append_stats_documents(
+    spark: SparkSession, tables_dir: str, index_root: str | None = None, batch_id: int | None = None
+) -> DataFrame:
+    """Append one JSON document per hour to the stats index; returns this run's documents.
+
+    Runs that name the same ``index_root`` add to one index; without it a new one is made.
+    A run that repeats a failed one passes its ``batch_id``, and so writes nothing twice.
+    """
     docs = S.to_documents(S.hourly_commit_stats(commits_view(spark, tables_dir)))
-    root = fresh_dir(spark, "stats_index")
-    path = D.append_documents(docs, root, batch_id=0, results_path=f"{root}/_write_results")
+    root = index_root or fresh_dir(spark, "stats_index")
+    batch_id = D.next_batch(spark, root) if batch_id is None else batch_id
+    path = D.append_documents(docs, root, batch_id, results_path=f"{root}/_write_results")
     return spark.read.parquet(path).select("date", "doc")
 
 

@@ -116,7 +116,7 @@ def stream_running_commit_stats(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_snapshots(view: DataFrame, out: str, trigger: dict | None = None):
     sink = SS.snapshot_sink(f"{out}/state", f"{out}/index")
-    query = run(SS.snapshot_aggregate(view).writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    query = run(view.writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
     if not trigger:
         SS.flush_snapshots(view.sparkSession, f"{out}/state", f"{out}/index")
     return query
@@ -126,7 +126,7 @@ def publish_stats_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every five minutes of arrival time, each touched hour's cumulative stats appended to the index."""
     out = fresh_dir(spark, "publish_snapshots")
     run_snapshots(_commit_stream(spark, tables_dir), out)
-    return D.read_index(spark, f"{out}/index").select("window_end", "date", "totalCommits", "filesEdited")
+    return SS.read_snapshots(spark, f"{out}/index")
 
 
 def _enrich(spark: SparkSession, tables_dir: str, out: str, trigger: dict | None = None):

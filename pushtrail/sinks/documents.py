@@ -13,7 +13,6 @@ it unchanged.
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pushtrail.operators.writes import DROP_CAUSE, RETRY_CAUSE
 from pushtrail.schemas import COMMIT_STATS
+from pushtrail.session import checkpoint_root
 from pushtrail.sinks import versioned as V
 
 STATS_INDEX = "stats_commits"
@@ -82,10 +82,14 @@ def append_documents(
 ) -> str:
     """Append documents (``date``, ``doc`` and any other columns) to an index as batch ``batch_id``.
 
-    ``fmt`` and ``options`` (compression, for example) go to the writer as given.
+    ``fmt`` and ``options`` (compression, for example) go to the writer as given.  The
+    documents are computed once, before the first attempt, so that an attempt fails only
+    for reasons of writing and its documents can be recorded.
     """
     path = batch_path(index_root, index_name, batch_id)
     spark = docs.sparkSession
+    checkpoint_root(spark)
+    docs = docs.checkpoint()
     for attempt in range(1, max_attempts + 1):
         try:
             writer = docs.write.mode("overwrite").format(fmt)
@@ -101,6 +105,11 @@ def append_documents(
     return path
 
 
+def next_batch(spark: SparkSession, index_root: str, index_name: str = STATS_INDEX) -> int:
+    """The batch id after all that an index holds, finished or not."""
+    return 1 + max(V.numbers(spark, f"{index_root.rstrip('/')}/index={index_name}", "batch=", finished=False), default=-1)
+
+
 def read_index(spark: SparkSession, index_root: str, index_name: str = STATS_INDEX, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(f"{index_root.rstrip('/')}/index={index_name}")
 
@@ -127,7 +136,3 @@ def upsert_store(stats: DataFrame, store_path: str, version: int | None = None)
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     return V.read_latest(spark, store_path)
-
-
-def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)

@@ -24,17 +24,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def numbers(spark: SparkSession, path: str, prefix: str, finished: bool = True) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` below ``path``, in ascending order."""
+    fs, root = _fs(spark, path)
+    found = [status.getPath() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(
+        int(folder.getName().removeprefix(prefix))
+        for folder in found
+        if folder.getName().startswith(prefix) and (not finished or fs.exists(folder.suffix("/_SUCCESS")))
+    )
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Finished versions of a table, oldest first."""
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    return numbers(spark, path, "v=")
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
@@ -95,7 +98,3 @@ def replace_by_key(
     merged = merged.checkpoint(eager=True)
     write_version(merged, path, version)
     return version
-
-
-def with_time(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, F.current_timestamp())

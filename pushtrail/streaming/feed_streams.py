@@ -57,7 +57,7 @@ def feed_outputs_sink(out_dir: str):
     replayed batch rewrites the same rows.
     """
     enrich = ES.enrich_sink(f"{out_dir}/state/enrich", f"{out_dir}/topics")
-    snapshots = SS.snapshot_batch_sink(f"{out_dir}/state/snapshots", f"{out_dir}/index")
+    snapshots = SS.snapshot_sink(f"{out_dir}/state/snapshots", f"{out_dir}/index")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(batch.sparkSession)

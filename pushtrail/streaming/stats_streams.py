@@ -13,10 +13,11 @@ micro-batch runs the batch scan over its commits, seeded with the hour totals
 of earlier batches; the output per commit is the whole cumulative record,
 which is the result itself.
 
-``snapshot_stream``: every five minutes of arrival time, each touched hour's
+``snapshot_sink``: every five minutes of arrival time, each touched hour's
 cumulative stats appended as a document.  A window is published once a record
-arriving at or after its end has been seen (arrivals come in order), so every
-window is published exactly once and complete.
+arriving at or after its end has been seen.  Files may be read out of order: a
+commit of a window already published corrects it and the hour's later windows by
+new documents, and readers take the newest document of each window and hour.
 """
 
 from __future__ import annotations
@@ -120,116 +121,73 @@ def running_sink(state_dir: str, out_dir: str):
     return sink
 
 
-SNAPSHOT_KEYS = ["window_end", "date", "is_elem", "name"]
 TOTAL_KEYS = ["date", "is_elem", "name"]
-SNAPSHOT_STATE = (
-    "window_end timestamp, date string, is_elem boolean, name string, commits bigint, additions bigint, "
-    "deletions bigint, added bigint, removed bigint, modified bigint, seen timestamp"
-)
 TOTALS_STATE = (
     "date string, is_elem boolean, name string, commits bigint, additions bigint, deletions bigint, "
     "added bigint, removed bigint, modified bigint"
 )
+TOTALS_STATE_COLS = [*TOTAL_KEYS, "commits", *COUNTERS]
+WINDOW_SUMS = f"window_end timestamp, {TOTALS_STATE}, seen bigint, v bigint"
+
 
+def window_sums(commits: DataFrame, minutes: int = 5) -> DataFrame:
+    """Sums per (window of arrival, hour, extension), with the latest arrival in each in microseconds."""
+    dated = commits.where(F.col("committer_date").isNotNull())
+    extra = {"window_end": S.window_end(F.col("arrival_ts"), minutes), "arrival": F.unix_micros("arrival_ts")}
+    return flat_changes(dated, extra).groupBy("window_end", *TOTAL_KEYS).agg(
+        F.sum("one").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS], F.max("arrival").alias("seen")
+    )
 
-def snapshot_aggregate(view: DataFrame, minutes: int = 5) -> DataFrame:
-    """Streaming per-(window, hour, extension) sums with the latest arrival seen in each.
 
-    Windows are event-time windows of arrival; the watermark lets Spark drop
-    the state of windows long closed (arrivals come in order, so no row is late).
-    """
-    dated = view.where(F.col("committer_date").isNotNull()).withWatermark("arrival_ts", f"{minutes} minutes")
-    flat = flat_changes(dated, {"w": F.window("arrival_ts", f"{minutes} minutes"), "arrival_ts": F.col("arrival_ts")})
-    return flat.groupBy("w", "date", "is_elem", "name").agg(
-        F.sum("one").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS], F.max("arrival_ts").alias("seen")
-    ).select(F.col("w.end").alias("window_end"), "date", "is_elem", "name", "commits", *COUNTERS, "seen")
-
-
-def _publish(
-    spark: SparkSession,
-    batch: DataFrame | None,
-    state_dir: str,
-    index_root: str,
-    batch_id: int,
-    flush: bool,
-    additive: bool = False,
-) -> None:
-    """One step of snapshot publishing, a pure function of the state before ``batch_id`` and the batch.
-
-    Pending windows are those not yet closed; a window closes once a record
-    arriving at or after its end has been seen.  Closed windows become
-    cumulative snapshots: a running sum, per (hour, extension), seeded with the
-    totals already published.  The new pending windows and published totals
-    are written as version ``batch_id``, the documents as index batch
-    ``batch_id``; a replay rewrites all three the same way.  Incoming rows
-    replace pending ones with the same key (a running aggregate's full values),
-    or with ``additive`` are added to them (one batch's sums).
+def _publish(spark: SparkSession, state_dir: str, index_root: str, batch_id: int, flush: bool = False) -> None:
+    """Append the snapshots that batch ``batch_id`` closes or changes; with ``flush`` also those still open.
+
+    The state is one small table of window sums per batch.  For each hour, sums before
+    its first window to publish are merged into one starting point.  All depends on
+    the batches up to ``batch_id`` alone, so a replay writes the same documents.
     """
     checkpoint_root(spark)
-    pending_path, totals_path = f"{state_dir}/pending", f"{state_dir}/totals"
-    pending = V.read_before(spark, pending_path, batch_id, SNAPSHOT_STATE)
-    totals = V.read_before(spark, totals_path, batch_id, TOTALS_STATE)
-    if batch is not None and additive:
-        both = pending.unionByName(batch.select(*pending.columns))
-        pending = both.groupBy(*SNAPSHOT_KEYS).agg(
-            F.sum("commits").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS], F.max("seen").alias("seen")
-        ).select(*pending.columns)
-    elif batch is not None:
-        incoming = batch.select(*pending.columns)
-        cond = None
-        for k in SNAPSHOT_KEYS:
-            c = pending[k].eqNullSafe(incoming[k])
-            cond = c if cond is None else cond & c
-        keep = pending.join(incoming, cond, "left_anti")
-        pending = keep.unionByName(incoming)
-    pending = pending.checkpoint()
-    high = pending.agg(F.max("seen")).first()[0]
-    closed = pending if flush else pending.where(F.col("window_end") <= F.lit(high))
-    still_open = pending.join(closed.select("window_end").distinct(), "window_end", "left_anti")
+    sums = spark.read.schema(WINDOW_SUMS).parquet(f"{state_dir}/windows").where(F.col("v") <= batch_id)
+    seen = sums.agg(F.max("seen").alias("now"), F.max(F.when(F.col("v") < batch_id, F.col("seen"))).alias("before")).first()
+    end = F.unix_micros("window_end")
+    closed = sums if flush else sums.where(end <= F.lit(seen["now"]))
+    due = F.col("v") == batch_id
+    due = due | (end > F.lit(seen["before"])) if seen["before"] is not None else F.lit(True)
+    first = closed.where(due).groupBy("date").agg(F.min("window_end").alias("first"))
     start = F.lit(0).cast("timestamp")
-    seeded = totals.select(start.alias("window_end"), *TOTALS_STATE_COLS).unionByName(closed.drop("seen"))
-    points = seeded.groupBy("date", F.col("window_end").alias("at")).agg(
-        F.sum("commits").alias("commits"), F.unix_micros(F.max("window_end")).alias("arrival")
-    )
-    deltas = seeded.where("is_elem").select("date", F.col("window_end").alias("at"), "name", *COUNTERS)
-    snaps = S.cumulative_snapshots(points, deltas, "at").where(F.col("at") > start)
+    at = F.when(F.col("window_end") < F.col("first"), start).otherwise(F.col("window_end")).alias("at")
+    rows = closed.join(first, "date").groupBy(at, *TOTAL_KEYS).agg(
+        F.sum("commits").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS]
+    ).checkpoint()
+    points = rows.groupBy("date", "at").agg(F.sum("commits").alias("commits")).withColumn("arrival", F.unix_micros("at"))
+    deltas = rows.where("is_elem").select("date", "at", "name", *COUNTERS)
+    snaps = S.cumulative_snapshots(points, deltas, "at", S.SNAPSHOT_CHUNK_US).where(F.col("at") > start)
     docs = snaps.select(
         F.col("at").alias("window_end"),
-        "date",
-        "totalCommits",
-        "filesEdited",
+        *S.STATS_COLUMNS,
         S.document(F.col("date"), F.col("totalCommits"), F.col("filesEdited")).alias("doc"),
     )
     D.append_documents(docs, index_root, batch_id, results_path=f"{index_root}/_write_results")
-    new_totals = seeded.groupBy(*TOTAL_KEYS).agg(F.sum("commits").alias("commits"), *[F.sum(k).alias(k) for k in COUNTERS])
-    V.write_version(new_totals.select(*TOTALS_STATE_COLS), totals_path, batch_id)
-    V.write_version(still_open, pending_path, batch_id)
-
 
-TOTALS_STATE_COLS = ["date", "is_elem", "name", "commits", *COUNTERS]
 
+def snapshot_sink(state_dir: str, index_root: str, minutes: int = 5):
+    """foreachBatch sink for commits: append documents for every window that has closed or changed."""
 
-def snapshot_sink(state_dir: str, index_root: str):
-    """foreachBatch sink: keep pending windows, append documents for every window that has closed."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _publish(batch.sparkSession, batch, state_dir, index_root, batch_id, flush=False)
+    def sink(commits: DataFrame, batch_id: int) -> None:
+        V.write_version(window_sums(commits, minutes), f"{state_dir}/windows", batch_id)
+        _publish(commits.sparkSession, state_dir, index_root, batch_id)
 
     return sink
 
 
-def snapshot_batch_sink(state_dir: str, index_root: str, minutes: int = 5):
-    """A sink step for plain micro-batches of commits (no streaming aggregate in front)."""
-
-    def step(commits: DataFrame, batch_id: int) -> None:
-        sums = snapshot_aggregate(commits, minutes)
-        _publish(commits.sparkSession, sums, state_dir, index_root, batch_id, flush=False, additive=True)
-
-    return step
-
-
 def flush_snapshots(spark: SparkSession, state_dir: str, index_root: str) -> None:
     """At the end of a bounded run, publish the windows still open (no later arrival will close them)."""
-    last = V.latest_version(spark, f"{state_dir}/pending")
+    last = V.latest_version(spark, f"{state_dir}/windows")
     if last is not None:
-        _publish(spark, None, state_dir, index_root, last + 1, flush=True)
+        _publish(spark, state_dir, index_root, last + 1, flush=True)
+
+
+def read_snapshots(spark: SparkSession, index_root: str) -> DataFrame:
+    """The newest document of every window and hour."""
+    newest = F.max_by(F.struct("totalCommits", "filesEdited"), "batch").alias("s")
+    return D.read_index(spark, index_root).groupBy("window_end", "date").agg(newest).select("window_end", "date", "s.*")

@@ -22,6 +22,7 @@ NAMES = [
     "push_lag_by_repository",
     "unattributed_commits_hourly",
     "enrichment_by_repository",
+    "repository_attribution_trend",
     "push_commit_coverage",
     "large_push_report",
 ]

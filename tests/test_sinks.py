@@ -10,6 +10,8 @@ import tempfile
 from pushtrail.operators import feed as FD
 from pushtrail.operators import stats as S
 from pushtrail.operators.stats import commit_view
+from pushtrail.plans.analytics import triage_write_failures
+from pushtrail.plans.documents import append_stats_documents
 from pushtrail.sinks import documents as D
 from pushtrail.sinks import topics as TP
 from pushtrail.sources.tables import ingest_records, read_table, table_path
@@ -62,3 +64,19 @@ def test_failed_index_write_is_recorded(spark, data_root):
     assert failures.count() == docs.count()
     assert failures.select("attempt").distinct().collect()[0][0] == 1
     assert all(len(r["causes"]) > 0 for r in failures.select("causes").collect())
+
+
+def test_runs_append_to_one_index(spark, data_root):
+    tables, root = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="index-runs-")
+    first = append_stats_documents(spark, tables, root)
+    append_stats_documents(spark, tables, root)
+    append_stats_documents(spark, tables, root, batch_id=1)  # the second run, repeated
+    assert D.read_index(spark, root).count() == 2 * first.count() > 0
+
+
+def test_failed_writes_are_kept(spark, data_root):
+    tables, rejects = os.path.join(data_root, "sf0.01"), tempfile.mkdtemp(prefix="rejects-") + "/table"
+    failed = triage_write_failures(spark, tables, rejects).where("outcome <> 'ok'")
+    kept = spark.read.parquet(rejects)
+    assert spark_rows(kept.select("seq")) == spark_rows(failed.select("seq"))
+    assert kept.where("action = 'retry' and attempt >= 5").isEmpty()

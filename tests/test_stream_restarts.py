@@ -120,8 +120,7 @@ def test_snapshots_resume(spark, source):
     target, rest = staged(spark, source, ["commits"])
     out = tempfile.mkdtemp(prefix="snapshots-")
     view = lambda: commit_view(read_table_stream(spark, target, "commits", max_files_per_trigger=1))
-    run(SS.snapshot_aggregate(view()).writeStream.outputMode("update").foreachBatch(
-        SS.snapshot_sink(f"{out}/state", f"{out}/index")), f"{out}/_checkpoint")
+    run(view().writeStream.foreachBatch(SS.snapshot_sink(f"{out}/state", f"{out}/index")), f"{out}/_checkpoint")
     add_chunks(spark, source, target, ["commits"], rest)
     run_snapshots(view(), out)
     got = D.read_index(spark, f"{out}/index").select("window_end", "date", "totalCommits", "filesEdited")
@@ -129,6 +128,18 @@ def test_snapshots_resume(spark, source):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_snapshots_of_files_read_out_of_order(spark, source):
+    view = commit_view(read_table(spark, source, "commits"))
+    out = tempfile.mkdtemp(prefix="late-snapshots-")
+    sink = SS.snapshot_sink(f"{out}/state", f"{out}/index")
+    parts = bounds(spark, source)
+    for batch_id, part in enumerate([2, 0, 3, 1]):
+        lo, hi = parts[part]
+        sink(view.where((F.col("seq") >= lo) & (F.col("seq") < hi)), batch_id)
+    SS.flush_snapshots(spark, f"{out}/state", f"{out}/index")
+    assert spark_rows(SS.read_snapshots(spark, f"{out}/index")) == spark_rows(S.stats_snapshots(view))
+
+
 def test_mirror_resumes(spark, source):
     target = tempfile.mkdtemp(prefix="feed-")
     feed = read_table(spark, source, "feed_records")
@@ -150,10 +161,9 @@ def test_replayed_batches_change_nothing(spark, source):
     view = commit_view(read_table(spark, source, "commits"))
     out = tempfile.mkdtemp(prefix="replay-")
     snapshot = SS.snapshot_sink(f"{out}/state", f"{out}/index")
-    batch = SS.snapshot_aggregate(view)
-    snapshot(batch, 0)
+    snapshot(view, 0)
     first = spark_rows(D.read_index(spark, f"{out}/index"))
-    snapshot(batch, 0)
+    snapshot(view, 0)
     assert spark_rows(D.read_index(spark, f"{out}/index")) == first
 
     store = SS.store_sink(f"{out}/flat", f"{out}/store")
