@@ -35,8 +35,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def balanced_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their shard and their place in it."""
-    return sharding.assign_shards(docs, shards=8).select("doc.*", "shard", "slot")
+    """The documents with their shard and their place in it, each shard in training order."""
+    return sharding.assign_shards(docs, shards=8, in_order=True).select("doc.*", "shard", "slot")
 
 
 STAGES = [

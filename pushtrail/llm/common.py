@@ -31,7 +31,9 @@ def with_defaults(docs: DataFrame, **types: str) -> DataFrame:
     )
 
 
-def running_total(df: DataFrame, groups: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+def running_total(
+    df: DataFrame, groups: list[str], order: list[str], value: Column, name: str, chunk: Column | None = None
+) -> DataFrame:
     """Add the sum of ``value`` over the rows before this one in its group.
 
     Rows stand in the order of a hash of the ``order`` columns, which makes the
@@ -39,20 +41,23 @@ def running_total(df: DataFrame, groups: list[str], order: list[str], value: Col
     hash range is cut into chunks of about CHUNK_ROWS rows, whatever their group,
     so a group with most of the rows is spread like any other.  ``groups`` must not
     be null.  With ``value`` 1 this numbers each group's rows from 0 without gaps.
+
+    With ``chunk``, rows stand in the order of that value, then of the ``order`` columns
+    themselves.  Few rows should share a value of it.
     """
-    chunks = df.count() // CHUNK_ROWS + 1
-    place = F.shiftrightunsigned("_hash", 33)
-    rows = (
-        df.withColumn("_hash", F.xxhash64(*order))
-        .withColumn("_value", value.cast("long"))
-        .withColumn("_chunk", F.floor(place * F.lit(chunks) / F.lit(2**31)).cast("long"))
-    )
+    rows, sort = df.withColumn("_value", value.cast("long")), order
+    if chunk is None:
+        chunks = df.count() // CHUNK_ROWS + 1
+        place = F.shiftrightunsigned("_hash", 33)
+        rows, sort = rows.withColumn("_hash", F.xxhash64(*order)), ["_hash", *order]
+        chunk = F.floor(place * F.lit(chunks) / F.lit(2**31)).cast("long")
+    rows = rows.withColumn("_chunk", chunk)
     totals = rows.groupBy(*groups, "_chunk").agg(F.sum("_value").alias("_total"))
     earlier = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(*groups, "_chunk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
     within = (
         Window.partitionBy("_chunk", *groups)
-        .orderBy("_hash", *order)
+        .orderBy(*sort)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Partitioned by chunk alone: the window needs no further shuffle and no task holds a whole group.

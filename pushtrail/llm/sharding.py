@@ -14,7 +14,7 @@ from bisect import bisect_left, insort
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import running_total, written
+from pushtrail.llm.common import CHUNK_ROWS, running_total, written
 from pushtrail.operators.joins import join_groups
 
 #: Sizes are rounded up to so many significant bits: a class is exact or within 1 / 2048.
@@ -98,7 +98,7 @@ def size_class(size: Column) -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, carry: list[str] | None = None, shards: int | None = 8, capacity: int | None = None
+    docs: DataFrame, carry: list[str] | None = None, shards: int | None = 8, capacity: int | None = None, in_order: bool = False
 ) -> DataFrame:
     """One row per document with its shard; documents with equal texts stay in one shard.
 
@@ -108,6 +108,9 @@ def assign_shards(
     capacity is the smallest that needs no more shards, so their sizes are near
     equal.  A group above the capacity fills a shard of its own.  A null text counts
     as an empty one.  An empty table gives no rows.
+
+    Slots are in random order.  With ``in_order`` they keep the order in which the rows were
+    written; ``docs`` must then be read from the files of one written table.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")) if "text" in docs.columns else F.lit("")
     doc = F.struct(*[F.col(f"`{c}`") for c in (docs.columns if carry is None else carry)])
@@ -115,6 +118,7 @@ def assign_shards(
     rows = docs.select(
         doc.alias("doc"), doc_id.cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(text.cast("binary")).alias("group"),
+        *([F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")] if in_order else []),
     )
     groups = written(
         rows.groupBy("group")
@@ -140,6 +144,10 @@ def assign_shards(
     )
     total = sum(row["members"] for row in classes)
     sharded = join_groups(rows, placed, "group", "members", total)
-    return running_total(sharded, ["shard"], ["doc_id", "group"], F.lit(1), "slot").select(
-        "doc", "size", "text_crc32", "shard", "slot"
-    )
+    if in_order:
+        # Files are numbered in the order of their rows; a number of more digits makes a longer name.
+        chunk = F.struct(F.length("file").alias("length"), "file", F.floor(F.col("row") / CHUNK_ROWS).alias("part"))
+        slotted = running_total(sharded, ["shard"], ["row"], F.lit(1), "slot", chunk)
+    else:
+        slotted = running_total(sharded, ["shard"], ["doc_id", "group"], F.lit(1), "slot")
+    return slotted.select("doc", "size", "text_crc32", "shard", "slot")

@@ -160,6 +160,15 @@ def test_packing_is_best_fit_decreasing(spark, odd_docs, no_docs):
     assert sharding.assign_shards(no_docs).count() == 0
 
 
+def test_shards_keep_the_order_of_written_rows(spark, tmp_path):
+    rows = [(n, words(n % 900, 5), "en", "s") for n in random.Random(6).sample(range(1000), 1000)]
+    place = {row[0]: n for n, row in enumerate(rows)}
+    spark.createDataFrame(rows, DOCS).coalesce(3).write.option("maxRecordsPerFile", 70).parquet(str(tmp_path / "docs"))
+    found = corpus_pipeline.balanced_shards(spark, spark.read.parquet(str(tmp_path / "docs")), "").orderBy("shard", "slot").collect()
+    assert [r["doc_id"] for r in found] == [r["doc_id"] for r in sorted(found, key=lambda r: (r["shard"], place[r["doc_id"]]))]
+    assert len(found) == 1000
+
+
 def test_personal_data_gets_consistent_surrogates(spark, odd_docs, no_docs):
     rows = [
         (1, "mail Ann.Lee@shop.example or +1 (212) 555-0187, card 4539578763621486.\nMary Miller met Mrs. Brown"),
