@@ -11,6 +11,8 @@ signing costs little more than reading the shingles.
 Coordinates are joined into bands.  Texts that share a band are compared exactly, but
 never all with all: each is compared with a few leaders of its band, texts that match
 become one class, and only bands that still hold several classes elect new leaders.
+When leaders find few links more, the texts of such bands are joined on their rarest
+shingles, which finds every similar pair that is left among them.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushtrail.llm.common import WORD, written
@@ -33,6 +35,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 #: Texts of a band with which all others of it are compared in one turn.
 LEADERS = 4
+#: Leaders are drawn anew until a turn finds less than one link for so many texts; the rarest shingles find the rest.
+FEW_LINKS = 50
 #: Shingles signed in one numpy step, over as many documents as that takes.
 STEP_SHINGLES = 200_000
 #: Height of the first layer of ranks; each further layer doubles the height so far.
@@ -177,6 +181,44 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _possible_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, class_a, b, class_b) of ``texts`` (key, class, shingles), among them all similar ones of different classes.
+
+    Each text's shingles are put in one order, rarest first.  What stands before the first
+    shingle that two texts share is in one of them only, and similar texts differ in few
+    shingles.  So that shingle stands near the start of both, and very near that of one.
+    Shingles that only one class has come first of all: they take up places, but join nothing.
+    """
+    differing = (1 - similarity) / (1 + similarity)
+    each = texts.select("key", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    spread = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("class").alias("first"), F.max("class").alias("last"))
+    spread = written(spread.where("first <> last").select("shingle", "texts"), "spread-shingles")
+    total = texts.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    shared = join_groups(each, spread, "shingle", "texts", total)
+    of_text = Window.partitionBy("key")
+    place = F.col("size") - F.count(F.lit(1)).over(of_text) + F.row_number().over(of_text.orderBy("texts", "shingle")) - 1
+    starts = shared.withColumn("place", place).where(F.col("place") <= (1 - similarity) * F.col("size") + 1e-9)
+    # Places that a text has left before it differs too much from one that shares its first shingle.
+    starts = written(starts.select("key", "class", "shingle", (differing * F.col("size") - F.col("place")).alias("left")), "rare-shingles")
+    a, b = (starts.withColumnsRenamed({"key": x, "class": f"class_{x}", "left": f"left_{x}"}) for x in "ab")
+    a = a.where("left_a >= -1e-9")
+    # Classes are paired before their texts, so that texts of one class never meet.
+    classes = a.select("shingle", "class_a").distinct().join(b.select("shingle", "class_b").distinct(), "shingle").where("class_a <> class_b")
+    found = a.join(classes, ["shingle", "class_a"]).join(b, ["shingle", "class_b"]).where("left_a + left_b >= -1e-9")
+    ends = F.struct("a", "class_a"), F.struct(F.col("b").alias("a"), F.col("class_b").alias("class_a"))
+    pairs = found.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).distinct()
+    return pairs.select("x.a", "x.class_a", F.col("y.a").alias("b"), F.col("y.class_a").alias("class_b"))
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``classes`` (key, class) after those that ``links`` (class_a, class_b) connect became one."""
+    merged = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
+    merged = merged.withColumnsRenamed({"node": "class"})
+    return written(
+        classes.join(merged, "class", "left").select("key", F.coalesce("component", "class").alias("class")), "text-classes"
+    )
+
+
 def _classes(signed: DataFrame, similarity: float) -> DataFrame:
     """(key, class) of all keys that are similar to another; a class is named by its least key."""
     members = signed.select("key", F.explode("bands").alias("band"))
@@ -208,14 +250,18 @@ def _classes(signed: DataFrame, similarity: float) -> DataFrame:
         least = pairs.groupBy("a", "class_a").agg(F.min(F.struct("b", "class_b")).alias("least"))
         pairs = written(pairs.distinct() if turn else least.select("a", "class_a", "least.*"), "compared-pairs")
         links = written(_similar(pairs, sets, similarity), "similar-pairs")
-        if turn and links.isEmpty():
-            return classes
-        merged = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
-        merged = merged.withColumnsRenamed({"node": "class"})
-        classes = written(
-            classes.join(merged, "class", "left").select("key", F.coalesce("component", "class").alias("class")), "text-classes"
-        )
+        found = links.count()
+        if found:
+            classes = _merged(classes, links)
+        if turn and found * FEW_LINKS <= total / BANDS:
+            break
         turn += 1
+    # Two texts were compared if either led, so a band of two is done.
+    undecided = join_groups(placed, bands.where("first <> last and size > 2"), "band", "size", total).select("key").distinct()
+    undecided = written(undecided.join(classes, "key").join(sets, "key"), "undecided-texts")
+    pairs = written(_possible_pairs(undecided, similarity), "possible-pairs")
+    links = written(_similar(pairs, sets, similarity), "last-similar-pairs")
+    return classes if links.isEmpty() else _merged(classes, links)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

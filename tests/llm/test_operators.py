@@ -91,6 +91,17 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_near_duplicates_are_found_among_many_texts_of_one_template(spark):
+    # All texts have a similarity of 0.77 by the template; those of a pair also share the start of their own part.
+    template, texts = words(1, 178), []
+    for pair in range(300):
+        shared = words(1000 + pair, 6) if pair < 100 else ""
+        texts += [f"{template} {shared} {words(2000 + 2 * pair + n, 20 if shared else 26)}" for n in range(2)]
+    docs = spark.createDataFrame([(n, t, "en", "s") for n, t in enumerate(texts)], DOCS)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {n: n - n % 2 if n < 200 else n for n in range(600)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(3)
     elements = draw.integers(0, 2**63, 300).astype(np.uint64)
