@@ -1,11 +1,11 @@
-"""Group documents whose texts are nearly the same, by weighted signatures made of hashed darts.
-
-A text is a set of five-word shingles, each weighted by how often it occurs.  Darts
-are thrown at the plane of shingle weight against rank: where they land depends on
-the shingle alone, so two texts share the darts that hit the weight both have.  Every
-dart belongs to one signature coordinate, and a coordinate keeps the dart of the least
-rank.  Two texts agree in a coordinate with a probability equal to their weighted
-Jaccard similarity.  Since few darts are thrown per coordinate, however long the text,
+"""Group documents whose texts are nearly the same, by signatures made of hashed darts.
+
+A text is a set of five-word shingles, however often each occurs: a text written
+twice in a row is like the text itself.  Darts are thrown at the plane of shingle weight,
+here always 1, against rank: where they land depends on the shingle alone, so two texts
+share the darts that hit the shingles both have.  Every dart belongs to one signature
+coordinate, and a coordinate keeps the dart of the least rank.  Two texts agree in a
+coordinate with a probability equal to their Jaccard similarity.  Since few darts are thrown per coordinate, however long the text,
 signing costs little more than reading the shingles.
 
 Coordinates are joined into bands.  Texts that share a band are compared exactly, but
@@ -101,8 +101,8 @@ def dart_signatures(document: np.ndarray, element: np.ndarray, weight: np.ndarra
     return darts.reshape(documents, length)
 
 
-def shingle_hashes(text: str, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of a text, hashed, and how often each occurs; ``known`` remembers word hashes.
+def shingle_hashes(text: str, known: dict[bytes, int]) -> np.ndarray:
+    """The distinct shingles of a text, hashed; ``known`` remembers word hashes.
 
     A text of fewer than five words is one shingle; a text without words has none.
     """
@@ -114,11 +114,11 @@ def shingle_hashes(text: str, known: dict[bytes, int]) -> tuple[np.ndarray, np.n
     ids = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(ids))
     if not width:
-        return ids, ids
+        return ids
     count, windows = len(ids) - width + 1, np.full(len(ids) - width + 1, width, np.uint64)
     for k in range(width):
         windows = windows * np.uint64(0x9E3779B97F4A7C15) + ids[k : k + count]
-    return np.unique(mix(windows), return_counts=True)
+    return np.unique(mix(windows))
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +128,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, sets, waiting = [], [], 0
 
     def sign() -> pa.RecordBatch:
-        sizes = np.array([len(shingles) for shingles, _ in sets])
-        counts = np.concatenate([count for _, count in sets])
-        elements = np.concatenate([shingles for shingles, _ in sets])
-        darts = dart_signatures(np.repeat(np.arange(len(sets)), sizes), elements, 1 + np.log(counts), len(sets), BANDS * ROWS)
+        sizes = np.array([len(shingles) for shingles in sets])
+        elements = np.concatenate(sets)
+        darts = dart_signatures(np.repeat(np.arange(len(sets)), sizes), elements, np.ones(len(elements)), len(sets), BANDS * ROWS)
         bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
         for row in range(ROWS):
             bands = mix(bands + darts[:, row::ROWS])
@@ -151,10 +150,10 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             seen.add(key.as_py())
             shingles = shingle_hashes(text.as_py(), known)
-            if len(shingles[0]):
+            if len(shingles):
                 keys.append(key.as_py())
                 sets.append(shingles)
-                waiting += len(shingles[0])
+                waiting += len(shingles)
             if waiting >= STEP_SHINGLES:
                 yield sign()
                 keys, sets, waiting = [], [], 0

@@ -102,6 +102,13 @@ def test_near_duplicates_are_found_among_many_texts_of_one_template(spark):
     assert found == {n: n - n % 2 if n < 200 else n for n in range(600)}
 
 
+def test_repeated_texts_are_near_duplicates_of_the_single_text(spark):
+    texts = [" ".join([words(n // 2, 200)] * (1 + n % 2 * 3)) for n in range(40)]
+    docs = spark.createDataFrame([(n, t, "en", "s") for n, t in enumerate(texts)], DOCS)
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {n: n - n % 2 for n in range(40)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(3)
     elements = draw.integers(0, 2**63, 300).astype(np.uint64)
