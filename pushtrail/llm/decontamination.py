@@ -33,17 +33,34 @@ UNITS = (
 )
 
 
-def template(text: Column) -> Column:
-    """The text with placeholders and in lower case; its white space stays."""
+CAPITALISED = r"\p{Lu}\p{Ll}+"
+#: Joins the words of one name; it is no white space to WHITE_SPACE.
+JOINT = "\u00a0"
+
+
+def _joined_names(text: Column) -> Column:
+    """The text with successive capitalised words made one word."""
+    return F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}])({CAPITALISED})\x20(?={CAPITALISED})", f"$1{JOINT}")
+
+
+def template(text: Column, any_start: bool = False) -> Column:
+    """The text with placeholders and in lower case; its white space stays.
+
+    A capitalised word within a sentence is a name.  The first word of a sentence may be any
+    word: it stays, or with ``any_start`` counts as a name too.
+    """
     numbers = F.regexp_replace(text, r"\d[\d.,:/]*", NUMBER)
     units = F.regexp_replace(numbers, rf"{NUMBER}([\x20-]?)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"{NUMBER}$1{UNIT}")
-    # A capitalised word within a sentence; the first word of a sentence may be any word.
-    return F.lower(F.regexp_replace(units, r"(?<=[\p{L},;>]\x20)\p{Lu}\p{Ll}+", NAME))
+    name = rf"(?<![\p{{L}}\p{{N}}]){CAPITALISED}(?:{JOINT}{CAPITALISED})*" if any_start else rf"(?<=[\p{{L}},;>]\x20){CAPITALISED}"
+    return F.lower(F.regexp_replace(units, name, NAME))
 
 
 def _windows(texts: DataFrame, keys: list[str], first_words: list[str] | None = None) -> DataFrame:
-    """(keys, text, shapes, pos, window): runs of WINDOW_WORDS template words, hashed.
+    """(keys, any_start, text, shapes, pos, window): runs of WINDOW_WORDS template words, hashed.
 
+    Every text is read twice: with the first words of sentences as they are, and with all
+    capitalised words as names, successive ones as one name.  The second reading finds names that start sentences
+    or have another number of words, the first one text in other capitals.
     With ``first_words``, only the runs that start with one of them.
     """
     count = F.size("shapes") - (WINDOW_WORDS - 1)
@@ -51,10 +68,17 @@ def _windows(texts: DataFrame, keys: list[str], first_words: list[str] | None =
     if first_words is not None:
         found = F.transform("shapes", lambda word, i: F.when(word.isin(first_words) & (i < count), i))
         starts = F.array_compact(found)
+    joined = _joined_names(F.col("text"))
+    readings = F.array(
+        *[
+            F.struct(F.lit(any_start).alias("any_start"), text.alias("text"), F.split(template(text, any_start), WHITE_SPACE).alias("shapes"))
+            for any_start, text in ((False, F.col("text")), (True, joined))
+        ]
+    )
     return (
-        texts.withColumn("shapes", F.split(template(F.col("text")), WHITE_SPACE))
+        texts.select(*keys, F.inline(readings))
         .where(F.size("shapes") >= WINDOW_WORDS)
-        .select(*keys, "text", "shapes", F.explode(starts).alias("pos"))
+        .select(*keys, "any_start", "text", "shapes", F.explode(starts).alias("pos"))
         .withColumn("window", F.xxhash64(F.slice("shapes", F.col("pos") + 1, WINDOW_WORDS)))
     )
 
@@ -81,14 +105,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float
     rank = F.struct((~first.startswith("<")).alias("literal"), F.length(first).alias("length"), (-F.col("pos")).alias("early"))
     places = F.filter(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1)), lambda k: F.get("shapes", F.col("pos") + k).startswith("<"))
     slots = F.transform(places, lambda k: F.struct(k.alias("k"), _word("text", F.col("pos") + k).alias("value")))
-    chosen = windows.groupBy("item_id", "item_key", F.floor(F.col("pos") / BLOCK_WINDOWS).alias("block")).agg(
+    chosen = windows.groupBy("item_id", "item_key", "any_start", F.floor(F.col("pos") / BLOCK_WINDOWS).alias("block")).agg(
         F.max_by(F.struct("window", F.col("pos").alias("item_pos"), first.alias("first"), slots.alias("slots")), rank).alias("w")
     )
-    wanted = written(chosen.select("item_id", "item_key", "w.*"), "benchmark-windows")
-    sizes = wanted.groupBy("item_id", "item_key").agg(F.count(F.lit(1)).alias("item_windows"))
+    wanted = written(chosen.select("item_id", "item_key", "any_start", "w.*"), "benchmark-windows")
+    sizes = wanted.groupBy("item_id", "item_key", "any_start").agg(F.count(F.lit(1)).alias("item_windows"))
     words = [row["first"] for row in wanted.select("first").distinct().limit(SEARCHED_WORDS + 1).collect()]
     few = len(words) <= SEARCHED_WORDS
-    wanted = wanted.drop("first").join(sizes, ["item_id", "item_key"])
+    wanted = wanted.drop("first").join(sizes, ["item_id", "item_key", "any_start"])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("text is not null").withColumn("text_key", F.xxhash64("text"))
     filled = F.transform(
@@ -96,14 +120,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float
     )
     matches = (
         _windows(texts, ["doc_id", "text_key"], words if few else None)
-        .join(F.broadcast(wanted) if few else wanted, "window")
+        .join(F.broadcast(wanted) if few else wanted, ["any_start", "window"])
         .select(
-            "doc_id", "text_key", "item_id", "item_key", "item_windows", "item_pos",
+            "doc_id", "text_key", "item_id", "item_key", "any_start", "item_windows", "item_pos",
             (F.col("pos") - F.col("item_pos")).alias("shift"), filled.alias("filled"),
         )
     )
     # One group is one question at one place of one text, so it has no more rows than the question has windows.
-    pieces = matches.groupBy("doc_id", "text_key", "item_id", "item_key", "item_windows", "shift").agg(
+    pieces = matches.groupBy("doc_id", "text_key", "item_id", "item_key", "any_start", "item_windows", "shift").agg(
         F.count_distinct("item_pos").alias("n"), F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled")
     )
     asked = F.array_distinct(F.transform("filled", lambda s: s["asked"]))

@@ -133,6 +133,22 @@ def test_changed_questions_are_found_if_values_change_throughout(spark, odd_docs
     assert decontamination.without_contamination(no_docs, benchmark).count() == 0
 
 
+def test_questions_are_found_under_other_names(spark):
+    # Made-up word problems: names start the sentences, and one has two words.
+    asked = {
+        1: "Nora has 12 apples. Nora gives 5 of them to Liam. Nora then buys 3 more. How many apples does Nora have now?",
+        2: "Omar Reyes drives 40 km. Omar Reyes rests and drives 20 km more. How far did Omar Reyes drive on that day?",
+    }
+    benchmark = spark.createDataFrame(list(asked.items()), "item_id long, text string")
+    rows = [
+        (1, asked[1].replace("Nora", "Ada").replace("Liam", "Ben").replace("12", "17")), (2, asked[2].replace("Omar Reyes", "Ida")),
+        (4, "Nora has a dog. Nora walks it to the park every day. How many parks does the town have now?"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.find_contamination(docs, benchmark).where("consistent").collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} >= {(1, 1), (2, 2)} and not any(r["doc_id"] == 4 for r in found)
+
+
 def test_secrets_of_many_owners_are_examples(spark, odd_docs, no_docs):
     copied, own = "token=abcdef123456ghij", "x password: 'q1w2e3r4t5y6u7'"
     rows = [(n, copied, "en", f"s{n}") for n in range(3)] + [(3, own, "en", "s0"), (4, "AKIA0123 token=short", "en", None)]
