@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushtrail.llm import decontamination, mixing, near_duplicates, outliers, secrets, sharding, surrogates, token_packing, toxicity
+from pushtrail.llm import (
+    content_sort, decontamination, mixing, near_duplicates, outliers, secrets, sharding, surrogates, token_packing, toxicity, whitening,
+)
 from pushtrail.session import fresh_dir
 from pushtrail.sources.tables import read_table
 
@@ -113,3 +115,15 @@ def surrogate_texts(spark: SparkSession, tables_dir: str, key: str = "documents"
     """
     replaced = surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key)
     return replaced.select("doc_id", "text", "entities")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have exactly the same text, and the one of each such group that stays: the latest."""
+    found = content_sort.exact_duplicates(read_table(spark, tables_dir, "documents"), carry=["doc_id"], keep_largest=True)
+    return found.select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight main components of all embeddings, each with variance 1 and uncorrelated with the others."""
+    found = whitening.whitened_embeddings(read_table(spark, tables_dir, "embeddings"))
+    return found.select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
