@@ -24,6 +24,40 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write one row of each ``key``, in buckets of it, and read them back; joins on the key leave them where they are."""
+    spark = df.sparkSession
+    buckets, path = int(spark.conf.get("spark.sql.shuffle.partitions")), fresh_dir(spark, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    df.repartition(buckets, key).dropDuplicates([key]).write.option("path", path).bucketBy(buckets, key).saveAsTable(table)
+    return spark.table(table)
+
+
+def row_name() -> Column:
+    """A column that names each row of a table read from Parquet files: (file, row), in the order of writing.
+
+    This lets a job decide on rows without their texts and attach these once, by ``attached``.
+    """
+    # Files are numbered in the order of their rows; a number of more digits makes a longer name.
+    path = F.struct(F.length("_metadata.file_path").alias("length"), F.col("_metadata.file_path").alias("path"))
+    return F.struct(path.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def attached(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the rows of ``docs`` as column doc to ``found``, whose column ``at`` names them.
+
+    The texts are shuffled once and not sorted: the small side of the join is kept in memory.
+    """
+    rows = docs.select(row_name().alias("at"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return rows.join(found.hint("shuffle_hash"), "at")
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """(doc, doc_id, text_key): all columns of a document in one, its id, and the hash of its text."""
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(doc.alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_key"))
+
+
 def with_defaults(docs: DataFrame, **types: str) -> DataFrame:
     """Only the named columns, cast to their types; a column the table lacks is null."""
     return docs.select(

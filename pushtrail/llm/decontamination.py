@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import written
+from pushtrail.llm.common import keyed_rows, written
 
 WINDOW_WORDS = 5
 #: Of so many successive windows of a question, the one that starts with the longest word stands for all.
@@ -22,6 +22,8 @@ LEAST_SHARE = 0.6
 #: While the chosen windows start with so many different words, text is searched for these
 #: words and the windows are broadcast.  For a larger benchmark all windows of the text are joined.
 SEARCHED_WORDS = 20_000
+#: So many windows, each a small row, may be broadcast.
+BROADCAST_WINDOWS = 200_000
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -95,12 +97,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float
     ``least_share``.  ``changed`` counts its placeholders with another value than in the
     question, and ``consistent`` says that equal values were replaced by equal ones.
     ``text_key`` is the hash of the text, which with doc_id names a row.  Questions of
-    fewer than five words identify nothing and are never found; null and empty texts hold
-    none.  An item listed several times is found once for each different text.
+    fewer than five words, or of placeholders only, identify nothing and are never found; null
+    and empty texts hold none.  An item listed several times is found once for each different
+    text, and so is a document whose row is repeated.  An empty table gives no rows; columns
+    other than doc_id, item_id and text are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("text is not null").distinct().withColumn("item_key", F.xxhash64("text"))
     windows = _windows(items, ["item_id", "item_key"])
+    # Placeholders alone fit any row of numbers.
+    windows = windows.where(F.exists(F.slice("shapes", F.col("pos") + 1, WINDOW_WORDS), lambda word: ~word.startswith("<")))
     first = F.get("shapes", F.col("pos"))
     rank = F.struct((~first.startswith("<")).alias("literal"), F.length(first).alias("length"), (-F.col("pos")).alias("early"))
     places = F.filter(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1)), lambda k: F.get("shapes", F.col("pos") + k).startswith("<"))
@@ -111,7 +117,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float
     wanted = written(chosen.select("item_id", "item_key", "any_start", "w.*"), "benchmark-windows")
     sizes = wanted.groupBy("item_id", "item_key", "any_start").agg(F.count(F.lit(1)).alias("item_windows"))
     words = [row["first"] for row in wanted.select("first").distinct().limit(SEARCHED_WORDS + 1).collect()]
-    few = len(words) <= SEARCHED_WORDS
+    few = len(words) <= SEARCHED_WORDS and wanted.count() <= BROADCAST_WINDOWS
     wanted = wanted.drop("first").join(sizes, ["item_id", "item_key", "any_start"])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("text is not null").withColumn("text_key", F.xxhash64("text"))
@@ -143,9 +149,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """The documents that hold no benchmark question with consistently replaced values."""
+    """The documents that hold no benchmark question with consistently replaced values, with all their columns."""
     found = find_contamination(docs, benchmark, least_share).where("consistent").select("doc_id", "text_key").distinct()
     found = written(found, "contaminated")
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
-    same = (keyed["_text_key"] == found["text_key"]) & keyed["doc_id"].cast("long").eqNullSafe(found["doc_id"])
-    return keyed.join(found, same, "left_anti").drop("_text_key")
+    keyed = keyed_rows(docs)
+    same = (keyed["text_key"] == found["text_key"]) & keyed["doc_id"].eqNullSafe(found["doc_id"])
+    return keyed.join(found, same, "left_anti").select("doc.*")

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import WORD, written
+from pushtrail.llm.common import WORD, bucketed, keyed_rows, written
 from pushtrail.operators.components import connected_components
 from pushtrail.operators.joins import join_groups
 
@@ -42,7 +42,10 @@ STEP_SHINGLES = 200_000
 #: Height of the first layer of ranks; each further layer doubles the height so far.
 FIRST_LAYER = 0.125
 
-SIGNED = "key long, size int, bands array<long>, shingles array<int>"
+#: Numbers of 64 bits in a sketch.  Each shingle turns one bit, so two sketches differ in no more bits than the sets in shingles.
+SKETCH = 8
+
+SIGNED = "key long, size int, bands array<long>, sketch array<long>, shingles array<int>"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -121,6 +124,12 @@ def shingle_hashes(text: str, known: dict[bytes, int]) -> np.ndarray:
     return np.unique(mix(windows))
 
 
+def sketches(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sketches of sets that begin at ``starts``: SKETCH numbers for each."""
+    bits, numbers = np.uint64(1) << (elements & np.uint64(63)), elements >> np.uint64(6) & np.uint64(SKETCH - 1)
+    return np.stack([np.bitwise_xor.reduceat(np.where(numbers == n, bits, np.uint64(0)), starts) for n in range(SKETCH)], axis=1)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sign (key, text) rows, each key once; texts without words are left out."""
     seen: set[int] = set()
@@ -139,6 +148,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()),
                 pa.ListArray.from_arrays(pa.array(band_ends), pa.array(bands.ravel().view(np.int64))),
+                pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH), pa.array(sketches(elements, set_ends[:-1]).ravel().view(np.int64))
+                ),
                 pa.ListArray.from_arrays(pa.array(set_ends), pa.array((elements >> np.uint64(32)).astype(np.uint32).view(np.int32))),
             ],
             [column.split()[0] for column in SIGNED.split(", ")],
@@ -171,42 +183,75 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     of_leader = sets.select(F.col("key").alias("b"), F.col("shingles").alias("b_set"))
     of_member = sets.select(F.col("key").alias("a"), F.col("shingles").alias("a_set"))
     leaders = dealt.select("b", "share").distinct().join(of_leader, "b")
+    a_size, b_size = F.size("a_set"), F.size("b_set")
     return (
         dealt.join(of_member, "a")
         .join(leaders, ["b", "share"])
+        .where(F.least(a_size, b_size) >= similarity * F.greatest(a_size, b_size) - 1e-9)
         .withColumn("both", F.size(F.array_intersect("a_set", "b_set")))
-        .where(F.col("both") >= similarity * (F.size("a_set") + F.size("b_set") - F.col("both")) - 1e-9)
+        .where(F.col("both") >= similarity * (a_size + b_size - F.col("both")) - 1e-9)
         .select(pairs.columns)
     )
 
 
+def _may_be_similar(similarity: float) -> Column:
+    """False for rows a and b of _possible_pairs that cannot be similar, by the bounds that they carry."""
+    differing = (1 - similarity) / (1 + similarity)
+    bits = sum(F.bit_count(F.get("a.sketch", F.lit(n)).bitwiseXOR(F.get("b.sketch", F.lit(n)))) for n in range(SKETCH))
+    return (
+        (F.col("a.left") + F.col("b.left") >= -1e-9)
+        & (F.col("a.high") >= similarity * F.col("b.low") - 1e-9)
+        & (F.col("b.high") >= similarity * F.col("a.low") - 1e-9)
+        & ((F.col("a.texts") > 1) | (F.col("b.texts") > 1) | (bits <= differing * (F.col("a.low") + F.col("b.low")) + 1e-9))
+    )
+
+
 def _possible_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, class_a, b, class_b) of ``texts`` (key, class, shingles), among them all similar ones of different classes.
+    """Pairs (a, class_a, b, class_b) of ``texts`` (key, class, size, sketch, shingles), among them all similar ones of different classes.
 
     Each text's shingles are put in one order, rarest first.  What stands before the first
     shingle that two texts share is in one of them only, and similar texts differ in few
     shingles.  So that shingle stands near the start of both, and very near that of one.
     Shingles that only one class has come first of all: they take up places, but join nothing.
+    Sizes and sketches rule out most of the pairs that remain.
     """
     differing = (1 - similarity) / (1 + similarity)
-    each = texts.select("key", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    each = texts.select("key", "class", "size", "sketch", F.explode("shingles").alias("shingle"))
     spread = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("class").alias("first"), F.max("class").alias("last"))
     spread = written(spread.where("first <> last").select("shingle", "texts"), "spread-shingles")
-    total = texts.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    total = texts.agg(F.sum("size")).first()[0] or 0
     shared = join_groups(each, spread, "shingle", "texts", total)
     of_text = Window.partitionBy("key")
     place = F.col("size") - F.count(F.lit(1)).over(of_text) + F.row_number().over(of_text.orderBy("texts", "shingle")) - 1
     starts = shared.withColumn("place", place).where(F.col("place") <= (1 - similarity) * F.col("size") + 1e-9)
     # Places that a text has left before it differs too much from one that shares its first shingle.
-    starts = written(starts.select("key", "class", "shingle", (differing * F.col("size") - F.col("place")).alias("left")), "rare-shingles")
-    a, b = (starts.withColumnsRenamed({"key": x, "class": f"class_{x}", "left": f"left_{x}"}) for x in "ab")
-    a = a.where("left_a >= -1e-9")
+    starts = starts.withColumn("left", differing * F.col("size") - F.col("place"))
+    starts = written(starts.select("shingle", "class", "key", "left", F.col("size").alias("low"), F.col("size").alias("high"), "sketch", F.lit(1).alias("texts")), "rare-shingles")
+
     # Classes are paired before their texts, so that texts of one class never meet.
-    classes = a.select("shingle", "class_a").distinct().join(b.select("shingle", "class_b").distinct(), "shingle").where("class_a <> class_b")
-    found = a.join(classes, ["shingle", "class_a"]).join(b, ["shingle", "class_b"]).where("left_a + left_b >= -1e-9")
-    ends = F.struct("a", "class_a"), F.struct(F.col("b").alias("a"), F.col("class_b").alias("class_a"))
-    pairs = found.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).distinct()
-    return pairs.select("x.a", "x.class_a", F.col("y.a").alias("b"), F.col("y.class_a").alias("class_b"))
+    classes = starts.groupBy("shingle", "class").agg(
+        F.max("key").alias("key"), F.max("left").alias("left"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.max("sketch").alias("sketch"), F.count(F.lit(1)).alias("texts"),
+    )
+    classes = written(classes, "rare-shingle-classes")
+    # Of two classes that both stand near enough to the start, the smaller number comes first.
+    once = (F.col("b.left") < -1e-9) | (F.col("a.class") < F.col("b.class"))
+    met = classes.where("left >= -1e-9").alias("a").join(
+        classes.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") != F.col("b.class")) & once & _may_be_similar(similarity)
+    )
+    # The class with fewer texts is named first.
+    ordered = [F.struct(F.col(f"{x}.texts").alias("texts"), F.col(f"{x}.class").alias("class"), F.col(f"{x}.key").alias("key")) for x in "ab"]
+    met = written(met.select("a.shingle", F.least(*ordered).alias("few"), F.greatest(*ordered).alias("many")), "paired-classes")
+    # Only the texts of the smaller class are listed for each pair; then they meet those of the larger one.
+    spread_out = met.where("many.texts > 1").select("shingle", F.col("few.class").alias("class"), F.col("many.class").alias("other"))
+    listed = spread_out.join(starts, ["shingle", "class"])
+    found = listed.alias("a").join(
+        starts.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.other") == F.col("b.class")) & _may_be_similar(similarity)
+    )
+    pairs = met.where("many.texts = 1").select("few.key", "few.class", F.col("many.key").alias("b"), F.col("many.class").alias("class_b")).unionAll(
+        found.select("a.key", "a.class", "b.key", "b.class")
+    ).toDF("a", "class_a", "b", "class_b")
+    return pairs.distinct()
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -228,8 +273,7 @@ def _classes(signed: DataFrame, similarity: float) -> DataFrame:
     )
     keys = crowded.select("key").distinct()
     total = crowded.count()
-    # Copies of a text in several files were signed once in each.
-    sets = written(signed.join(keys, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    sets = signed.select("key", "shingles")
     classes, turn = keys.withColumn("class", F.col("key")), 0
     while True:
         placed = crowded.join(classes, "key") if turn else crowded.withColumn("class", F.col("key"))
@@ -257,7 +301,7 @@ def _classes(signed: DataFrame, similarity: float) -> DataFrame:
         turn += 1
     # Two texts were compared if either led, so a band of two is done.
     undecided = join_groups(placed, bands.where("first <> last and size > 2"), "band", "size", total).select("key").distinct()
-    undecided = written(undecided.join(classes, "key").join(sets, "key"), "undecided-texts")
+    undecided = written(signed.drop("bands").join(undecided.join(classes, "key"), "key"), "undecided-texts")
     pairs = written(_possible_pairs(undecided, similarity), "possible-pairs")
     links = written(_similar(pairs, sets, similarity), "last-similar-pairs")
     return classes if links.isEmpty() else _merged(classes, links)
@@ -270,12 +314,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     ``similarity`` are linked, and linked documents form a class, named by its least
     doc_id (``class_id``).  Copies of a text always share a class.  A text of fewer than five words is
     one shingle.  Null texts and texts without words are like no other: each is a class
-    of its own, with a null text_key.
+    of its own, with a null text_key.  An empty table gives no rows; columns other than doc_id
+    and text are ignored.
     """
     text = F.col("text").cast("string")
     has_words = text.rlike(WORD)
     rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(has_words, F.xxhash64(text)).alias("text_key")), "text-keys")
-    signed = written(docs.where(has_words).select(F.xxhash64(text), text).mapInArrow(_signed, SIGNED), "signatures")
+    signed = docs.where(has_words).select(F.xxhash64(text), text).mapInArrow(_signed, SIGNED)
+    # Copies of a text in several files were signed once in each.
+    signed = bucketed(signed, "key", "signatures")
     classes = _classes(signed, similarity).withColumnRenamed("key", "text_key")
     texts = rows.where("text_key is not null").groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"))
     texts = written(texts.join(classes, "text_key", "left").withColumn("class", F.coalesce("class", "text_key")), "texts")
@@ -293,7 +340,7 @@ def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) ->
     """The documents with one of each class, that of the least doc_id.
 
     Rows that repeat a document, id and text alike, are reduced to one.  Null texts and
-    texts without words stay.
+    texts without words stay.  All columns are kept, whatever their names.
     """
     classes = written(near_duplicate_classes(docs, similarity).where("class_size > 1"), "near-duplicates")
     of_row = F.struct("doc_id", "text_key")
@@ -301,13 +348,13 @@ def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) ->
     copies = written(classes.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("times")), "duplicate-rows")
 
     def same(a: DataFrame, b: DataFrame) -> Column:
-        return (a["_text_key"] == b["text_key"]) & a["doc_id"].cast("long").eqNullSafe(b["doc_id"])
+        return (a["text_key"] == b["text_key"]) & a["doc_id"].eqNullSafe(b["doc_id"])
 
     others = copies.join(first, (copies["text_key"] == first["text_key"]) & copies["doc_id"].eqNullSafe(first["doc_id"]), "left_anti")
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
+    keyed = keyed_rows(docs)
     kept = keyed.join(others, same(keyed, others), "left_anti")
     repeated = copies.where("times > 1")
     if not repeated.isEmpty():
-        once = kept.join(repeated, same(kept, repeated), "left_semi").dropDuplicates(["doc_id", "_text_key"])
+        once = kept.join(repeated, same(kept, repeated), "left_semi").dropDuplicates(["doc_id", "text_key"])
         kept = kept.join(repeated, same(kept, repeated), "left_anti").unionByName(once)
-    return kept.drop("_text_key")
+    return kept.select("doc.*")

@@ -4,7 +4,7 @@ What is usual comes from the documents themselves, so it must not be bent by the
 junk among them.  The minimum-covariance-determinant estimate is the mean and
 covariance of the three quarters of a group's documents that lie closest together.
 It is found by concentration steps: measure all distances with the current estimate,
-keep the nearest three quarters, estimate again.  Each step is two aggregations over
+keep the nearest three quarters, estimate again, until no determinant falls any more.  Each step is two aggregations over
 all documents of all groups at once; only one small row per group goes between them.
 """
 
@@ -26,7 +26,8 @@ from pushtrail.operators.joins import BROADCAST_GROUPS, join_groups
 DIMENSIONS = 4
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.75
-STEPS = 4
+#: Steps go on while the log determinant of any group falls by more than this.
+STILL_FALLING = 0.001
 #: Smallest standard deviation of a statistic.  Most text has no symbols or repeats at all,
 #: and a deviation below this is no sign of junk.
 LEAST_DEVIATION = 0.05
@@ -111,12 +112,18 @@ def robust_estimates(vectors: DataFrame, total: int, few: bool) -> DataFrame:
     )
     precision = [1 / (F.pow(F.col("mad")[i] * 1.4826, 2) + LEAST_DEVIATION**2) for i in range(DIMENSIONS)]
     diagonal = F.array(*[precision[i] if i == j else F.lit(0.0) for i in range(DIMENSIONS) for j in range(DIMENSIONS)])
-    from_medians = F.struct("mean", diagonal.alias("inverse"), F.lit(0.0).alias("log_determinant"))
-    estimates = written(
-        spread.select("group", "members", from_medians.alias("a"), _estimator(1.0)("moments").alias("b")), "outlier-starts"
-    )
-    core = _estimator(_widening(CORE))
-    for _ in range(STEPS):
+    # The starts are no estimates from a core yet, so the first step always counts as an improvement.
+    unknown = F.lit(math.inf).alias("log_determinant")
+    from_medians = F.struct("mean", diagonal.alias("inverse"), unknown)
+    from_all = F.struct("all.mean", "all.inverse", unknown)
+    starts = spread.select("*", _estimator(1.0)("moments").alias("all"))
+    estimates = written(starts.select("group", "members", from_medians.alias("a"), from_all.alias("b")), "outlier-starts")
+    core, falling = _estimator(_widening(CORE)), total > 0
+
+    def better(old: str, new: str) -> Column:
+        return F.when(F.col(f"{old}.log_determinant") <= F.col(f"{new}.log_determinant"), F.col(old)).otherwise(F.col(new))
+
+    while falling:
         measured = join_groups(vectors, estimates, "group", "members", total, few).select(
             "group", "members", *vector, _distance(vector, F.col("a")).alias("da"), _distance(vector, F.col("b")).alias("db")
         )
@@ -128,9 +135,17 @@ def robust_estimates(vectors: DataFrame, total: int, few: bool) -> DataFrame:
             F.first("members").alias("members"),
             _moments(vector, F.col("da") <= F.col("la")).alias("a"), _moments(vector, F.col("db") <= F.col("lb")).alias("b"),
         )
-        estimates = written(nearest.select("group", "members", core("a").alias("a"), core("b").alias("b")), "outlier-step")
-    best = F.when(F.col("a.log_determinant") <= F.col("b.log_determinant"), F.col("a")).otherwise(F.col("b"))
-    final = join_groups(vectors, estimates.select("group", "members", best.alias("best")), "group", "members", total, few)
+        found = nearest.select("group", core("a").alias("new_a"), core("b").alias("new_b"))
+        fall = [F.col(f"{start}.log_determinant") - F.col(f"new_{start}.log_determinant") for start in "ab"]
+        estimates = written(
+            estimates.join(found, "group").select(
+                "group", "members", better("a", "new_a").alias("a"), better("b", "new_b").alias("b"), F.greatest(*fall).alias("fall")
+            ),
+            "outlier-step",
+        )
+        # Determinants cannot fall for ever: LEAST_DEVIATION holds them up.
+        falling = not estimates.where(F.col("fall") > STILL_FALLING).isEmpty()
+    final = join_groups(vectors, estimates.select("group", "members", better("a", "b").alias("best")), "group", "members", total, few)
     inside = _distance(vector, F.col("best")) <= _chi_square_limit(0.975, DIMENSIONS)
     weighted = final.groupBy("group").agg(F.first("members").alias("members"), _moments(vector, inside).alias("moments"))
     return weighted.select("group", "members", _estimator(_widening(0.975))("moments").alias("estimate"))

@@ -14,7 +14,7 @@ from bisect import bisect_left, insort
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import CHUNK_ROWS, running_total, written
+from pushtrail.llm.common import CHUNK_ROWS, attached, row_name, running_total, written
 from pushtrail.operators.joins import join_groups
 
 #: Sizes are rounded up to so many significant bits: a class is exact or within 1 / 2048.
@@ -113,12 +113,12 @@ def assign_shards(
     written; ``docs`` must then be read from the files of one written table.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")) if "text" in docs.columns else F.lit("")
-    doc = F.struct(*[F.col(f"`{c}`") for c in (docs.columns if carry is None else carry)])
+    carried = docs.select(*[F.col(f"`{c}`") for c in (docs.columns if carry is None else carry)])
+    doc = row_name() if in_order else F.struct(*[F.col(f"`{c}`") for c in carried.columns])
     doc_id = F.col("doc_id") if "doc_id" in docs.columns else F.lit(None)
     rows = docs.select(
         doc.alias("doc"), doc_id.cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(text.cast("binary")).alias("group"),
-        *([F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")] if in_order else []),
     )
     groups = written(
         rows.groupBy("group")
@@ -144,10 +144,10 @@ def assign_shards(
     )
     total = sum(row["members"] for row in classes)
     sharded = join_groups(rows, placed, "group", "members", total)
-    if in_order:
-        # Files are numbered in the order of their rows; a number of more digits makes a longer name.
-        chunk = F.struct(F.length("file").alias("length"), "file", F.floor(F.col("row") / CHUNK_ROWS).alias("part"))
-        slotted = running_total(sharded, ["shard"], ["row"], F.lit(1), "slot", chunk)
-    else:
+    if not in_order:
         slotted = running_total(sharded, ["shard"], ["doc_id", "group"], F.lit(1), "slot")
-    return slotted.select("doc", "size", "text_crc32", "shard", "slot")
+        return slotted.select("doc", "size", "text_crc32", "shard", "slot")
+    chunk = F.struct("doc.file", F.floor(F.col("doc.row") / CHUNK_ROWS).alias("part"))
+    slotted = running_total(sharded.withColumn("row", F.col("doc.row")), ["shard"], ["row"], F.lit(1), "slot", chunk)
+    placed = written(slotted.select(F.col("doc").alias("at"), "size", "text_crc32", "shard", "slot"), "shard-slots")
+    return attached(placed, carried).select("doc", "size", "text_crc32", "shard", "slot")

@@ -119,11 +119,11 @@ def test_dart_signatures_estimate_weighted_similarity():
 
 def test_changed_questions_are_found_if_values_change_throughout(spark, odd_docs, no_docs):
     asked = "a farmer has 12 apples and gives 5 kg away so how many of the 12 apples does the farmer keep until evening comes"
-    benchmark = spark.createDataFrame([(7, asked), (7, asked), (8, None), (9, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, asked), (7, asked), (8, None), (9, "too short"), (10, "3 4 5 6 7 8 9")], "item_id long, text string")
     around = words(1, 30)
     rows = [
         (1, f"{around} {asked} {around}"), (2, f"{around} {asked.replace('12', '40').replace('5 kg', '9 lb')}"),
-        (3, asked.replace("12", "40", 1)), (4, around), (5, None), (6, ""),
+        (3, asked.replace("12", "40", 1)), (4, around), (5, None), (6, ""), (10, "a table with 21 22 23 24 25 26 27 28 in it"),
     ]
     found = decontamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert {(r["doc_id"], r["item_id"], r["changed"] > 0, r["consistent"]) for r in found} == {
