@@ -31,7 +31,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as its source's target asks."""
-    return mixing.mixed(docs)
+    return mixing.mixed(docs, stored=True)
 
 
 def balanced_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
