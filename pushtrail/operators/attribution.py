@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.functions import is_web_commit, repo_key
+from pushtrail.functions import is_web_commit
 from pushtrail.operators.scan import prefix_scan
 from pushtrail.session import checkpoint_root
 
@@ -338,6 +338,26 @@ def push_retention(view: DataFrame, pushes: DataFrame, retention_s: int = RETENT
     )
 
 
-def commit_view_repo(view: DataFrame) -> DataFrame:
-    """Add the repository key to a decoded commit view that only has the URL."""
-    return view if "repo" in view.columns else view.withColumn("repo", repo_key("url"))
+def retained_push_state_size(pushes: DataFrame, retention_s: int = RETENTION_SECONDS) -> DataFrame:
+    """Per repository and clock hour, how many pushes are retained at all (retained) and at one moment (peak).
+
+    A sweep along each repository's time adds one where a push arrives and takes one away where
+    it expires; an expiry comes before an arrival of the same instant.  Every hour also gets
+    a mark at its start, for what it takes over.  The running sum is a ``prefix_scan``, so a
+    hot repository is spread over many tasks.
+    """
+    hour_us, width = 3600 * _US, retention_s * _US
+    p = pushes.where("repo is not null").select("repo", _micros("arrival_ts").alias("t"))
+    hour = F.floor(F.col("t") / hour_us)
+    hours = F.sequence(hour, F.floor((F.col("t") + width - 1) / hour_us))
+    sizes = p.select("repo", F.explode(hours).alias("hour")).groupBy("repo", "hour").agg(F.count(F.lit(1)).alias("retained"))
+    arrivals = p.select("repo", "t", F.lit(1).alias("change"), F.lit(1).alias("turn"))
+    expiries = p.select("repo", F.col("t") + width, F.lit(-1), F.lit(0))
+    starts = sizes.select("repo", F.col("hour") * hour_us, F.lit(0), F.lit(2))
+    swept = prefix_scan(
+        arrivals.union(expiries).union(starts), ["repo"], [("t", True), ("turn", True)], sums={"now": "change"}, chunk=F.floor(F.col("t") / F.lit(CHUNK_US))
+    )
+    peaks = swept.groupBy("repo", hour.alias("hour")).agg(F.max("now").alias("peak"))
+    return sizes.join(peaks, ["repo", "hour"]).select(
+        "repo", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "retained", F.col("peak").cast("long").alias("peak")
+    )

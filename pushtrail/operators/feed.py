@@ -143,8 +143,10 @@ def classify(feed: DataFrame) -> DataFrame:
     """
     route = route_column(F.col("routing_key"))
     body = F.col("body")
-    # The parser ignores what follows a value, but not within brackets.
+    # The parser ignores what follows a value, but not within brackets.  A body that closes one kind
+    # of bracket early cannot close the other, so it must be right within both.
     whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    whole = F.when(F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull(), whole)
     staged = feed.select("seq", "arrival_ts", "routing_key", "body", route.alias("route"), whole.alias("whole")).select(
         "seq", "arrival_ts", "routing_key", "body", "route",
         F.when(_get(F.col("whole"), "$[1]").isNull(), _get(F.col("whole"), "$[0]")).alias("v"),
@@ -264,4 +266,43 @@ def event_lags(classified: DataFrame) -> DataFrame:
     lag = (F.unix_micros("arrival_ts") - F.unix_micros(created)) / F.lit(1_000_000.0)
     return classified.where(
         (F.col("status") == "decoded") & (F.col("route") != COMMIT_ROUTE)
-    ).select("route", lag.cast("double").alias("lag"))
+    ).select("route", "seq", lag.cast("double").alias("lag"))
+
+
+def lags_by_route(lags: DataFrame) -> DataFrame:
+    """Per route: records, the least, greatest and average lag, and that of the newest record; batch or stream."""
+    return lags.groupBy("route").agg(
+        F.count(F.lit(1)).alias("records"), F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag"), F.avg("lag").alias("avg_lag"),
+        F.max_by("lag", "seq").alias("latest_lag"),
+    )
+
+
+def issue_and_pull_request_states(classified: DataFrame) -> DataFrame:
+    """The current state of each issue and pull request, whatever the order of its events.
+
+    An event that was delivered again counts once.  Both steps are aggregates that shrink
+    before their shuffle, so a busy issue is no burden on one task.
+    """
+    v, is_issue = F.col("v"), F.col("route") == "issues"
+    number_at = {True: "$.payload.issue.number", False: "$.payload.number"}
+    number = F.when(is_issue, F.when(_is_integer(v, number_at[True]), F.try_variant_get(v, number_at[True], "bigint"))).otherwise(
+        F.when(_is_integer(v, number_at[False]), F.try_variant_get(v, number_at[False], "bigint"))
+    )
+    events = _accepted(classified, ["issues", "pullrequest"]).select(
+        "seq", "route", _string(v, "$.id").alias("event_id"), _string(v, "$.repo.name").alias("repo"), number.alias("number"),
+        _string(v, "$.payload.action").alias("action"), _instant(v, "$.created_at").alias("created_at"),
+        F.when(_kind(v, "$.payload.pull_request.merged") == "BOOLEAN", F.try_variant_get(v, "$.payload.pull_request.merged", "boolean")).alias("merged"),
+    ).where("repo is not null and number is not null and action in ('opened', 'closed', 'reopened')")
+    columns = ["seq", "repo", "number", "action", "created_at", "merged"]
+    once = events.groupBy("route", "event_id").agg(F.min_by(F.struct(*columns), "seq").alias("e")).select("route", "e.*")
+    kind = F.when(is_issue, "issue").otherwise("pull_request")
+    last = F.max_by(F.struct("action", "created_at", "merged"), F.struct("created_at", "seq"))
+    states = once.groupBy("repo", kind.alias("kind"), "number").agg(
+        last.alias("last"), F.min(F.when(F.col("action") == "opened", F.col("created_at"))).alias("opened_at")
+    )
+    closed = F.col("last.action") == "closed"
+    merged = closed & (F.col("kind") == "pull_request") & F.coalesce("last.merged", F.lit(False))
+    return states.select(
+        "repo", "kind", "number", F.when(merged, "merged").when(closed, "closed").otherwise("open").alias("state"), "opened_at",
+        F.when(closed, F.col("last.created_at")).alias("closed_at"),
+    )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pushtrail.functions import hour_key
 from pushtrail.operators import attribution as A
+from pushtrail.operators import repairs as R
 from pushtrail.operators.stats import commit_view
-from pushtrail.session import use_utc
+from pushtrail.session import fresh_dir, use_utc
 from pushtrail.sources.tables import read_table
 
 
@@ -189,3 +190,35 @@ def large_push_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.greatest(F.col("commit_size") - F.col("listed_raw"), F.lit(0)).cast("int").alias("unlisted"),
         F.coalesce("attributed_large", F.lit(0)).cast("long").alias("attributed_large"),
     )
+
+
+def retained_push_state_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository and hour, how many pushes attribution keeps retained, in all and at most at once."""
+    use_utc(spark)
+    return A.retained_push_state_size(A.minimize_pushes(read_table(spark, tables_dir, "pushes")))
+
+
+def commits_to_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits that pushes announced but that never arrived, with their addresses."""
+    use_utc(spark)
+    return R.commits_to_refetch(A.minimize_pushes(read_table(spark, tables_dir, "pushes")), read_table(spark, tables_dir, "commits"))
+
+
+def repair_attribution(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    """Commits linked after the fact to a push that lists them; returns the corrections.
+
+    ``published`` is the folder of a table of attributed commits, by default a new one made
+    here.  The corrected table is written beside it as ``<published>-repaired``, every commit
+    once.  Repairing that table again changes nothing.
+    """
+    use_utc(spark)
+    pushes = A.minimize_pushes(read_table(spark, tables_dir, "pushes"))
+    if published is None:
+        published = fresh_dir(spark, "enriched-commits")
+        enrich_commits(spark, tables_dir).write.parquet(published)
+    enriched = spark.read.parquet(published)
+    corrections = f"{published}-corrections"
+    R.attribution_repairs(enriched, pushes).write.mode("overwrite").parquet(corrections)
+    found = spark.read.parquet(corrections)
+    R.with_repairs(enriched, found).write.mode("overwrite").parquet(f"{published}-repaired")
+    return found

@@ -117,13 +117,12 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per route, seconds from an event's creation to its arrival in the feed."""
-    lags = FD.event_lags(classified(spark, tables_dir))
-    return lags.groupBy("route").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("lag").alias("min_lag"),
-        F.max("lag").alias("max_lag"),
-        F.avg("lag").alias("avg_lag"),
-    )
+    return FD.lags_by_route(FD.event_lags(classified(spark, tables_dir))).drop("latest_lag")
+
+
+def issue_and_pull_request_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current state of every issue and pull request that the feed has events of."""
+    return FD.issue_and_pull_request_states(classified(spark, tables_dir))
 
 
 def _decode_once(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:

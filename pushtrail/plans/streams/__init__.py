@@ -36,14 +36,18 @@ BATCH_EQUIVALENT = {
 }
 
 
+#: Files of a backlog that one micro-batch reads at most.
+FILES_PER_BATCH = 1_000
+
+
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return ingest_records(spark, table_path(tables_dir, "feed_records"), stream=True)
+    return ingest_records(spark, table_path(tables_dir, "feed_records"), stream=True, options={"maxFilesPerTrigger": FILES_PER_BATCH})
 
 
 def _commit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return commit_view(read_table_stream(spark, tables_dir, "commits"))
+    return commit_view(read_table_stream(spark, tables_dir, "commits", max_files_per_trigger=FILES_PER_BATCH))
 
 
 def run_mirror(feed: DataFrame, out: str, trigger: dict | None = None):
@@ -77,10 +81,22 @@ def stream_feed_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed volume per arrival hour and route, updated with each micro-batch."""
     out = fresh_dir(spark, "stream_feed_volume")
     agg = FS.volume_stream(_feed_stream(spark, tables_dir))
-    run(agg.writeStream.outputMode("update").foreachBatch(FS.volume_sink(f"{out}/volume")), f"{out}/_checkpoint")
+    run(agg.writeStream.outputMode("update").foreachBatch(FS.totals_sink(f"{out}/volume", ["hour", "route"])), f"{out}/_checkpoint")
     return V.read_latest(spark, f"{out}/volume").select("hour", "route", "records", "decoded", "rejected")
 
 
+def run_event_lag(feed: DataFrame, out: str, trigger: dict | None = None):
+    sink = FS.totals_sink(f"{out}/lags", ["route"])
+    return run(FS.lag_stream(feed).writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint", trigger)
+
+
+def stream_feed_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route, seconds from an event's creation to its arrival, brought up to date with each micro-batch."""
+    out = fresh_dir(spark, "stream_event_lag")
+    run_event_lag(_feed_stream(spark, tables_dir), out)
+    return V.read_latest(spark, f"{out}/lags")
+
+
 def run_store_stream(view: DataFrame, out: str, trigger: dict | None = None):
     agg = SS.stats_aggregate(view)
     sink = SS.store_sink(f"{out}/flat", f"{out}/store")
@@ -134,7 +150,11 @@ def _enrich(spark: SparkSession, tables_dir: str, out: str, trigger: dict | None
     view = commit_view(read_table_stream(spark, tables_dir, "commits"))
     pushes = minimize_pushes(read_table_stream(spark, tables_dir, "pushes"))
     stream = ES.tagged_stream(view, pushes)
-    return run(stream.writeStream.foreachBatch(ES.enrich_sink(f"{out}/state", out)), f"{out}/_checkpoint", trigger)
+    sink = ES.EnrichSink(f"{out}/state", out)
+    query = run(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
+    if not trigger:
+        sink.flush(spark)
+    return query
 
 
 def stream_enrich_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,9 +177,10 @@ def stream_enrichment_counters(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_feed_outputs(feed: DataFrame, out: str, trigger: dict | None = None):
-    query = run(feed.writeStream.foreachBatch(FS.feed_outputs_sink(out)), f"{out}/_checkpoint", trigger)
+    sink = FS.FeedOutputsSink(out)
+    query = run(feed.writeStream.foreachBatch(sink), f"{out}/_checkpoint", trigger)
     if not trigger:
-        SS.flush_snapshots(feed.sparkSession, f"{out}/state/snapshots", f"{out}/index")
+        sink.flush(feed.sparkSession)
     return query
 
 

@@ -69,6 +69,29 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(path, version))
 
 
+class StateTable:
+    """The state of a stream, one version for each micro-batch, of which only the newest are kept.
+
+    A replayed batch needs the version before its own.  Older ones are deleted if this object
+    wrote them; those of earlier runs stay.
+    """
+
+    KEPT = 3
+
+    def __init__(self, path: str, schema: str) -> None:
+        self.path, self.schema, self.written = path, schema, []
+
+    def before(self, spark: SparkSession, version: int) -> DataFrame:
+        return read_before(spark, self.path, version, self.schema)
+
+    def write(self, df: DataFrame, version: int) -> None:
+        write_version(df, self.path, version)
+        self.written = [v for v in self.written if v != version] + [version]
+        while len(self.written) > self.KEPT:
+            fs, folder = _fs(df.sparkSession, version_path(self.path, self.written.pop(0)))
+            fs.delete(folder, True)
+
+
 def replace_by_key(
     spark: SparkSession, path: str, rows: DataFrame, keys: list[str], version: int | None = None
 ) -> int:

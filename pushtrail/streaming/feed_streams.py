@@ -8,12 +8,11 @@ whose changed rows replace their keys in a versioned table per batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushtrail.functions import repo_key
 from pushtrail.operators import feed as FD
-from pushtrail.operators.attribution import minimize_pushes
 from pushtrail.session import checkpoint_root
 from pushtrail.sinks import topics as TP
 from pushtrail.sinks import versioned as V
@@ -40,14 +39,21 @@ def volume_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-def volume_sink(table_path: str):
+def lag_stream(feed: DataFrame) -> DataFrame:
+    """Per route, the lags from creation to arrival so far; late records count like others."""
+    return FD.lags_by_route(FD.event_lags(FD.classify(feed)))
+
+
+def totals_sink(table_path: str, keys: list[str]):
+    """foreachBatch sink: changed totals replace those of their keys."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        V.replace_by_key(batch.sparkSession, table_path, batch, ["hour", "route"], version=batch_id)
+        V.replace_by_key(batch.sparkSession, table_path, batch, keys, version=batch_id)
 
     return sink
 
 
-def feed_outputs_sink(out_dir: str):
+class FeedOutputsSink:
     """foreachBatch sink: decode a feed micro-batch once and feed every output from it.
 
     The batch is classified and written to the mirror (typed routes, rejects,
@@ -56,17 +62,22 @@ def feed_outputs_sink(out_dir: str):
     the five-minute snapshot step.  Every write is keyed by the batch id, so a
     replayed batch rewrites the same rows.
     """
-    enrich = ES.enrich_sink(f"{out_dir}/state/enrich", f"{out_dir}/topics")
-    snapshots = SS.snapshot_sink(f"{out_dir}/state/snapshots", f"{out_dir}/index")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, out_dir: str) -> None:
+        self.out_dir = out_dir
+        self.enrich = ES.EnrichSink(f"{out_dir}/state/enrich", f"{out_dir}/topics")
+        self.snapshots = SS.snapshot_sink(f"{out_dir}/state/snapshots", f"{out_dir}/index")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(batch.sparkSession)
         classified = FD.classify(batch).checkpoint()
-        mirror = f"{out_dir}/mirror/batch={batch_id}"
+        mirror = f"{self.out_dir}/mirror/batch={batch_id}"
         TP.mirror_rows(classified).write.mode("overwrite").partitionBy("status", "route").parquet(mirror)
         commits = FD.decoded_commits(classified).withColumn("repo", repo_key("url"))
-        pushes = FD.decoded_pushes(classified)
-        enrich(ES.tagged_stream(commits, pushes), batch_id)
-        snapshots(commits, batch_id)
+        self.enrich(ES.tagged_stream(commits, FD.decoded_pushes(classified)), batch_id)
+        self.snapshots(commits, batch_id)
 
-    return sink
+    def flush(self, spark: SparkSession) -> None:
+        """Publish what waits for later records, once a bounded run has read everything."""
+        self.enrich.flush(spark)
+        SS.flush_snapshots(spark, f"{self.out_dir}/state/snapshots", f"{self.out_dir}/index")

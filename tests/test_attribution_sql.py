@@ -25,6 +25,9 @@ NAMES = [
     "repository_attribution_trend",
     "push_commit_coverage",
     "large_push_report",
+    "repair_attribution",
+    "retained_push_state_size",
+    "commits_to_refetch",
 ]
 
 
@@ -33,3 +36,13 @@ NAMES = [
 def test_matches_sql(spark, data_root, name, folder):
     tables = os.path.join(data_root, folder)
     assert_same(getattr(jobs, name)(spark, tables), duck(tables), job_sql(name))
+
+
+def test_a_repaired_table_needs_no_second_repair(spark, data_root, tmp_path):
+    tables, published = os.path.join(data_root, "sf0.01"), str(tmp_path / "enriched")
+    jobs.enrich_commits(spark, tables).write.parquet(published)
+    found = jobs.repair_attribution(spark, tables, published)
+    assert found.count() > 0
+    repaired = spark.read.parquet(f"{published}-repaired")
+    assert repaired.count() == repaired.select("seq").distinct().count() == spark.read.parquet(published).count()
+    assert jobs.repair_attribution(spark, tables, f"{published}-repaired").count() == 0

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from pushtrail.operators import feed as FD
 from pushtrail.plans import feed as jobs
 from pushtrail.plans import job_sql
 from tests.oracle import assert_same, duck
@@ -23,6 +25,7 @@ NAMES = [
     "feed_volume_hourly",
     "reject_summary",
     "feed_event_lag",
+    "issue_and_pull_request_states",
     "enrich_commits_from_feed",
     "hourly_stats_from_feed",
     "enrich_and_stats_from_feed",
@@ -57,3 +60,19 @@ def test_feed_jobs_equal_table_jobs_on_decoded_rows(spark, data_root, folder):
     hourly = jobs.hourly_stats_from_feed(spark, tables)
     total = hourly.agg({"totalCommits": "sum"}).first()[0]
     assert total == decoded.where("committer_date IS NOT NULL").count()
+
+
+def test_states_do_not_depend_on_the_order_of_events(spark, data_root):
+    feed = jobs.feed(spark, os.path.join(data_root, "sf0.01"))
+    states = FD.issue_and_pull_request_states(FD.classify(feed))
+    shuffled = FD.issue_and_pull_request_states(FD.classify(feed.repartition(7).orderBy(F.hash("body"))))
+    assert states.count() > 0 and sorted(map(tuple, states.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
+
+
+def test_text_after_a_body_makes_it_malformed(spark):
+    # Invented bodies that close their brackets early.
+    event = '{"id": "1", "type": "WatchEvent", "created_at": "2026-03-02T00:00:00Z"}'
+    bodies = [event, event + "] xyz", event + '],[{"a":1}', event + "} xyz", event + ', "w": 1', event + "]} xyz", event + " "]
+    rows = [(n, None, "evt.watch.insert", body) for n, body in enumerate(bodies)]
+    found = FD.classify(spark.createDataFrame(rows, "seq long, arrival_ts timestamp, routing_key string, body string")).orderBy("seq")
+    assert [row["reason"] for row in found.select("reason").collect()] == [None, *["malformed"] * 5, None]

@@ -6,6 +6,7 @@ each source, and the query is stopped after half of the files and started again.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -18,9 +19,10 @@ from pushtrail.operators import feed as FD
 from pushtrail.operators import stats as S
 from pushtrail.operators.stats import commit_view
 from pushtrail.functions import repo_key
-from pushtrail.plans.streams import run_feed_outputs, run_mirror, run_snapshots, run_store_stream
+from pushtrail.plans.streams import run_event_lag, run_feed_outputs, run_mirror, run_snapshots, run_store_stream
 from pushtrail.sinks import documents as D
 from pushtrail.sinks import topics as TP
+from pushtrail.sinks import versioned as V
 from pushtrail.sources.tables import ingest_records, read_table, read_table_stream, table_path
 from pushtrail.streaming import enrich_stream as ES
 from pushtrail.streaming import feed_streams as FSS
@@ -58,21 +60,29 @@ def staged(spark, source, names):
     return target, parts[CHUNKS // 2 :]
 
 
-def test_enrichment_resumes(spark, source):
-    target, rest = staged(spark, source, ["commits", "pushes"])
+def test_enrichment_resumes_and_takes_files_in_any_order(spark, source):
+    # The pushes of a time are read after its commits, and each source's files in another order than they arrived.
+    target, parts = tempfile.mkdtemp(prefix="chunks-"), bounds(spark, source)
     out = tempfile.mkdtemp(prefix="enrich-")
+    arrival = F.unix_micros("arrival_ts")
+    low, high = read_table(spark, source, "commits").agg(F.min(arrival), F.max(arrival)).first()
+    sink = ES.EnrichSink(f"{out}/state", out, disorder=dt.timedelta(microseconds=(high - low) // 2))
 
     def once():
         view = commit_view(read_table_stream(spark, target, "commits", max_files_per_trigger=1))
         pushes = A.minimize_pushes(read_table_stream(spark, target, "pushes", max_files_per_trigger=1))
-        stream = ES.tagged_stream(view, pushes)
-        run(stream.writeStream.foreachBatch(ES.enrich_sink(f"{out}/state", out)), f"{out}/_checkpoint")
+        run(ES.tagged_stream(view, pushes).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
 
+    add_chunks(spark, source, target, ["commits"], [parts[1], parts[0]])
+    add_chunks(spark, source, target, ["pushes"], [parts[0], parts[2]])
     once()
-    add_chunks(spark, source, target, ["commits", "pushes"], rest)
+    add_chunks(spark, source, target, ["commits"], [parts[2], parts[3]])
+    add_chunks(spark, source, target, ["pushes"], [parts[1], parts[3]])
     once()
+    assert spark.read.parquet(f"{out}/topic=enriched_commit").where("batch >= 0").count() > 0
+    sink.flush(spark)
+    sink.flush(spark)
     got = spark.read.parquet(f"{out}/topic=enriched_commit").drop("batch")
-    assert spark.read.parquet(f"{out}/topic=enriched_commit").select("batch").distinct().count() >= CHUNKS
     want = A.enrich_commits(commit_view(read_table(spark, source, "commits")), A.minimize_pushes(read_table(spark, source, "pushes")))
     assert spark_rows(got) == spark_rows(want)
     totals = spark.read.parquet(f"{out}/counters").agg(F.sum("commits_with_push"), F.sum("commits_without_push")).first()
@@ -180,7 +190,7 @@ def test_replayed_enrichment_batch_changes_nothing(spark, source):
     pushes = A.minimize_pushes(read_table(spark, source, "pushes"))
     batch = ES.tagged_stream(view, pushes)
     out = tempfile.mkdtemp(prefix="replay-enrich-")
-    sink = ES.enrich_sink(f"{out}/state", out)
+    sink = ES.EnrichSink(f"{out}/state", out)
     sink(batch, 0)
     first = spark_rows(spark.read.parquet(f"{out}/topic=enriched_commit")), spark_rows(spark.read.parquet(f"{out}/counters"))
     sink(batch, 0)
@@ -197,7 +207,7 @@ def test_feed_outputs_resume(spark, source):
     add_chunks(spark, source, target, ["feed_records"], parts[:2])
     out = tempfile.mkdtemp(prefix="outputs-")
     stream = lambda: ingest_records(spark, table_path(target, "feed_records"), stream=True, options={"maxFilesPerTrigger": 1})
-    run(stream().writeStream.foreachBatch(FSS.feed_outputs_sink(out)), f"{out}/_checkpoint")
+    run(stream().writeStream.foreachBatch(FSS.FeedOutputsSink(out)), f"{out}/_checkpoint")
     add_chunks(spark, source, target, ["feed_records"], parts[2:])
     run_feed_outputs(stream(), out)
 
@@ -210,3 +220,16 @@ def test_feed_outputs_resume(spark, source):
     assert spark_rows(index) == spark_rows(S.stats_snapshots(commits))
     mirror = spark.read.parquet(f"{out}/mirror").select("seq", "route", "status", "reason")
     assert spark_rows(mirror) == spark_rows(FD.mirror_status(classified))
+
+
+def test_event_lags_resume(spark, source):
+    target, out = tempfile.mkdtemp(prefix="lags-"), tempfile.mkdtemp(prefix="lag-state-")
+    feed = read_table(spark, source, "feed_records")
+    low, middle, high = feed.agg(F.min("seq"), F.percentile_approx("seq", 0.5), F.max("seq")).first()
+    stream = lambda: ingest_records(spark, table_path(target, "feed_records"), stream=True, options={"maxFilesPerTrigger": 1})
+    # The later half is read first.
+    for part in [(middle, high + 1), (low, middle)]:
+        add_chunks(spark, source, target, ["feed_records"], [part])
+        run_event_lag(stream(), out)
+    found = V.read_latest(spark, f"{out}/lags")
+    assert spark_rows(found) == spark_rows(FD.lags_by_route(FD.event_lags(FD.classify(feed))))
