@@ -114,7 +114,7 @@ def surrogate_texts(spark: SparkSession, tables_dir: str, key: str = "documents"
     Whoever knows the key can undo the replacement, so data to be published needs a secret one.
     """
     replaced = surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key)
-    return replaced.select("doc_id", "text", "entities")
+    return replaced.select("doc.doc_id", "doc.text", "entities")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ KINDS = {
 LIVE = "live"
 #: A secret used by so many owners is a copied example.
 EXAMPLE_OWNERS = 3
+#: So is one in so many repositories, even if few owners have them.
+EXAMPLE_REPOSITORIES = 5
 #: A live-looking secret mixes letters and digits and has at least so many different characters.
 LEAST_VARIETY = 8
 
@@ -66,15 +68,18 @@ def _spans(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["kinds", "starts", "ends", "secrets"])
 
 
-def find_secrets(docs: DataFrame, owner: str, repository: str, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, owner: str, repository: str, example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES
+) -> DataFrame:
     """One row per document with its candidates and their ownership.
 
     Returns doc_id and spans, an array of (start, kind_no, kind, end, owners,
     repositories, live) by start and then kind.  ``owners`` and ``repositories`` count who
     uses the secret anywhere in the corpus; ``live`` marks a live-looking secret of fewer
-    than ``example_owners`` owners.  ``owner`` and ``repository`` are SQL expressions over
+    than ``example_owners`` owners and ``example_repositories`` repositories.  ``owner`` and ``repository`` are SQL expressions over
     ``docs``; a null is one owner of its own.  Null and empty texts have no spans;
-    repeated rows are returned as often as they occur.
+    repeated rows are returned as often as they occur.  Long texts are searched whole, and an
+    empty table gives no rows.
     """
     found = written(
         docs.select(
@@ -99,7 +104,7 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, example_owners: i
     )
     judged = join_groups(each.drop("owner", "repository"), use, "secrets", "uses", each.count())
     kind_no = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kinds")).cast("int")
-    live = ~F.col("secrets").startswith("-") & (F.col("owners") < example_owners)
+    live = ~F.col("secrets").startswith("-") & (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     span = F.struct(
         F.col("starts").alias("start"), kind_no.alias("kind_no"), F.col("kinds").alias("kind"), F.col("ends").alias("end"),
         "owners", "repositories", live.alias("live"),

@@ -4,8 +4,8 @@ A surrogate is the entity itself, enciphered: every letter or digit moves within
 alphabet by an amount that the key and the other characters decide.  The same person
 thus gets the same surrogate everywhere, in any spelling or format, and different ones
 never share a surrogate, without any table of them.  What a cipher cannot rule out is a
-surrogate that is somebody else's real data.  All surrogates are therefore checked
-against all real entities of the corpus, and those that clash are made anew, until none
+surrogate that is somebody else's real data.  All surrogates but names, which many people
+share, are therefore checked against all real entities of the corpus, and those that clash are made anew, until none
 is anybody's and no two entities share one.
 Everything is done in column expressions.
 """
@@ -18,13 +18,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import written
+from pushtrail.llm.common import keyed_rows, written
 
 #: Characters are replaced within their alphabet, vowels by vowels, so that names stay readable.
 ALPHABETS = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåéèêëíìîïóòôöõøúùûü", "çñšžćčđł",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
+#: First and last letter of scripts with too many letters to list; a letter is replaced within its script.
+SCRIPTS = (("א", "ת"), ("ا", "غ"), ("अ", "ह"), ("ก", "ฮ"), ("ぁ", "ゖ"), ("ァ", "ヺ"), ("一", "鿿"), ("가", "힣"))
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "г-н", "г-жа")
 #: Given names by script and gender; a name is replaced by another of its row.
 GIVEN_NAMES = (
@@ -59,7 +61,11 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _moved(char: Column, by: Column) -> Column:
-    moved = char
+    moved, code = char, F.ascii(char)
+    for first, last in SCRIPTS:
+        new = (code - ord(first) + by) % (ord(last) - ord(first) + 1) + ord(first)
+        letter = F.decode(F.unhex(F.lpad(F.hex(new), 4, "0")), "UTF-16BE")
+        moved = F.when(code.between(ord(first), ord(last)), letter).otherwise(moved)
     for alphabet in ALPHABETS:
         place = F.instr(F.lit(alphabet), char)
         moved = F.when(place > 0, F.substring(F.lit(alphabet), (place - 1 + by) % len(alphabet) + 1, F.lit(1))).otherwise(moved)
@@ -123,18 +129,32 @@ def _card(text: Column, key: str) -> Column:
     return _let(new, lambda n: F.concat(n, ((_check_digit(F.regexp_replace(n, r"\D", "")) + off) % 10).cast("string")))
 
 
-def _name(text: Column, key: str) -> Column:
+def _name_word(word: Column, key: str) -> Column:
     """Keep a title, replace a known given name by another of its gender and script, encipher other names."""
     given = {}
     for names in GIVEN_NAMES:
         order = sorted(names, key=lambda name: hashlib.sha256(f"{key}|{name}".encode()).digest())
         given |= dict(zip(order, order[1:] + order[:1], strict=True))
     known = F.create_map(*[F.lit(x) for pair in given.items() for x in pair])
-    word = F.transform(
-        F.split(text, " "),
-        lambda w: F.when(F.regexp_replace(w, r"\.$", "").isin(*TITLES), w).otherwise(F.coalesce(F.try_element_at(known, w), _letters(w, key))),
-    )
-    return F.array_join(word, " ")
+    is_title = F.regexp_replace(word, r"\.$", "").isin(*TITLES)
+    return F.when(is_title, word).otherwise(F.coalesce(F.try_element_at(known, word), _letters(word, key)))
+
+
+def _name(text: Column, key: str) -> Column:
+    return F.array_join(F.transform(F.split(text, " "), lambda word: _name_word(word, key)), " ")
+
+
+def _recurring_names(text: Column, found: Column, key: str) -> Column:
+    """Replace the parts of the names ``found`` also where they stand alone, as in the full name."""
+    names = F.filter(found, lambda e: ~e.rlike(r"[@\d]"))
+    words = F.array_distinct(F.flatten(F.transform(names, lambda e: F.split(e, " "))))
+    words = F.filter(words, lambda w: w.rlike(r"^\p{Lu}\p{Ll}{2,}$") & ~w.isin(*TITLES))
+
+    def replaced(text: Column, word: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), word, F.lit(r"(?![\p{L}\p{N}])"))
+        return F.regexp_replace(text, alone, _name_word(word, key))
+
+    return F.aggregate(words, text, replaced)
 
 
 def surrogate(entity: Column, key: str) -> Column:
@@ -192,20 +212,24 @@ def _taken(docs: DataFrame, key: str) -> DataFrame | None:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in their text, and ``entities``, the number of replacements.
 
+    Returns doc, all columns of ``docs`` with the new text, and entities.
+
     E-mail and network addresses, phone and card numbers, and names with a title or a known
-    given name are replaced.  Null texts stay null; repeated rows are treated alike.
+    given name are replaced.  Parts of such a name are then also replaced where they stand
+    alone in the same text.  Names that neither a title nor a listed given name marks stay.
+    Null texts stay null; repeated rows are treated alike; an empty table gives no rows.
     """
-    keyed = docs.withColumn("text_key", F.xxhash64(F.col("text").cast("string")))
-    taken = _taken(keyed.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "text_key"), key)
+    keyed = keyed_rows(docs).withColumn("text", F.col("doc.text").cast("string"))
+    taken = _taken(keyed.select("doc_id", "text", "text_key"), key)
     again = F.lit(None).cast("map<string,string>")
     if taken is not None:
         taken = taken.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
         keyed = keyed.join(taken, (keyed["text_key"] == taken["_key"]) & keyed["doc_id"].eqNullSafe(taken["_id"]), "left")
         again = F.col("again")
-    new = F.transform("_found", lambda e: F.coalesce(F.try_element_at(again, e), surrogate(e, key)))
-    between = F.split(F.col("text"), ENTITY, -1)
+    new = F.transform("found", lambda e: F.coalesce(F.try_element_at(again, e), surrogate(e, key)))
+    # Names that stand alone are looked for between the entities, so that no surrogate is replaced again.
+    between = F.transform(F.split(F.col("text"), ENTITY, -1), lambda part: _recurring_names(part, F.col("found"), key))
     text = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return keyed.withColumn("_found", _entities(F.col("text"))).select(
-        *[F.when(F.size("_found") > 0, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-        F.size("_found").alias("entities"),
+    return keyed.withColumn("found", _entities(F.col("text"))).select(
+        F.col("doc").withField("text", F.when(F.size("found") > 0, text).otherwise(F.col("text"))).alias("doc"), F.size("found").alias("entities")
     )

@@ -155,6 +155,10 @@ def test_secrets_of_many_owners_are_examples(spark, odd_docs, no_docs):
     found = secrets.find_secrets(spark.createDataFrame(rows, DOCS), "source", "lang").collect()
     spans = {r["doc_id"]: [(s["kind"], s["start"], s["end"], s["owners"], s["live"]) for s in r["spans"]] for r in found}
     assert spans == {**{n: [("assign", 0, 22, 3, False)] for n in range(3)}, 3: [("assign", 2, 27, 1, True)], 4: []}
+    # One owner's secret that stands in several repositories is an example too.
+    rows = [(n, "token = abcdef0123456789", f"r{n}", "s") for n in range(3)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, DOCS), "source", "lang", example_repositories=3).collect()
+    assert not any(s["live"] for r in found for s in r["spans"])
     assert secrets.find_secrets(odd_docs, "source", "lang").count() == odd_docs.count()
     assert secrets.find_secrets(no_docs, "source", "lang").count() == 0
 
@@ -208,7 +212,8 @@ def test_personal_data_gets_consistent_surrogates(spark, odd_docs, no_docs):
         (1, "mail Ann.Lee@shop.example or +1 (212) 555-0187, card 4539578763621486.\nMary Miller met Mrs. Brown"),
         (2, "ANN.LEE@shop.example from 10.0.0.7; +1 212 555 0187"), (3, None), (4, ""),
     ]
-    made = {r["doc_id"]: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").select("doc.*", "entities")
+    made = {r["doc_id"]: r for r in found.collect()}
     one, two = made[1]["text"], made[2]["text"]
     assert (made[1]["entities"], made[2]["entities"], made[3]["text"], made[4]["text"]) == (5, 3, None, "")
     assert not any(real in one + two for real in ("Lee", "LEE", "555", "0187", "10.0.0.7", "453957", "Mary", "Miller", "Brown"))
@@ -222,11 +227,23 @@ def test_personal_data_gets_consistent_surrogates(spark, odd_docs, no_docs):
     assert surrogates.replace_personal_data(no_docs, "k").count() == 0
 
 
+def test_names_are_replaced_wherever_they_recur_and_in_any_script(spark):
+    # Invented people.
+    rows = [(1, "Mary Miller came. Miller left with Millers, and Mary stayed.", "h", "e"), (2, "山田@例え.jp wrote", None, None)]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string, text_key string, entities string"), "k")
+    one, two = found.orderBy("doc.doc_id").collect()
+    mary, miller = one["doc"]["text"].split()[:2]
+    assert one["doc"]["text"] == f"{mary} {miller} came. {miller} left with Millers, and {mary} stayed."
+    assert (mary, miller) != ("Mary", "Miller") and (one["doc"]["text_key"], one["doc"]["entities"], one["entities"]) == ("h", "e", 1)
+    new = two["doc"]["text"]
+    assert not set(new) & set("山田例え") and new.endswith(".jp wrote") and new[2] == "@" and len(new) == len(rows[1][1])
+
+
 def test_surrogates_are_nobodys_real_data(spark):
     # Addresses this short have 105 surrogates, of which 50 are in use.
     rows = [(n, f"from {v}@{c}.org on") for n, (v, c) in enumerate((v, c) for v in "aeiou" for c in "bcdfghjklm")]
     made = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
-    new = {r["text"] for r in made}
+    new = {r["doc"]["text"] for r in made}
     assert len(new) == 50 and not new & {text for _, text in rows}
 
 
