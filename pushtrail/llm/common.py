@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pushtrail.session import fresh_dir
@@ -33,6 +35,16 @@ def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs.
+
+    They stay until both Python and the driver's JVM have collected the tables that made
+    them, which may take half an hour.  A job that shuffles whole texts should not add to them.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def row_name() -> Column:
     """A column that names each row of a table read from Parquet files: (file, row), in the order of writing.
 
@@ -48,6 +60,7 @@ def attached(found: DataFrame, docs: DataFrame) -> DataFrame:
 
     The texts are shuffled once and not sorted: the small side of the join is kept in memory.
     """
+    release_shuffles(docs.sparkSession)
     rows = docs.select(row_name().alias("at"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     return rows.join(found.hint("shuffle_hash"), "at")
 
