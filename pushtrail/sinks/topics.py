@@ -8,8 +8,6 @@ partition-pruned read of that folder, so no route costs another scan of the feed
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +91,3 @@ def read_topic(spark: SparkSession, path: str, topic: str | None = None, stream:
     else:
         df = spark.read.parquet(path)
     return df.where(F.col("topic") == topic) if topic else df
-
-
-def topic_folder(path: str, topic: str) -> str:
-    return os.path.join(path, f"topic={topic}")
