@@ -17,8 +17,8 @@ Inputs are a commit view (``seq``, ``arrival_ts``, ``sha``, ``repo``,
 one clock, so "first to arrive" is "smallest seq".
 
 Scale: nothing is joined on the repository alone and no commit is paired with
-pushes it does not take.  The SHA rule is an as-of lookup: a carried-forward
-scan over (repository, SHA) rows in arrival order.  The large-push rule numbers
+pushes it does not take.  The SHA rule joins each commit with one row per
+(repository, SHA) and bucket of time.  The large-push rule numbers
 each repository's large pushes, turns a commit's visibility into an index range
 and finds the first qualifying push in it by doubling over block maxima; it
 runs only for commits the first two rules left open.  Ordered scans use
@@ -31,14 +31,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtrail.functions import is_web_commit
-from pushtrail.operators.scan import prefix_scan
+from pushtrail.operators.scan import CHUNK_US, prefix_scan
 from pushtrail.session import checkpoint_root
 
 RETENTION_SECONDS = 3600
 LARGE_PUSH_MIN = 20  # a push is large when it declares more than this many commits
 _US = 1_000_000
 _MAX_LONG = 2**63 - 1
-CHUNK_US = _US  # ordered scans are cut into one-second arrival chunks
+SLOTS = 64  # pushes of one SHA are reduced to so many slots of time per retention
 
 
 def minimize_pushes(pushes: DataFrame) -> DataFrame:
@@ -85,32 +85,77 @@ def _micros(ts) -> Column:
     return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def _sha_lookup(probe: DataFrame, pushes: DataFrame, retention_s: int) -> DataFrame:
-    """For each probe commit with repo and SHA, the sha match columns (null when none).
+def _tagged_by_sha(probe: DataFrame, pushes: DataFrame, retention_s: int) -> DataFrame:
+    """The probe commits, each once, with push_seq, push_id and push_date of the push that lists them (null when none).
 
-    Push SHA rows and commit rows are scanned together per (repo, sha) in
+    The pushes of a (repository, SHA) are first reduced to the first and the last arrival
+    in each slot of time.  A commit reads the slots of its own and the previous bucket, at
+    most ``2 * SLOTS`` of them, which cover the retention.  The push it takes is the first
+    one of a slot, unless a slot has several pushes and the retention ends between them;
+    only such commits go to ``_scanned_by_sha``.
+    """
+    checkpoint_root(probe.sparkSession)
+    slot_us = -(-retention_s * _US // SLOTS)
+    push = F.struct(_micros("arrival_ts").alias("t"), "seq", "push_id", "created_at")
+    listed = pushes.where(F.col("repo").isNotNull()).select(
+        "repo", F.explode(F.array_distinct("shas")).alias("sha"), push.alias("push")
+    ).where(F.col("sha").isNotNull())
+    slots = listed.groupBy("repo", "sha", F.floor(F.col("push.t") / F.lit(slot_us)).alias("slot")).agg(
+        F.min("push").alias("first"), F.max("push.t").alias("last")
+    )
+    bucket = F.floor(F.col("slot") / F.lit(SLOTS))
+    near = slots.select(
+        "repo", "sha", F.explode(F.array(bucket, bucket + 1)).alias("bucket"), F.struct("first", "last").alias("slot")
+    ).groupBy("repo", "sha", "bucket").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+
+    # The hash makes Spark shuffle both sides for the join itself, and only then can it split a SHA with very many commits.
+    keys = ["repo", "sha", "bucket"]
+    of_commit = F.floor(F.floor(_micros("arrival_ts") / F.lit(slot_us)) / F.lit(SLOTS))
+    # Commits without a repository or SHA match nothing and are spread evenly.
+    nameless = F.col("repo").isNull() | F.col("sha").isNull()
+    place = F.when(nameless, F.xxhash64("seq")).otherwise(F.xxhash64(*keys))
+    rows = probe.withColumn("bucket", of_commit).withColumn("place", place)
+    expired = _micros("arrival_ts") - F.lit(retention_s * _US)
+    slot = F.get(F.filter("slots", lambda s: s["last"] > expired), F.lit(0))
+    first = F.col("slot.first")
+    taken = (first["t"] > expired) & (first["seq"] < F.col("seq"))
+    tagged = (
+        rows.join(near.withColumn("place", F.xxhash64(*keys)), ["place", *keys], "left")
+        .select(*probe.columns, slot.alias("slot"))
+        .select(
+            *probe.columns,
+            F.when(taken, first["seq"]).alias("push_seq"),
+            F.when(taken, first["push_id"]).alias("push_id"),
+            F.when(taken, first["created_at"]).alias("push_date"),
+            F.coalesce(first["t"] <= expired, F.lit(False)).alias("undecided"),
+        )
+        .checkpoint()
+    )
+    undecided = tagged.where("undecided").select(*probe.columns)
+    if undecided.isEmpty():
+        return tagged.drop("undecided")
+    listed = listed.join(undecided.select("repo", "sha").distinct(), ["repo", "sha"], "left_semi")
+    scanned = undecided.join(_scanned_by_sha(undecided, listed, retention_s), "seq", "left")
+    return tagged.where("not undecided").drop("undecided").unionByName(scanned)
+
+
+def _scanned_by_sha(probe: DataFrame, listed: DataFrame, retention_s: int) -> DataFrame:
+    """(seq, push_seq, push_id, push_date) of the probe commits that a visible push lists, whatever the pushes' times.
+
+    ``listed`` rows (repo, sha, push) and commits are scanned together per (repo, sha) in
     descending arrival order.  Each commit looks for the nearest push that
     arrived after ``arrival - retention``; if that push also arrived before the
-    commit, it is the match.  A carried-forward scan finds it in one pass, and a
-    (repo, sha) with many copies is split over many tasks.
+    commit, it is the match.  A (repo, sha) with many copies is split over many tasks.
     """
-    width = retention_s * _US
-    c = probe.where(F.col("repo").isNotNull() & F.col("sha").isNotNull()).select(
+    c = probe.select(
         "repo",
         "sha",
-        (_micros("arrival_ts") - F.lit(width)).alias("t"),
+        (_micros("arrival_ts") - F.lit(retention_s * _US)).alias("t"),
         F.lit(1).alias("kind"),
         F.col("seq").alias("k"),
-        F.lit(None).cast("struct<seq:bigint,push_id:bigint,created_at:timestamp>").alias("push"),
+        F.lit(None).cast(listed.schema["push"].dataType).alias("push"),
     )
-    p = pushes.where(F.col("repo").isNotNull()).select(
-        "repo",
-        F.explode(F.array_distinct("shas")).alias("sha"),
-        _micros("arrival_ts").alias("t"),
-        F.lit(0).alias("kind"),
-        F.col("seq").alias("k"),
-        F.struct("seq", "push_id", "created_at").alias("push"),
-    ).where(F.col("sha").isNotNull())
+    p = listed.select("repo", "sha", F.col("push.t").alias("t"), F.lit(0).alias("kind"), F.col("push.seq").alias("k"), "push")
     found = prefix_scan(
         c.unionByName(p),
         ["repo", "sha"],
@@ -128,7 +173,8 @@ def _sha_lookup(probe: DataFrame, pushes: DataFrame, retention_s: int) -> DataFr
 
 def match_by_sha(view: DataFrame, pushes: DataFrame, retention_s: int = RETENTION_SECONDS) -> DataFrame:
     """Commits that a visible push lists: seq, push_seq, push_id, push_date."""
-    return _sha_lookup(commit_probe(view), pushes, retention_s)
+    tagged = _tagged_by_sha(commit_probe(view), pushes, retention_s)
+    return tagged.where("push_seq is not null").select("seq", "push_seq", "push_id", "push_date")
 
 
 def count_before(counted: DataFrame, probes: DataFrame) -> DataFrame:
@@ -261,9 +307,7 @@ def enrich_commits_dated(
     and a single projection applies the cascade, so each commit row leaves
     exactly once.
     """
-    checkpoint_root(view.sparkSession)
-    probe = commit_probe(view)
-    tagged = probe.join(_sha_lookup(probe, pushes, retention_s), "seq", "left").checkpoint()
+    tagged = _tagged_by_sha(commit_probe(view), pushes, retention_s)
     open_ = tagged.where(F.col("push_seq").isNull() & ~F.col("is_web"))
     large = _large_lookup(open_, pushes, retention_s, min_size).select(
         "seq", F.col("p_seq").alias("l_seq"), F.col("push_id").alias("l_id"), F.col("created_at").alias("l_date")
@@ -286,9 +330,8 @@ def enrich_commits_dated(
 
 def attribute_web_commits(view: DataFrame, pushes: DataFrame, retention_s: int = RETENTION_SECONDS) -> DataFrame:
     """Web-editor commits no visible push lists, with their stand-in push."""
-    probe = commit_probe(view).where("is_web")
-    sha = _sha_lookup(probe, pushes, retention_s)
-    return probe.join(sha, "seq", "left_anti").select(
+    tagged = _tagged_by_sha(commit_probe(view).where("is_web"), pushes, retention_s)
+    return tagged.where("push_seq is null").select(
         "seq",
         F.lit(-1).cast("long").alias("push_id"),
         F.col("committer_date").alias("push_date"),

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from pushtrail.session import checkpoint_root
 
+#: Arrival time in one chunk, in microseconds.  One task sorts a key's rows of a minute, and one
+#: sums up what its minutes carry: half a million rows for a year.
+CHUNK_US = 60_000_000
+
 
 def _sort(name: str, ascending: bool) -> Column:
     return F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last()

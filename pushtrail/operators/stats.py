@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushtrail.functions import change_flag, file_extension, hour_key, hour_start, repo_key
-from pushtrail.operators.scan import prefix_scan
+from pushtrail.operators.scan import CHUNK_US, prefix_scan
 from pushtrail.schemas import COUNTERS, EXTENSION_STATS
 
 STATS_COLUMNS = ["date", "totalCommits", "filesEdited"]
@@ -253,7 +253,7 @@ def to_documents(stats: DataFrame) -> DataFrame:
 SNAPSHOT_CHUNK_US = 86_400_000_000
 
 
-def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str, chunk_us: int = 1_000_000) -> DataFrame:
+def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str, chunk_us: int = CHUNK_US) -> DataFrame:
     """Cumulative stats of each hour at chosen points of an order column ``at``.
 
     ``points``: ``(date, at, commits, arrival)``, one row per snapshot point with
