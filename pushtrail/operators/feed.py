@@ -147,9 +147,12 @@ def classify(feed: DataFrame) -> DataFrame:
     # of bracket early cannot close the other, so it must be right within both.
     whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     whole = F.when(F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull(), whole)
-    staged = feed.select("seq", "arrival_ts", "routing_key", "body", route.alias("route"), whole.alias("whole")).select(
-        "seq", "arrival_ts", "routing_key", "body", "route",
-        F.when(_get(F.col("whole"), "$[1]").isNull(), _get(F.col("whole"), "$[0]")).alias("v"),
+    only = F.when(_get(F.col("whole"), "$[1]").isNull(), _get(F.col("whole"), "$[0]"))
+    envelope = ["seq", "arrival_ts", "routing_key", "body"]
+    # Exploding an array of one value keeps Spark from copying the parser into every later use of it.
+    # Filters on the route still go below it, so bodies of other routes are not parsed.
+    staged = feed.select(*envelope, route.alias("route"), F.explode(F.array(whole)).alias("whole")).select(
+        *envelope, "route", F.explode(F.array(only)).alias("v")
     )
     r, v = F.col("route"), F.col("v")
     blank = body.isNull() | F.regexp_like(body, F.lit(r"(?U)^\s*\z"))
