@@ -84,7 +84,7 @@ def test_hard_negatives_equal_brute_force(spark, rows, monkeypatch):
     # Small blocks, so that the best of several have to be put together.
     monkeypatch.setattr(module, "BLOCK_ROWS", 150)
     monkeypatch.setattr(module, "BLOCK_ANCHORS", 20)
-    monkeypatch.setattr(module, "FIRST_ENTRIES", 2)
+    monkeypatch.setattr(module, "FIRST_ROWS", 2)
     zero = [(1000, [0.0] * 12, 1, None)]
     odd = [*ODD, (None, [1.0] * 12, 1, None), (905, [1.0] * 12, None, None), rows[3]]
     found = hard_negatives(spark.createDataFrame(rows + zero + odd, SCHEMA), "vec_id % 10 = 0").collect()
