@@ -173,7 +173,7 @@ def hard_negatives(
     table, give no rows.  Other columns are ignored.
     """
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite(F.col("embedding"))
-    row = F.struct(F.col("label").cast("long").alias("label"), as_integers(F.col("embedding"), SCALE).alias("x"))
+    row = F.struct(F.col("label").cast("long").alias("label"), as_integers(F.col("embedding"), SCALE, largest=LARGEST_COMPONENT).alias("x"))
     rows = embeddings.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(row).alias("row"))
     rows = written(rows.select("vec_id", "row.*"), "integer-vectors")
     width, anchors = longest(rows, "x"), rows.where(is_anchor)

@@ -15,11 +15,12 @@ def is_finite(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (c > low) & (c < high)), F.lit(False))
 
 
-def as_integers(vector: Column, scale: int, offset: int = 0) -> Column:
-    """Each component, as a double, times ``scale``, rounded down, plus ``offset``."""
+def as_integers(vector: Column, scale: int, offset: int = 0, largest: int = LARGEST) -> Column:
+    """Each component, as a double, times ``scale``, rounded down, cut to ``largest``, plus ``offset``."""
+    most = float(largest)
     return F.transform(
         vector,
-        lambda c: F.greatest(F.least(F.floor(F.greatest(F.least(c.cast("double") * scale, F.lit(1e18)), F.lit(-1e18))), F.lit(LARGEST)), F.lit(-LARGEST)) + F.lit(offset).cast("long"),
+        lambda c: F.floor(F.greatest(F.least(c.cast("double") * scale, F.lit(most)), F.lit(-most))) + F.lit(offset).cast("long"),
     )
 
 

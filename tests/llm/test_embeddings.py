@@ -95,3 +95,27 @@ def test_hard_negatives_equal_brute_force(spark, rows, monkeypatch):
 def test_hard_negatives_of_an_empty_table(spark):
     assert hard_negatives(spark.createDataFrame([], SCHEMA), "vec_id % 10 = 0").count() == 0
     assert hard_negatives(spark.createDataFrame([(10, [1.0], 1, None)], SCHEMA), "vec_id % 10 = 0").count() == 0
+
+
+def test_hard_negatives_of_large_components(spark, rows):
+    # Made-up vectors whose scores fit a long but not a double, and one row far larger than all others.
+    large = [(i, [c * 1e6 for c in vector], label, None) for i, vector, label, _ in rows[:60]]
+    for sizes in (large, rows[:60]):
+        lone = (1001, [-1e12, *[0.0] * 11], 1, None), (1003, [0.0, 3e13, *[0.0] * 10], 3, None)
+        table = [(i, [float(np.float32(c)) for c in vector], *rest) for i, vector, *rest in [*sizes, *lone]]
+        if sizes is large:
+            table = table[:60]
+        whole = [(i, [math.floor(256 * c) for c in vector], label) for i, vector, label, _ in table]
+        want = negatives_by_whole_numbers(whole)
+        found = hard_negatives(spark.createDataFrame(table, SCHEMA), "vec_id % 10 = 0").collect()
+        assert want and len(found) == len(want) and set(map(tuple, found)) == want
+
+
+def negatives_by_whole_numbers(rows):
+    found = set()
+    for anchor, x, label in (r for r in rows if r[0] % 10 == 0):
+        scored = sorted((-sum(a * b for a, b in zip(x, y, strict=True)), i, other == label) for i, y, other in rows if i != anchor)
+        for positive, at, _ in [s for s in scored if s[2]][:5]:
+            best = [(s, i) for s, i, same in scored if not same and -80 * positive <= -100 * s <= -100 * positive]
+            found |= {(anchor, at, rank, i, -positive, -s) for rank, (s, i) in enumerate(best[:5], 1)}
+    return found
