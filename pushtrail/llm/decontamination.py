@@ -20,10 +20,11 @@ BLOCK_WINDOWS = 3
 #: Share of a question's chosen windows that a text must hold in one piece.
 LEAST_SHARE = 0.6
 #: While the chosen windows start with so many different words, text is searched for these
-#: words and the windows are broadcast.  For a larger benchmark all windows of the text are joined.
+#: words.  For a larger benchmark all windows of the text are looked up.
 SEARCHED_WORDS = 20_000
-#: So many windows, each a small row, may be broadcast.
-BROADCAST_WINDOWS = 200_000
+#: So many windows, each a small row, may be broadcast; of more, only so many hashes, which
+#: leave few windows of the text to shuffle.
+BROADCAST_WINDOWS, BROADCAST_HASHES = 200_000, 4_000_000
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -53,12 +54,12 @@ def template(text: Column, any_start: bool = False) -> Column:
     """
     numbers = F.regexp_replace(text, r"\d[\d.,:/]*", NUMBER)
     units = F.regexp_replace(numbers, rf"{NUMBER}([\x20-]?)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"{NUMBER}$1{UNIT}")
-    name = rf"(?<![\p{{L}}\p{{N}}]){CAPITALISED}(?:{JOINT}{CAPITALISED})*" if any_start else rf"(?<=[\p{{L}},;>]\x20){CAPITALISED}"
+    name = rf"(?<![\p{{L}}\p{{N}}]){CAPITALISED}(?:{JOINT}{CAPITALISED})*+" if any_start else rf"(?<=[\p{{L}},;>]\x20){CAPITALISED}"
     return F.lower(F.regexp_replace(units, name, NAME))
 
 
 def _windows(texts: DataFrame, keys: list[str], first_words: list[str] | None = None) -> DataFrame:
-    """(keys, any_start, text, shapes, pos, window): runs of WINDOW_WORDS template words, hashed.
+    """(keys, any_start, pos, words, shapes, window): runs of WINDOW_WORDS words, those of the template, and the hash of these.
 
     Every text is read twice: with the first words of sentences as they are, and with all
     capitalised words as names, successive ones as one name.  The second reading finds names that start sentences
@@ -73,23 +74,25 @@ def _windows(texts: DataFrame, keys: list[str], first_words: list[str] | None =
     joined = _joined_names(F.col("text"))
     readings = F.array(
         *[
-            F.struct(F.lit(any_start).alias("any_start"), text.alias("text"), F.split(template(text, any_start), WHITE_SPACE).alias("shapes"))
+            F.struct(
+                F.lit(any_start).alias("any_start"), F.split(text, WHITE_SPACE).alias("words"), F.split(template(text, any_start), WHITE_SPACE).alias("shapes")
+            )
             for any_start, text in ((False, F.col("text")), (True, joined))
         ]
     )
+
+    def run(pos: Column) -> Column:
+        return F.struct(pos.alias("pos"), *[F.slice(c, pos + 1, WINDOW_WORDS).alias(c) for c in ("words", "shapes")])
+
+    # Each run carries its own words only, not the text.
     return (
         texts.select(*keys, F.inline(readings))
         .where(F.size("shapes") >= WINDOW_WORDS)
-        .select(*keys, "any_start", "text", "shapes", F.explode(starts).alias("pos"))
-        .withColumn("window", F.xxhash64(F.slice("shapes", F.col("pos") + 1, WINDOW_WORDS)))
+        .select(*keys, "any_start", F.inline(F.transform(starts, run)))
+        .withColumn("window", F.xxhash64("shapes"))
     )
 
 
-def _word(text: str, number: Column) -> Column:
-    """One of the text's own words; they stand where those of its template do."""
-    return F.get(F.split(text, WHITE_SPACE), number)
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents that hold a benchmark question: (doc_id, text_key, item_id, share, changed, consistent).
 
@@ -106,27 +109,29 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float
     items = items.where("text is not null").distinct().withColumn("item_key", F.xxhash64("text"))
     windows = _windows(items, ["item_id", "item_key"])
     # Placeholders alone fit any row of numbers.
-    windows = windows.where(F.exists(F.slice("shapes", F.col("pos") + 1, WINDOW_WORDS), lambda word: ~word.startswith("<")))
-    first = F.get("shapes", F.col("pos"))
+    windows = windows.where(F.exists("shapes", lambda word: ~word.startswith("<")))
+    first = F.get("shapes", F.lit(0))
     rank = F.struct((~first.startswith("<")).alias("literal"), F.length(first).alias("length"), (-F.col("pos")).alias("early"))
-    places = F.filter(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1)), lambda k: F.get("shapes", F.col("pos") + k).startswith("<"))
-    slots = F.transform(places, lambda k: F.struct(k.alias("k"), _word("text", F.col("pos") + k).alias("value")))
+    places = F.filter(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1)), lambda k: F.get("shapes", k).startswith("<"))
+    slots = F.transform(places, lambda k: F.struct(k.alias("k"), F.get("words", k).alias("value")))
     chosen = windows.groupBy("item_id", "item_key", "any_start", F.floor(F.col("pos") / BLOCK_WINDOWS).alias("block")).agg(
         F.max_by(F.struct("window", F.col("pos").alias("item_pos"), first.alias("first"), slots.alias("slots")), rank).alias("w")
     )
     wanted = written(chosen.select("item_id", "item_key", "any_start", "w.*"), "benchmark-windows")
     sizes = wanted.groupBy("item_id", "item_key", "any_start").agg(F.count(F.lit(1)).alias("item_windows"))
     words = [row["first"] for row in wanted.select("first").distinct().limit(SEARCHED_WORDS + 1).collect()]
-    few = len(words) <= SEARCHED_WORDS and wanted.count() <= BROADCAST_WINDOWS
+    count, hashes = wanted.count(), wanted.select("window").distinct()
     wanted = wanted.drop("first").join(sizes, ["item_id", "item_key", "any_start"])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("text is not null").withColumn("text_key", F.xxhash64("text"))
     filled = F.transform(
-        "slots", lambda s: F.struct(s["value"].alias("asked"), _word("text", F.col("pos") + s["k"]).alias("found"))
+        "slots", lambda s: F.struct(s["value"].alias("asked"), F.get("words", s["k"]).alias("found"))
     )
+    runs = _windows(texts, ["doc_id", "text_key"], words if len(words) <= SEARCHED_WORDS else None)
+    if BROADCAST_WINDOWS < count <= BROADCAST_HASHES:
+        runs = runs.join(F.broadcast(hashes), "window", "left_semi")
     matches = (
-        _windows(texts, ["doc_id", "text_key"], words if few else None)
-        .join(F.broadcast(wanted) if few else wanted, ["any_start", "window"])
+        runs.join(F.broadcast(wanted) if count <= BROADCAST_WINDOWS else wanted, ["any_start", "window"])
         .select(
             "doc_id", "text_key", "item_id", "item_key", "any_start", "item_windows", "item_pos",
             (F.col("pos") - F.col("item_pos")).alias("shift"), filled.alias("filled"),

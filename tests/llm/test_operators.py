@@ -149,6 +149,17 @@ def test_questions_are_found_under_other_names(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} >= {(1, 1), (2, 2)} and not any(r["doc_id"] == 4 for r in found)
 
 
+@pytest.mark.parametrize("broadcast, hashes, searched", [(0, 10**6, 20_000), (0, 0, 0)])
+def test_large_benchmarks_and_long_lists_of_names(spark, monkeypatch, broadcast, hashes, searched):
+    for name, value in {"BROADCAST_WINDOWS": broadcast, "BROADCAST_HASHES": hashes, "SEARCHED_WORDS": searched}.items():
+        monkeypatch.setattr(decontamination, name, value)
+    asked = "a farmer has 12 apples and gives 5 kg away so how many of the 12 apples does the farmer keep until evening comes"
+    names = "Nora Liam " * 20_000
+    docs = spark.createDataFrame([(1, names + asked), (2, names), (3, asked.replace("12", "30"))], "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame([(7, asked)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["changed"], r["consistent"]) for r in found} == {(1, 0, True), (3, 1, True)}
+
+
 def test_secrets_of_many_owners_are_examples(spark, odd_docs, no_docs):
     copied, own = "token=abcdef123456ghij", "x password: 'q1w2e3r4t5y6u7'"
     rows = [(n, copied, "en", f"s{n}") for n in range(3)] + [(3, own, "en", "s0"), (4, "AKIA0123 token=short", "en", None)]
