@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pushtrail.llm import (
     content_sort, decontamination, mixing, near_duplicates, outliers, secrets, sharding, surrogates, token_packing, toxicity, whitening,
 )
+from pushtrail.llm.common import row_name
 from pushtrail.session import fresh_dir
 from pushtrail.sources.tables import read_table
 
@@ -34,9 +35,10 @@ def quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words a curriculum over all documents takes of each, and at which points of the run."""
-    plan = mixing.plan_curriculum(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
-    return plan.select("doc.doc_id", "size", "source_size", "target", "taken", "positions")
+    """How many words a curriculum over all documents takes of each, at which points of the run and in which order."""
+    doc = F.struct("doc_id", row_name().alias("at"))
+    order = mixing.training_order(mixing.plan_curriculum(read_table(spark, tables_dir, "documents"), carry=doc))
+    return order.select("doc.doc_id", "size", "source_size", "target", "taken", "positions", "places")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import WORD, attached, row_name, running_total, written
+from pushtrail.llm.common import CHUNK_ROWS, WORD, attached, row_name, running_total, written
 from pushtrail.operators.joins import BROADCAST_GROUPS
 
 #: Weights of the sources in code point order, repeated as often as needed.
@@ -132,6 +132,25 @@ def plan_curriculum(
     )
 
 
+def training_order(plan: DataFrame) -> DataFrame:
+    """Put the uses of all documents of a plan in the order of the training run.
+
+    Returns the plan with ``taken`` as counted in that order, and ``places``: the number of each use
+    in the whole run, from 0 without gaps.  Uses at the same position stand by ``doc``, which must tell the rows apart.
+    """
+    plan = written(plan, "mix-plan")
+    uses = plan.select("*", F.explode("positions").alias("position"))
+    chunks = uses.count() // CHUNK_ROWS + 1
+    chunk = F.floor(F.col("position") * chunks)
+    placed = running_total(uses, [], ["position", "doc"], F.lit(1), "place", chunk).drop("position")
+    unused = plan.where(F.size("positions") == 0).withColumn("place", F.lit(None).cast("long"))
+    taken = F.coalesce(F.sum(F.when(F.col("place").isNotNull(), F.col("size"))), F.lit(0))
+    return placed.unionByName(unused).groupBy("doc").agg(
+        *[F.any_value(c).alias(c) for c in ("size", "source_size", "target")],
+        taken.alias("taken"), F.any_value("positions").alias("positions"), F.sort_array(F.collect_list("place")).alias("places"),
+    )
+
+
 def mixed(docs: DataFrame, stored: bool = False, **options) -> DataFrame:
     """The documents in training order: each as often as the mix uses it, range-sorted by position.
 

@@ -15,6 +15,7 @@ import corpus_pipeline
 from pushtrail.llm import (
     archives,
     decontamination,
+    jobs,
     mixing,
     near_duplicates,
     outliers,
@@ -188,6 +189,15 @@ def test_mix_meets_its_targets_in_schedule_order(spark, odd_docs, no_docs):
     assert mixing.plan_curriculum(odd_docs).count() == odd_docs.count() and mixing.mixed(no_docs).count() == 0
 
 
+def test_training_order_numbers_every_use(spark, odd_docs, tmp_path):
+    odd_docs.select("doc_id", "text", "source").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.source_mixture(spark, str(tmp_path)).collect()
+    uses = sorted((place, position) for r in found for place, position in zip(r["places"], r["positions"], strict=True))
+    assert len(found) == odd_docs.count() and [place for place, _ in uses] == list(range(len(uses))) and len(uses) > 30
+    assert [position for _, position in uses] == sorted(position for _, position in uses)
+    assert all(r["taken"] == len(r["places"]) * r["size"] for r in found)
+
+
 def test_packing_is_best_fit_decreasing(spark, odd_docs, no_docs):
     draw = random.Random(4)
     for _ in range(50):
