@@ -35,6 +35,7 @@ def prefix_scan(
     lasts: dict[str, str] | None = None,
     chunks: int | None = None,
     chunk: Column | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Add running columns over each key's rows in ``order`` (current row included).
 
@@ -47,6 +48,9 @@ def prefix_scan(
     along ``order`` within a key (an arrival-time bucket, say).  That costs one
     hash shuffle and no sampling pass.  Without it, chunks come from range
     partitioning by (key, order), which splits any distribution of rows.
+
+    ``keep`` names the columns of ``df`` that the result has, all by default.  The rows are
+    written once on the way, so columns not needed further cost space.
     """
     checkpoint_root(df.sparkSession)
     sums, lasts = sums or {}, lasts or {}
@@ -63,8 +67,9 @@ def prefix_scan(
         )
     w = Window.partitionBy("_chunk", *keys).orderBy(*sort)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keep = df.columns if keep is None else keep
     local = rows.select(
-        "*",
+        *dict.fromkeys([*keep, *keys, "_chunk"]),
         F.row_number().over(w).alias("_rn"),
         *[F.sum(src).over(running).alias(f"_s_{name}") for name, src in sums.items()],
         *[F.last(src, ignorenulls=True).over(running).alias(f"_l_{name}") for name, src in lasts.items()],
@@ -85,7 +90,7 @@ def prefix_scan(
         cond = same if cond is None else cond & same
     joined = local.join(carried_in, cond, "left")
     return joined.select(
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in keep],
         *[
             F.when(F.col(f"_s_{name}").isNull(), F.col(f"_o_{name}"))
             .when(F.col(f"_o_{name}").isNull(), F.col(f"_s_{name}"))

@@ -268,9 +268,7 @@ def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str, chunk_us
     a hot hour (or a hot extension within it) is spread over many tasks.
     """
     chunk = F.floor(F.col("arrival") / F.lit(chunk_us))
-    totals = prefix_scan(points, ["date"], [(at, True)], sums={"totalCommits": "commits"}, chunk=chunk).select(
-        "date", at, "totalCommits"
-    )
+    totals = prefix_scan(points, ["date"], [(at, True)], sums={"totalCommits": "commits"}, chunk=chunk, keep=["date", at])
     first_seen = deltas.groupBy("date", "name").agg(F.min(at).alias("first_at"))
     grid = (
         points.select("date", at, "arrival")
@@ -280,7 +278,7 @@ def cumulative_snapshots(points: DataFrame, deltas: DataFrame, at: str, chunk_us
         .join(deltas, ["date", at, "name"], "left")
     )
     running = prefix_scan(
-        grid, ["date", "name"], [(at, True)], sums={f"r_{k}": k for k in COUNTERS}, chunk=chunk
+        grid, ["date", "name"], [(at, True)], sums={f"r_{k}": k for k in COUNTERS}, chunk=chunk, keep=["date", at, "name"]
     ).select(
         "date", at, "name", *[F.col(f"r_{k}").alias(k) for k in COUNTERS]
     )

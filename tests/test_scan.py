@@ -38,3 +38,9 @@ def test_scan_with_given_chunks(spark, ascending):
     w = Window.partitionBy("k").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.select("*", F.sum("v").over(w).alias("s"), F.last("v", ignorenulls=True).over(w).alias("l"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_scan_keeps_the_named_columns_only(spark):
+    df = spark.createDataFrame([("a", 1, 5, 3), ("a", 2, 6, 4), (None, 1, 7, 5)], "k string, o long, v long, w long")
+    got = prefix_scan(df, ["k"], [("o", True)], sums={"s": "v"}, chunk=F.col("o"), keep=["o"])
+    assert got.columns == ["o", "s"] and sorted(map(tuple, got.collect())) == [(1, 5), (1, 7), (2, 11)]
