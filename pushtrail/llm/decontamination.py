@@ -58,13 +58,14 @@ def template(text: Column, any_start: bool = False) -> Column:
     return F.lower(F.regexp_replace(units, name, NAME))
 
 
-def _windows(texts: DataFrame, keys: list[str], first_words: list[str] | None = None) -> DataFrame:
+def _windows(texts: DataFrame, keys: list[str], first_words: list[str] | None = None, own_words: bool = True) -> DataFrame:
     """(keys, any_start, pos, words, shapes, window): runs of WINDOW_WORDS words, those of the template, and the hash of these.
 
     Every text is read twice: with the first words of sentences as they are, and with all
     capitalised words as names, successive ones as one name.  The second reading finds names that start sentences
     or have another number of words, the first one text in other capitals.
-    With ``first_words``, only the runs that start with one of them.
+    With ``first_words``, only the runs that start with one of them.  Without ``own_words``, the
+    text stands in place of the words; this is cheaper if few runs are looked at.
     """
     count = F.size("shapes") - (WINDOW_WORDS - 1)
     starts = F.sequence(F.lit(0), count - 1)
@@ -75,20 +76,22 @@ def _windows(texts: DataFrame, keys: list[str], first_words: list[str] | None =
     readings = F.array(
         *[
             F.struct(
-                F.lit(any_start).alias("any_start"), F.split(text, WHITE_SPACE).alias("words"), F.split(template(text, any_start), WHITE_SPACE).alias("shapes")
+                F.lit(any_start).alias("any_start"),
+                F.split(text, WHITE_SPACE).alias("words") if own_words else text.alias("text"),
+                F.split(template(text, any_start), WHITE_SPACE).alias("shapes"),
             )
             for any_start, text in ((False, F.col("text")), (True, joined))
         ]
     )
 
     def run(pos: Column) -> Column:
-        return F.struct(pos.alias("pos"), *[F.slice(c, pos + 1, WINDOW_WORDS).alias(c) for c in ("words", "shapes")])
+        columns = ("words", "shapes") if own_words else ("shapes",)
+        return F.struct(pos.alias("pos"), *[F.slice(c, pos + 1, WINDOW_WORDS).alias(c) for c in columns])
 
-    # Each run carries its own words only, not the text.
     return (
         texts.select(*keys, F.inline(readings))
         .where(F.size("shapes") >= WINDOW_WORDS)
-        .select(*keys, "any_start", F.inline(F.transform(starts, run)))
+        .select(*keys, "any_start", *([] if own_words else ["text"]), F.inline(F.transform(starts, run)))
         .withColumn("window", F.xxhash64("shapes"))
     )
 
@@ -127,15 +130,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float
     filled = F.transform(
         "slots", lambda s: F.struct(s["value"].alias("asked"), F.get("words", s["k"]).alias("found"))
     )
-    runs = _windows(texts, ["doc_id", "text_key"], words if len(words) <= SEARCHED_WORDS else None)
-    if BROADCAST_WINDOWS < count <= BROADCAST_HASHES:
-        runs = runs.join(F.broadcast(hashes), "window", "left_semi")
-    matches = (
-        runs.join(F.broadcast(wanted) if count <= BROADCAST_WINDOWS else wanted, ["any_start", "window"])
-        .select(
-            "doc_id", "text_key", "item_id", "item_key", "any_start", "item_windows", "item_pos",
-            (F.col("pos") - F.col("item_pos")).alias("shift"), filled.alias("filled"),
-        )
+    looked_up = count <= BROADCAST_HASHES
+    runs = _windows(texts, ["doc_id", "text_key"], words if len(words) <= SEARCHED_WORDS else None, own_words=not looked_up)
+    own = F.slice(F.split("text", WHITE_SPACE), F.col("pos") + 1, WINDOW_WORDS)
+    if count <= BROADCAST_WINDOWS:
+        runs = runs.join(F.broadcast(wanted), ["any_start", "window"]).withColumn("words", own)
+    else:
+        # Only a run's own words are shuffled, never the text.
+        runs = runs.join(F.broadcast(hashes), "window", "left_semi").withColumn("words", own).drop("text") if looked_up else runs
+        runs = runs.join(wanted, ["any_start", "window"])
+    matches = runs.select(
+        "doc_id", "text_key", "item_id", "item_key", "any_start", "item_windows", "item_pos",
+        (F.col("pos") - F.col("item_pos")).alias("shift"), filled.alias("filled"),
     )
     # One group is one question at one place of one text, so it has no more rows than the question has windows.
     pieces = matches.groupBy("doc_id", "text_key", "item_id", "item_key", "any_start", "item_windows", "shift").agg(
