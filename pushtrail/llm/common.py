@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,25 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one task numbers or sums at a time.
 CHUNK_ROWS = 5_000
 
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Texts that a Python worker gets at a time.
+BATCH_BYTES = 4 * 1024**2
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within this hand texts to Python workers a few megabytes at a time.
+
+    Batches are limited by rows otherwise.  Ten thousand long texts at once take up memory
+    several times, in the executor and in each of its Python workers.
+    """
+    before = spark.conf.get(BATCH_BYTES_KEY)
+    spark.conf.set(BATCH_BYTES_KEY, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_KEY, before)
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.

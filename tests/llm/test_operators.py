@@ -290,6 +290,30 @@ def test_token_ids_survive_packing(spark, tmp_path):
     assert [r["start"] for r in found] == list(np.cumsum([0, *[r["n_tokens"] for r in found]])[:-1])
 
 
+def test_words_are_tokenized_once_whatever_follows_them():
+    import os
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_packing.PieceEncoder(file.read())
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefgh", k=9)) for _ in range(200)]
+    ends = ["", ",", ".", "!?", "'s", "'ll.", "é", "1", "-x", ";", ":", "\n", "\tÄ", "\u00a0b", "_"]
+    texts = ["".join(f"{word}{draw.choice(ends[:-4])} " for word in draw.choices(words, k=300)).strip() for _ in range(50)]
+    texts += [f"{a}{b} {a}{b}" for a in words[:9] for b in ends] + ["", " ", " x", "x ", "x  y", "<|endoftext|>.", "日本 語."]
+    found = encoder.encode(texts)
+    assert [ids.tolist() for ids in found] == [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert sum(map(len, given)) < sum(map(len, texts)) / 8
+    assert encoder.encode([]) == []
+
+
 def test_toxicity_is_learnt_from_positives_alone(spark, odd_docs, no_docs):
     rows = [(n, words(n, 40) + (" vile rotten" if n % 5 == 0 else ""), "en", "s") for n in range(400)]
     docs = spark.createDataFrame(rows, DOCS)
