@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import WORD, bucketed, keyed_rows, written
+from pushtrail.llm.common import WORD, bucketed, keyed_rows, small_batches, written
 from pushtrail.operators.components import connected_components
 from pushtrail.operators.joins import join_groups
 
@@ -38,7 +38,9 @@ LEADERS = 4
 #: Leaders are drawn anew until a turn finds less than one link for so many texts; the rarest shingles find the rest.
 FEW_LINKS = 50
 #: Shingles signed in one numpy step, over as many documents as that takes.
-STEP_SHINGLES = 200_000
+STEP_SHINGLES = 100_000
+#: Words whose hashes a worker remembers.
+REMEMBERED_WORDS = 50_000
 #: Height of the first layer of ranks; each further layer doubles the height so far.
 FIRST_LAYER = 0.125
 
@@ -110,7 +112,7 @@ def shingle_hashes(text: str, known: dict[bytes, int]) -> np.ndarray:
     A text of fewer than five words is one shingle; a text without words has none.
     """
     words = text.encode().split()
-    if len(known) > STEP_SHINGLES:
+    if len(known) > REMEMBERED_WORDS:
         known.clear()
     for word in set(words).difference(known):
         known[word] = xxhash.xxh64_intdigest(word)
@@ -322,7 +324,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(has_words, F.xxhash64(text)).alias("text_key")), "text-keys")
     signed = docs.where(has_words).select(F.xxhash64(text), text).mapInArrow(_signed, SIGNED)
     # Copies of a text in several files were signed once in each.
-    signed = bucketed(signed, "key", "signatures")
+    with small_batches(docs.sparkSession):
+        signed = bucketed(signed, "key", "signatures")
     classes = _classes(signed, similarity).withColumnRenamed("key", "text_key")
     texts = rows.where("text_key is not null").groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"))
     texts = written(texts.join(classes, "text_key", "left").withColumn("class", F.coalesce("class", "text_key")), "texts")

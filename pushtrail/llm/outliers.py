@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushtrail.llm.common import written
+from pushtrail.llm.common import small_batches, written
 from pushtrail.llm.text_statistics import COUNTS, text_counts
 from pushtrail.operators.joins import BROADCAST_GROUPS, join_groups
 
@@ -170,7 +170,8 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None, farthest: f
         doc.alias("doc"), F.to_json(F.struct(lang.alias("lang"), source.alias("source"))).alias("group"),
         counted(text.cast("string")).alias("counts"),
     ).select("doc", "group", "counts.*")
-    rows = written(rows, "outlier-counts")
+    with small_batches(docs.sparkSession):
+        rows = written(rows, "outlier-counts")
     groups = written(
         rows.groupBy("group").agg(
             F.count(F.lit(1)).alias("members"), (F.sum("word_chars") / F.greatest(F.sum("n_words"), F.lit(1))).alias("length")

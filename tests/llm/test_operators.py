@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pushtrail.llm import (
     archives,
+    common,
     decontamination,
     jobs,
     mixing,
@@ -103,6 +104,25 @@ def test_near_duplicates_are_found_among_many_texts_of_one_template(spark):
     assert found == {n: n - n % 2 if n < 200 else n for n in range(600)}
 
 
+def test_long_texts_reach_python_workers_a_few_at_a_time(spark, monkeypatch):
+    signed, most = near_duplicates._signed, 2 * common.BATCH_BYTES
+
+    def checked(batches):
+        def few():
+            for batch in batches:
+                if batch.nbytes > most:
+                    raise ValueError(f"{batch.nbytes} bytes at once")
+                yield batch
+
+        return signed(few())
+
+    monkeypatch.setattr(near_duplicates, "_signed", checked)
+    before = spark.conf.get(common.BATCH_BYTES_KEY)
+    docs = spark.range(0, 24, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("word"), F.col("id"), F.lit(" ")), 100_000).alias("text"))
+    assert near_duplicates.near_duplicate_classes(docs).count() == 24
+    assert spark.conf.get(common.BATCH_BYTES_KEY) == before
+
+
 def test_repeated_texts_are_near_duplicates_of_the_single_text(spark):
     texts = [" ".join([words(n // 2, 200)] * (1 + n % 2 * 3)) for n in range(40)]
     docs = spark.createDataFrame([(n, t, "en", "s") for n, t in enumerate(texts)], DOCS)
