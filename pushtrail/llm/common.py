@@ -47,13 +47,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Write one row of each ``key``, in buckets of it, and read them back; joins on the key leave them where they are."""
+@contextmanager
+def bucketed(df: DataFrame, key: str, name: str) -> Iterator[DataFrame]:
+    """Write one row of each ``key``, in buckets of it, and read them back; joins on the key leave them where they are.
+
+    The files are deleted at the end of the block, so what outlasts it must be written by then.
+    """
     spark = df.sparkSession
     buckets, path = int(spark.conf.get("spark.sql.shuffle.partitions")), fresh_dir(spark, name)
     table = path.rsplit("/", 1)[-1].replace("-", "_")
-    df.repartition(buckets, key).dropDuplicates([key]).write.option("path", path).bucketBy(buckets, key).saveAsTable(table)
-    return spark.table(table)
+    try:
+        df.repartition(buckets, key).dropDuplicates([key]).write.option("path", path).bucketBy(buckets, key).saveAsTable(table)
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def release_shuffles(spark: SparkSession) -> None:

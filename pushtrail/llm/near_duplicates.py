@@ -324,9 +324,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(has_words, F.xxhash64(text)).alias("text_key")), "text-keys")
     signed = docs.where(has_words).select(F.xxhash64(text), text).mapInArrow(_signed, SIGNED)
     # Copies of a text in several files were signed once in each.
-    with small_batches(docs.sparkSession):
-        signed = bucketed(signed, "key", "signatures")
-    classes = _classes(signed, similarity).withColumnRenamed("key", "text_key")
+    with small_batches(docs.sparkSession), bucketed(signed, "key", "signatures") as signed:
+        classes = _classes(signed, similarity).withColumnRenamed("key", "text_key")
     texts = rows.where("text_key is not null").groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"))
     texts = written(texts.join(classes, "text_key", "left").withColumn("class", F.coalesce("class", "text_key")), "texts")
     named = texts.groupBy("class").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size"), F.count(F.lit(1)).alias("texts"))

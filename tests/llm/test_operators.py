@@ -6,6 +6,7 @@ All texts, names, numbers and credentials here are made up for the tests.
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -27,6 +28,7 @@ from pushtrail.llm import (
     toxicity,
 )
 from pushtrail.llm.text_statistics import repeated_words
+from pushtrail.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -123,6 +125,16 @@ def test_long_texts_reach_python_workers_a_few_at_a_time(spark, monkeypatch):
     assert spark.conf.get(common.BATCH_BYTES_KEY) == before
 
 
+def test_signatures_are_deleted_once_the_classes_are_known(spark):
+    docs = spark.createDataFrame([(n, words(n // 2, 60), "en", "s") for n in range(8)], DOCS)
+    folder = Path(checkpoint_root(spark).removeprefix("file:"), "pushtrail")
+    before = {path.name for path in folder.glob("*")}
+    found = near_duplicates.near_duplicate_classes(docs)
+    added = {path.name.rsplit("-", 1)[0] for path in folder.glob("*") if path.name not in before}
+    assert "text-keys" in added and "signatures" not in added
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {n: n - n % 2 for n in range(8)}
+
+
 def test_repeated_texts_are_near_duplicates_of_the_single_text(spark):
     texts = [" ".join([words(n // 2, 200)] * (1 + n % 2 * 3)) for n in range(40)]
     docs = spark.createDataFrame([(n, t, "en", "s") for n, t in enumerate(texts)], DOCS)
