@@ -31,6 +31,8 @@ ARC_FIELDS = {
     b"2": ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
 RECORDS_PER_FILE = 2_000
+#: How archives are packed.  The usual level takes several times as long for files that are little smaller.
+PACKING = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 HEADER_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -139,17 +141,16 @@ def with_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     time are ordered by record id.
     """
     shared = (F.col("type") == "response") & (F.col("payload_bytes") >= least_bytes)
-    groups = written(
-        records.where(shared).groupBy("payload_digest").agg(
-            F.count(F.lit(1)).alias("members"), F.max(F.struct("date", "record_id")).alias("latest")
-        ),
-        "payloads",
+    # What is the same is decided without the payloads, which then meet the outcome once.
+    captures = written(records.where(shared).select("record_id", "date", "payload_digest"), "captures")
+    payloads = captures.groupBy("payload_digest").agg(
+        F.count(F.lit(1)).alias("members"), F.max(F.struct("date", "record_id")).alias("latest")
     )
-    total = groups.agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
-    found = join_groups(records.where(shared), groups, "payload_digest", "members", total)
-    found = found.withColumn("refers_to", F.when(F.col("record_id") != F.col("latest.record_id"), F.col("latest.record_id")))
-    rest = records.where(~shared).withColumn("refers_to", F.lit(None).cast("string"))
-    return found.select(rest.columns).unionByName(rest)
+    repeated = written(payloads.where("members > 1"), "payloads")
+    found = join_groups(captures, repeated, "payload_digest", "members", captures.count())
+    revisits = found.where("record_id <> latest.record_id").select("record_id", "payload_digest", F.col("latest.record_id").alias("origin"))
+    joined = records.join(written(revisits.distinct(), "revisits"), ["record_id", "payload_digest"], "left")
+    return joined.select(*records.columns, F.when(shared, F.col("origin")).alias("refers_to"))
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -176,7 +177,7 @@ def write_warc(records: DataFrame, path: str) -> None:
     # A row ends with the two line breaks that end a WARC record.
     records.mapInArrow(composed, "value binary").select(F.col("value").cast("string")).write.option(
         "lineSep", HEADER_END.decode()
-    ).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
+    ).option("maxRecordsPerFile", RECORDS_PER_FILE).options(**PACKING).text(path)
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

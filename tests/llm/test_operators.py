@@ -385,3 +385,19 @@ def test_pipeline_stages_take_effect(spark, odd_docs, tmp_path):
     assert found.columns == [*odd_docs.columns, "shard", "slot"]
     assert found.where("doc_id = 600 or text is null or text = ''").count() == 0
     assert found.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_revisits_are_found_in_two_readings_of_the_archives(spark):
+    # Invented records: r0 to r5 are responses in pairs of equal payloads, r6 is no response.
+    rows = [(f"r{n}", "response" if n < 6 else "resource", f"200{n}", f"digest {n // 2 % 3}", 10 * n) for n in range(7)]
+    schema, read = "record_id string, type string, date string, payload_digest string, payload_bytes long", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    records = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    found = {r["record_id"]: r["refers_to"] for r in archives.with_revisits(records, least_bytes=10).collect()}
+    assert found == {"r0": None, "r1": None, "r2": "r3", "r3": None, "r4": "r5", "r5": None, "r6": None}
+    assert read.value <= 2 * len(rows)
